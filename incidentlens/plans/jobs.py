@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentlens.plans import studies
+from incidentlens.plans import breakdowns, studies
 from incidentlens.sources.export import read_incidents
 
 
@@ -109,3 +109,136 @@ def common_target_types(spark: SparkSession, source_dir: str) -> DataFrame:
 def victims_by_country(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
     """The k countries with most victims."""
     return studies.victims_by_country(_incidents(spark, source_dir), k)
+
+
+# -- wider breakdowns ------------------------------------------------------------
+
+def _wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_incidents(spark, source_dir, wide=True)
+
+
+def attacks_per_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly attacks of every country."""
+    return breakdowns.attacks_per_country_year(_incidents(spark, source_dir))
+
+
+def attacks_per_city_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly attacks of every city name."""
+    return breakdowns.attacks_per_city_year(_incidents(spark, source_dir))
+
+
+def attacks_per_region_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly attacks of every world region."""
+    return breakdowns.attacks_per_region_year(_wide(spark, source_dir))
+
+
+def top_groups_per_country(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """For every country, its k most active groups."""
+    return breakdowns.top_groups_per_country(_incidents(spark, source_dir), k)
+
+
+def top_groups_per_city(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """For every city name, its k most active groups."""
+    return breakdowns.top_groups_per_city(_incidents(spark, source_dir), k)
+
+
+def top_cities_in_country(spark: SparkSession, source_dir: str, country: str,
+                          k: int = 20) -> DataFrame:
+    """The k most attacked cities within one named country."""
+    return breakdowns.top_cities_in_country(_incidents(spark, source_dir), country, k)
+
+
+def most_attacked_places(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k most attacked (country, city) places."""
+    return breakdowns.most_attacked_places(_incidents(spark, source_dir), k)
+
+
+def victims_per_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Killed, wounded and victims of every country and year."""
+    return breakdowns.victims_per_country_year(_incidents(spark, source_dir))
+
+
+def victims_in_country_per_year(spark: SparkSession, source_dir: str, country: str) -> DataFrame:
+    """Yearly killed, wounded and victims in one named country."""
+    return breakdowns.victims_in_country_per_year(_incidents(spark, source_dir), country)
+
+
+def victims_per_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attacks, killed, wounded and victims per decade."""
+    return breakdowns.victims_per_decade(_incidents(spark, source_dir))
+
+
+def most_lethal_groups(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k groups whose attacks caused most victims."""
+    return breakdowns.most_lethal_groups(_incidents(spark, source_dir), k)
+
+
+def victims_by_city(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k city names with most victims."""
+    return breakdowns.victims_by_city(_incidents(spark, source_dir), k)
+
+
+def lethality_per_weapon(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deaths per attack of each weapon category."""
+    return breakdowns.lethality_per_weapon(_incidents(spark, source_dir))
+
+
+def top_target_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each group's most frequent target category."""
+    return breakdowns.top_target_per_group(_incidents(spark, source_dir))
+
+
+def top_weapon_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country's most frequent weapon category."""
+    return breakdowns.top_weapon_per_country(_incidents(spark, source_dir))
+
+
+def group_activity_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last year, attacks and countries attacked, per group."""
+    return breakdowns.group_activity_span(_incidents(spark, source_dir))
+
+
+def top_groups_per_decade(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The k most active groups of each decade."""
+    return breakdowns.top_groups_per_decade(_incidents(spark, source_dir), k)
+
+
+def least_attacked_countries_per_decade(spark: SparkSession, source_dir: str,
+                                        k: int = 5) -> DataFrame:
+    """The k least attacked countries of each decade."""
+    return breakdowns.least_attacked_countries_per_decade(_incidents(spark, source_dir), k)
+
+
+def joint_attack_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of groups credited together with one attack."""
+    return breakdowns.joint_attack_pairs(_wide(spark, source_dir))
+
+
+def common_attack_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every attack type by frequency."""
+    return breakdowns.common_attack_types(_wide(spark, source_dir))
+
+
+def success_rate_per_attack_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attacks and success rate of each attack type."""
+    return breakdowns.success_rate_per_attack_type(_wide(spark, source_dir))
+
+
+def suicide_attacks_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly attacks and suicide attacks."""
+    return breakdowns.suicide_attacks_per_year(_wide(spark, source_dir))
+
+
+def weapon_share_per_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each weapon category's share of a decade's attacks."""
+    return breakdowns.weapon_share_per_decade(_incidents(spark, source_dir))
+
+
+def attacks_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attacks per calendar month over all years."""
+    return breakdowns.attacks_per_month(_wide(spark, source_dir))
+
+
+def property_damage_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Property damage counts and value per country."""
+    return breakdowns.property_damage_per_country(_wide(spark, source_dir))
