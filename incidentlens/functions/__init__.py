@@ -1,7 +1,6 @@
 """Column expressions: decades, null-safe sums, whole-number parsing, dates."""
 
 from incidentlens.functions.columns import (
-    city_spacing,
     count_where,
     decade,
     event_date,
@@ -10,9 +9,9 @@ from incidentlens.functions.columns import (
     victim_measures,
     whole_number,
 )
+from incidentlens.functions.text import nfc, place_key, squeeze_spaces
 
 __all__ = [
-    "city_spacing",
     "count_where",
     "decade",
     "event_date",
@@ -20,4 +19,7 @@ __all__ = [
     "sum_or_zero",
     "victim_measures",
     "whole_number",
+    "nfc",
+    "place_key",
+    "squeeze_spaces",
 ]

@@ -48,12 +48,6 @@ def victim_measures(killed: str = "killed", wounded: str = "wounded") -> list[Co
     return [k.alias("killed"), w.alias("wounded"), (k + w).alias("victims")]
 
 
-def city_spacing(c: str | Column) -> Column:
-    """Trim and collapse inner runs of white space to one space; empty gives NULL."""
-    cleaned = F.regexp_replace(F.trim(_col(c)), r"\s+", " ")
-    return F.when(cleaned != "", cleaned)
-
-
 def month_length(year: str | Column, month: str | Column) -> Column:
     """Days in the given month of the given year (29 for February of a leap year)."""
     y, m = _col(year), _col(month)

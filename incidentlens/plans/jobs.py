@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentlens.plans import breakdowns, studies
-from incidentlens.sources.export import read_incidents
+from incidentlens.plans import breakdowns, quality, releases, studies
+from incidentlens.sources.export import read_attacks, read_countries, read_incidents, read_updates
 
 
 def _incidents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,3 +242,61 @@ def attacks_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def property_damage_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Property damage counts and value per country."""
     return breakdowns.property_damage_per_country(_wide(spark, source_dir))
+
+
+# -- data quality and releases ------------------------------------------------------
+
+def validate_attack_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failing (eventid, reason) pairs of the export's codebook checks."""
+    validated = quality.validate_attack_records(read_attacks(spark, source_dir),
+                                                read_countries(spark, source_dir))
+    return quality.quarantine_reasons(validated)
+
+
+def dedupe_attack_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copies and versions collapsed into one current record per eventid."""
+    _, summary = quality.dedupe_attack_records(read_attacks(spark, source_dir))
+    return summary
+
+
+def normalize_place_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canonical country name and city key of every stored spelling."""
+    return quality.normalize_place_names(read_attacks(spark, source_dir),
+                                         read_countries(spark, source_dir))
+
+
+def attacks_per_normalized_city(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The k most attacked cleaned places."""
+    return quality.attacks_per_normalized_city(read_attacks(spark, source_dir),
+                                               read_countries(spark, source_dir), k)
+
+
+def attacks_per_country_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attacks of every reference country, by code."""
+    return quality.attacks_per_country_code(read_attacks(spark, source_dir),
+                                            read_countries(spark, source_dir))
+
+
+def orphan_country_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export country codes unknown to the reference."""
+    return quality.orphan_country_codes(read_attacks(spark, source_dir),
+                                        read_countries(spark, source_dir))
+
+
+def country_name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored country names differing from the reference name of their code."""
+    return quality.country_name_mismatches(read_attacks(spark, source_dir),
+                                           read_countries(spark, source_dir))
+
+
+def apply_release_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current records after the later release's upserts and deletes."""
+    merged = releases.apply_release_updates(read_attacks(spark, source_dir),
+                                            read_updates(spark, source_dir))
+    return releases.release_update_summary(merged)
+
+
+def release_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records inserted, revised and deleted per release."""
+    return releases.release_change_summary(read_attacks(spark, source_dir),
+                                           read_updates(spark, source_dir))
