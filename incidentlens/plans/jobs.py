@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentlens.plans import breakdowns, quality, releases, studies
+from incidentlens.plans import breakdowns, gallery, quality, releases, studies
+from incidentlens.session import scratch_path
+from incidentlens.sources.sink import csv_read_back
 from incidentlens.sources.export import read_attacks, read_countries, read_incidents, read_updates
 
 
@@ -300,3 +302,58 @@ def release_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records inserted, revised and deleted per release."""
     return releases.release_change_summary(read_attacks(spark, source_dir),
                                            read_updates(spark, source_dir))
+
+
+# -- loading and delivery -------------------------------------------------------------
+
+def load_attack_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed canonical incident records, read from the export by header name."""
+    return _incidents(spark, source_dir)
+
+
+def chart_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly killed and wounded as plot-ready ``year, series, y`` rows."""
+    return gallery.victim_series(_incidents(spark, source_dir))
+
+
+def study_csv_export(spark: SparkSession, source_dir: str, output: str | None = None,
+                     k: int = 20, overwrite: bool = False) -> DataFrame:
+    """Write the most attacked countries as one CSV file and return what reads back.
+
+    Without ``output`` a fresh folder under the session's checkpoint folder
+    is used.
+    """
+    path = output or scratch_path(spark, "study-csv-export")
+    result = studies.most_attacked_countries(_incidents(spark, source_dir), k)
+    return gallery.export_and_read_back(spark, result, path, overwrite=overwrite)
+
+
+def run_named_study(spark: SparkSession, source_dir: str, study: str,
+                    output: str | None = None, country: str | None = None,
+                    city: str | None = None, k: int | None = None) -> DataFrame:
+    """Run one gallery study by name and write its CSV to ``output``.
+
+    Without ``output`` a fresh folder under the session's checkpoint folder
+    is used.  Returns the typed result as written.
+    """
+    studies.check_study_name(study)
+    path = output or scratch_path(spark, f"study-{study}")
+    result = gallery.run_named_study(_incidents(spark, source_dir), study, output=path,
+                                     country=country, city=city, k=k)
+    return csv_read_back(spark, path, schema=result.schema)
+
+
+def refresh_all_studies(spark: SparkSession, source_dir: str, country: str, city: str,
+                        output_root: str | None = None) -> DataFrame:
+    """Rewrite every gallery study's CSV from one staged read of the export.
+
+    The export is read once and its canonical columns staged as Parquet under
+    the checkpoint folder (shared storage, so lost executors cost nothing);
+    every study then reads only its columns of that narrow copy.
+    """
+    root = output_root or scratch_path(spark, "gallery")
+    staged = scratch_path(spark, "incidents")
+    _incidents(spark, source_dir).write.parquet(staged)
+    incidents = spark.read.parquet(staged)
+    gallery.refresh_all_studies(spark, incidents, root, country=country, city=city)
+    return gallery.gallery_manifest(spark, root)

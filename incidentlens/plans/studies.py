@@ -342,6 +342,13 @@ class UnknownStudyError(ValueError):
     """The requested study name is not one of ``STUDIES``."""
 
 
+def check_study_name(name: str) -> None:
+    """Raise ``UnknownStudyError`` listing the valid names if ``name`` is not one."""
+    if name not in STUDIES:
+        raise UnknownStudyError(
+            f"unknown study {name!r}; valid studies: " + ", ".join(sorted(STUDIES)))
+
+
 def run_study(df: DataFrame, name: str, **params) -> DataFrame:
     """Run the study called ``name`` with the parameters it takes.
 
@@ -350,8 +357,6 @@ def run_study(df: DataFrame, name: str, **params) -> DataFrame:
     lacks raises ``TypeError``.  An unknown name raises ``UnknownStudyError``
     listing the valid names.
     """
-    if name not in STUDIES:
-        raise UnknownStudyError(
-            f"unknown study {name!r}; valid studies: " + ", ".join(sorted(STUDIES)))
+    check_study_name(name)
     wanted = {p: params[p] for p in STUDY_PARAMS.get(name, ()) if params.get(p) is not None}
     return STUDIES[name](df, **wanted)

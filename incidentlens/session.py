@@ -29,28 +29,34 @@ DEFAULT_CONF = {
 
 def build_session(app_name: str = "incidentlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Return the active session, creating one with the library defaults."""
+    """Return the active session, creating one with the library defaults.
+
+    A local session without ``spark.checkpoint.dir`` gets a private folder
+    for it; cluster sessions must name a shared folder themselves.
+    """
+    settings = {**DEFAULT_CONF, **(conf or {})}
+    if master and master.startswith("local") and "spark.checkpoint.dir" not in settings:
+        import tempfile
+
+        settings["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="incidentlens-ckpt-")
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The shared folder for checkpoints, staged tables and stream state.
 
-    It is read from ``spark.checkpoint.dir`` (the cluster's shared storage).
-    A session without that setting is a local one; only then a private
-    folder is chosen and recorded in the session, so later calls agree.
+    It is the cluster's ``spark.checkpoint.dir``, read from the session, so
+    that everything a job stages survives the loss of any executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="incidentlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder on shared storage")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root

@@ -99,3 +99,12 @@ def read_incidents(spark: SparkSession, source_dir: str, wide: bool = False) ->
     """
     mapping = FULL_MAPPING if wide else EXPORT_MAPPING
     return load_attack_records(read_attacks(spark, source_dir), mapping)
+
+
+LOAD_ATTACK_RECORDS_SQL = """
+SELECT eventid AS incident_id, iyear AS year, country_txt AS country, city,
+       gname AS group_name, weaptype1_txt AS weapon_type, targtype1_txt AS target_type,
+       CAST(trunc(round(nkill, 2)) AS BIGINT) AS killed,
+       CAST(trunc(round(nwound, 2)) AS BIGINT) AS wounded
+FROM attacks
+"""
