@@ -12,7 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentlens.plans import breakdowns, gallery, quality, releases, studies
+from incidentlens.plans import (
+    breakdowns,
+    estimates,
+    forecast,
+    gallery,
+    links,
+    quality,
+    releases,
+    studies,
+)
 from incidentlens.session import scratch_path
 from incidentlens.sources.sink import csv_read_back
 from incidentlens.sources.export import read_attacks, read_countries, read_incidents, read_updates
@@ -357,3 +366,43 @@ def refresh_all_studies(spark: SparkSession, source_dir: str, country: str, city
     incidents = spark.read.parquet(staged)
     gallery.refresh_all_studies(spark, incidents, root, country=country, city=city)
     return gallery.gallery_manifest(spark, root)
+
+
+# -- link closures --------------------------------------------------------------------
+
+def related_incident_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Multi-part events found by following related-incident links."""
+    return links.related_incident_clusters(read_attacks(spark, source_dir))
+
+
+def group_co_attack_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Networks of groups connected through jointly credited attacks."""
+    return links.group_co_attack_components(read_attacks(spark, source_dir))
+
+
+# -- estimates and forecasts ---------------------------------------------------------
+
+def approx_distinct_cities_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct city names per country."""
+    return estimates.approx_distinct_cities_per_country(_incidents(spark, source_dir))
+
+
+def approx_distinct_groups_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active groups per year."""
+    return estimates.approx_distinct_groups_per_year(_incidents(spark, source_dir))
+
+
+def approx_victim_quantiles_per_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of victims per attack, per decade."""
+    return estimates.approx_victim_quantiles_per_decade(_incidents(spark, source_dir))
+
+
+def heavy_hitter_cities(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+    """Cities holding at least ``share`` of all attacks."""
+    return estimates.heavy_hitter_cities(_incidents(spark, source_dir), share)
+
+
+def attack_count_forecast(spark: SparkSession, source_dir: str, horizon: int = 3,
+                          window: int = 10) -> DataFrame:
+    """Linear-trend forecast of attacks per country for the next years."""
+    return forecast.attack_count_forecast(_incidents(spark, source_dir), horizon, window)

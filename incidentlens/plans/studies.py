@@ -36,6 +36,8 @@ def render_sql(sql: str, **params) -> str:
     for name, value in params.items():
         if isinstance(value, str):
             rendered[name] = "'" + value.replace("'", "''") + "'"
+        elif isinstance(value, float):
+            rendered[name] = repr(value)
         else:
             rendered[name] = str(int(value))
     return sql.format(**rendered)

@@ -65,3 +65,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def stage(df, purpose: str):
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    This cuts the lineage with one computation (a reliable ``checkpoint()``
+    computes the plan twice) and the copy lives on shared storage, so later
+    stages survive lost executors.  Returns ``(staged_df, path)``.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path

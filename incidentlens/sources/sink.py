@@ -87,6 +87,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def move_folder(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst``; fails if ``dst`` exists."""
     fs, hsrc = _fs(spark, src)
