@@ -22,7 +22,7 @@ from incidentlens.plans import (
     releases,
     studies,
 )
-from incidentlens.session import scratch_path
+from incidentlens.session import scratch_path, stage
 from incidentlens.sources.sink import csv_read_back
 from incidentlens.sources.export import read_attacks, read_countries, read_incidents, read_updates
 
@@ -361,9 +361,7 @@ def refresh_all_studies(spark: SparkSession, source_dir: str, country: str, city
     every study then reads only its columns of that narrow copy.
     """
     root = output_root or scratch_path(spark, "gallery")
-    staged = scratch_path(spark, "incidents")
-    _incidents(spark, source_dir).write.parquet(staged)
-    incidents = spark.read.parquet(staged)
+    incidents, _ = stage(_incidents(spark, source_dir), "incidents")
     gallery.refresh_all_studies(spark, incidents, root, country=country, city=city)
     return gallery.gallery_manifest(spark, root)
 
