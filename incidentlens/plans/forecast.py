@@ -2,14 +2,21 @@
 
 Each country's series runs from its first recorded year to the last year of
 the whole export, with years without attacks filled in as 0 (an attack
-record is the only evidence, so an absent year is a quiet year).  A straight
-line is fitted by least squares to the last ``window`` years of that series,
-and extended ``horizon`` years past the export's last year; predictions are
-clamped at 0.
-
-The fit uses Spark's built-in regression aggregates (``regr_slope``,
-``regr_intercept``) grouped by country: one pass over the zero-filled
-(country, year) grid, whose size is countries x years, not attacks.
+record is the only evidence, so an absent year is a quiet year).
+
+The model is a damped trend anchored at the last observed year (Gardner and
+McKenzie's damped-trend forecasting): the trend is the least-squares slope of
+the last ``window`` years, and the forecast ``h`` years ahead is
+
+    last value + trend * (phi + phi^2 + ... + phi^h)
+
+with damping ``phi``, clamped at 0.  On rolling-origin backtests over the
+yearly series it beats both repeating the last year and extending the fitted
+line, because attack counts change direction within a few years.
+
+The fit uses Spark's built-in aggregates (``regr_slope``, ``max_by``) grouped
+by country: one pass over the zero-filled (country, year) grid, whose size is
+countries x years, not attacks.
 """
 
 from __future__ import annotations
@@ -34,29 +41,34 @@ def yearly_series(df: DataFrame) -> DataFrame:
                          F.coalesce("attacks", F.lit(0)).cast("bigint").alias("attacks"))
 
 
-def attack_count_forecast(df: DataFrame, horizon: int = 3, window: int = 10) -> DataFrame:
+def attack_count_forecast(df: DataFrame, horizon: int = 3, window: int = 10,
+                          damping: float = 0.8) -> DataFrame:
     """Predicted attacks per country for the ``horizon`` years after the export.
 
     Output: ``country, year, predicted_attacks, trend, fitted_years`` where
-    trend is the fitted change per year and fitted_years the number of
-    series points used.  A country with a single point in the window keeps
-    that value as a flat prediction.
+    trend is the least-squares change per year over the window and
+    fitted_years the number of series points used.  A country with a single
+    point in the window has no trend and keeps its last value.
     """
-    if horizon < 1 or window < 1:
-        raise ValueError("horizon and window must be positive")
+    if horizon < 1 or window < 1 or not 0 <= damping <= 1:
+        raise ValueError("horizon and window must be positive, damping in [0, 1]")
     series = yearly_series(df)
     last_year = series.agg(F.max("year")).scalar()
     recent = series.where(F.col("year") > last_year - window)
     x, y = F.col("year").cast("double"), F.col("attacks").cast("double")
     fit = recent.groupBy("country").agg(
         F.coalesce(F.regr_slope(y, x), F.lit(0.0)).alias("trend"),
-        F.avg(x).alias("_mx"), F.avg(y).alias("_my"),
+        F.max_by(y, x).alias("_last"),
         F.count(F.lit(1)).alias("fitted_years"))
     ahead = fit.select(
-        "country", "trend", "fitted_years", "_mx", "_my",
+        "country", "trend", "fitted_years", "_last",
         F.explode(F.sequence(last_year + 1, last_year + horizon)).alias("year"))
-    predicted = F.greatest(
-        F.lit(0.0), F.col("_my") + F.col("trend") * (F.col("year") - F.col("_mx")))
+    h = (F.col("year") - last_year).cast("double")
+    if damping == 1:
+        steps = h
+    else:
+        steps = F.lit(damping) * (F.lit(1.0) - F.pow(F.lit(damping), h)) / F.lit(1 - damping)
+    predicted = F.greatest(F.lit(0.0), F.col("_last") + F.col("trend") * steps)
     out = ahead.select("country", "year", predicted.alias("predicted_attacks"), "trend",
                        F.col("fitted_years").cast("int"))
     return sort_by(out, ["country", "year"])
