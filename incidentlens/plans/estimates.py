@@ -16,9 +16,10 @@ from incidentlens.operators.ranking import sort_by
 
 ATTACKS = "attacks"
 
-# Relative standard deviation of the distinct-count sketches: three standard
-# deviations stay well inside a 10% error budget.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches.  0.02 keeps a
+# 10% error budget at five standard deviations while each group's sketch
+# stays about 3 KB (0.01 would be four times the size and the shuffle).
+DISTINCT_RSD = 0.02
 # Rank accuracy of the quantile summaries: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10000
 
