@@ -4,7 +4,8 @@ These extend the gallery studies to every country, city, group, decade and
 category at once, and add rates and shares.  They read the wide canonical
 records (``read_incidents(..., wide=True)``): besides the nine incident
 columns they use ``month``, ``region``, ``attack_type``, ``success``,
-``suicide``, ``group_name2``, ``property`` and ``property_value``.
+``suicide``, ``group_name2``, ``property``, ``property_value``,
+``extended``, ``hostage`` and ``target_nationality``.
 
 All are single-pass hash aggregations (partial aggregation before each
 shuffle), optionally followed by a ranking over the already aggregated rows,
@@ -452,3 +453,113 @@ SELECT country_txt AS country,
 FROM attacks WHERE country_txt IS NOT NULL
 GROUP BY 1 ORDER BY damage_usd DESC, country
 """
+
+
+# -- further studies of attack character ----------------------------------------------
+
+def victims_per_attack_type(df: DataFrame) -> DataFrame:
+    """Attacks, killed, wounded and victims of each attack type, most victims first."""
+    agg = (
+        _not_null(df, "attack_type").groupBy("attack_type")
+        .agg(F.count(F.lit(1)).alias(ATTACKS), *victim_measures())
+    )
+    return sort_by(agg, ["victims", "attack_type"], ["victims"])
+
+
+VICTIMS_PER_ATTACK_TYPE_SQL = f"""
+SELECT attack_type, attacks, killed, wounded, killed + wounded AS victims FROM (
+  SELECT attacktype1_txt AS attack_type, count(*) AS attacks,
+         CAST(coalesce(sum({_KILLED}), 0) AS BIGINT) AS killed,
+         CAST(coalesce(sum({_WOUNDED}), 0) AS BIGINT) AS wounded
+  FROM attacks WHERE attacktype1_txt IS NOT NULL GROUP BY 1)
+ORDER BY victims DESC, attack_type
+"""
+
+
+def target_share_per_decade(df: DataFrame) -> DataFrame:
+    """Each target category's share of a decade's attacks."""
+    counts = count_by(df.select(decade("year").alias("decade"), "target_type"),
+                      ["decade", "target_type"], ATTACKS)
+    total = F.sum(ATTACKS).over(Window.partitionBy("decade"))
+    shares = counts.withColumn("share", F.col(ATTACKS) / total)
+    return sort_by(shares, ["decade", ATTACKS, "target_type"], [ATTACKS])
+
+
+TARGET_SHARE_PER_DECADE_SQL = f"""
+SELECT decade, target_type, attacks,
+       attacks / sum(attacks) OVER (PARTITION BY decade) AS share FROM (
+  SELECT {_DECADE} AS decade, targtype1_txt AS target_type, count(*) AS attacks
+  FROM attacks WHERE iyear IS NOT NULL AND targtype1_txt IS NOT NULL GROUP BY 1, 2)
+ORDER BY decade, attacks DESC, target_type
+"""
+
+
+def hostage_attacks_per_year(df: DataFrame) -> DataFrame:
+    """Yearly attacks, those with hostages or kidnapping (1) and those unknown (-9)."""
+    agg = (
+        _not_null(df, "year").groupBy("year")
+        .agg(F.count(F.lit(1)).alias(ATTACKS),
+             count_where(F.col("hostage") == 1).alias("hostage_attacks"),
+             count_where(F.col("hostage") == -9).alias("hostage_unknown"))
+    )
+    return sort_by(agg, ["year"])
+
+
+HOSTAGE_ATTACKS_PER_YEAR_SQL = """
+SELECT iyear AS year, count(*) AS attacks,
+       count(*) FILTER (WHERE ishostkid = 1) AS hostage_attacks,
+       count(*) FILTER (WHERE ishostkid = -9) AS hostage_unknown
+FROM attacks WHERE iyear IS NOT NULL GROUP BY 1 ORDER BY year
+"""
+
+
+def extended_incidents_per_year(df: DataFrame) -> DataFrame:
+    """Yearly attacks and those lasting more than a day."""
+    agg = (
+        _not_null(df, "year").groupBy("year")
+        .agg(F.count(F.lit(1)).alias(ATTACKS),
+             count_where(F.col("extended") == 1).alias("extended_attacks"))
+        .withColumn("extended_share", F.col("extended_attacks") / F.col(ATTACKS))
+    )
+    return sort_by(agg, ["year"])
+
+
+EXTENDED_INCIDENTS_PER_YEAR_SQL = """
+SELECT year, attacks, extended_attacks, extended_attacks / attacks AS extended_share FROM (
+  SELECT iyear AS year, count(*) AS attacks,
+         count(*) FILTER (WHERE extended = 1) AS extended_attacks
+  FROM attacks WHERE iyear IS NOT NULL GROUP BY 1)
+ORDER BY year
+"""
+
+
+def attacks_on_foreign_targets(df: DataFrame) -> DataFrame:
+    """Per country: attacks whose target's nationality is known and differs
+    from the country of attack (names compared exactly), and their share of
+    the attacks with a known target nationality."""
+    known = F.col("target_nationality").isNotNull()
+    foreign = known & (F.col("target_nationality") != F.col("country"))
+    agg = (
+        _not_null(df, "country").groupBy("country")
+        .agg(F.count(F.lit(1)).alias(ATTACKS),
+             count_where(known).alias("known_nationality"),
+             count_where(foreign).alias("foreign_targets"))
+        .withColumn("foreign_share",
+                    F.when(F.col("known_nationality") > 0,
+                           F.col("foreign_targets") / F.col("known_nationality")))
+    )
+    return sort_by(agg, ["foreign_targets", "country"], ["foreign_targets"])
+
+
+ATTACKS_ON_FOREIGN_TARGETS_SQL = """
+SELECT country, attacks, known_nationality, foreign_targets,
+       CASE WHEN known_nationality > 0 THEN foreign_targets / known_nationality END
+         AS foreign_share FROM (
+  SELECT country_txt AS country, count(*) AS attacks,
+         count(natlty1_txt) AS known_nationality,
+         count(*) FILTER (WHERE natlty1_txt IS NOT NULL AND natlty1_txt <> country_txt)
+           AS foreign_targets
+  FROM attacks WHERE country_txt IS NOT NULL GROUP BY 1)
+ORDER BY foreign_targets DESC, country
+"""
+

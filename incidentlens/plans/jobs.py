@@ -255,6 +255,31 @@ def property_damage_per_country(spark: SparkSession, source_dir: str) -> DataFra
     return breakdowns.property_damage_per_country(_wide(spark, source_dir))
 
 
+def victims_per_attack_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Victims of each attack type."""
+    return breakdowns.victims_per_attack_type(_wide(spark, source_dir))
+
+
+def target_share_per_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each target category's share of a decade's attacks."""
+    return breakdowns.target_share_per_decade(_incidents(spark, source_dir))
+
+
+def hostage_attacks_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly attacks with hostages or kidnapping."""
+    return breakdowns.hostage_attacks_per_year(_wide(spark, source_dir))
+
+
+def extended_incidents_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly attacks lasting more than a day."""
+    return breakdowns.extended_incidents_per_year(_wide(spark, source_dir))
+
+
+def attacks_on_foreign_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per country, attacks on targets of another nationality."""
+    return breakdowns.attacks_on_foreign_targets(_wide(spark, source_dir))
+
+
 # -- data quality and releases ------------------------------------------------------
 
 def validate_attack_records(spark: SparkSession, source_dir: str) -> DataFrame:

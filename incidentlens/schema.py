@@ -50,6 +50,9 @@ EXTRA_MAPPING: dict[str, str] = {
     "property": "property",
     "property_value": "propvalue",
     "entered_at": "entered_at",
+    "extended": "extended",
+    "hostage": "ishostkid",
+    "target_nationality": "natlty1_txt",
 }
 
 EXTRA_TYPES: dict[str, str] = {
@@ -67,6 +70,9 @@ EXTRA_TYPES: dict[str, str] = {
     "property": "int",
     "property_value": "double",
     "entered_at": "timestamp_ntz",
+    "extended": "int",
+    "hostage": "int",
+    "target_nationality": "string",
 }
 
 FULL_MAPPING: dict[str, str] = {**EXPORT_MAPPING, **EXTRA_MAPPING}

@@ -121,6 +121,14 @@ CASES = {
     "first_seen_groups_stream": (streams.first_seen_groups_stream,
                                  streams.FIRST_SEEN_GROUPS_STREAM_SQL),
     "updates_stream_merge": (streams.updates_stream_merge, streams.UPDATES_STREAM_MERGE_SQL),
+    "victims_per_attack_type": (jobs.victims_per_attack_type, B.VICTIMS_PER_ATTACK_TYPE_SQL),
+    "target_share_per_decade": (jobs.target_share_per_decade, B.TARGET_SHARE_PER_DECADE_SQL),
+    "hostage_attacks_per_year": (jobs.hostage_attacks_per_year,
+                                 B.HOSTAGE_ATTACKS_PER_YEAR_SQL),
+    "extended_incidents_per_year": (jobs.extended_incidents_per_year,
+                                    B.EXTENDED_INCIDENTS_PER_YEAR_SQL),
+    "attacks_on_foreign_targets": (jobs.attacks_on_foreign_targets,
+                                   B.ATTACKS_ON_FOREIGN_TARGETS_SQL),
 }
 
 TYPE_NAMES = {"int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR", "double": "DOUBLE",
