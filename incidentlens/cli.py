@@ -14,6 +14,9 @@ Examples::
     python -m incidentlens.cli refresh --source /data/export --country C --city T \\
         --output /results/gallery
 
+    # cleaned tables: validation split, de-duplication, release merge, place names
+    python -m incidentlens.cli validate --source /data/export --output /tables/validated
+
 ``--source`` is a folder with ``attacks.parquet`` (and, for some jobs,
 ``countries.parquet`` and ``attack_updates.parquet``); ``--csv`` is the wide
 delimited export, read by header name.
@@ -25,7 +28,7 @@ import argparse
 import json
 import sys
 
-from incidentlens.plans import gallery, studies
+from incidentlens.plans import gallery, jobs, studies
 from incidentlens.schema import EXPORT_MAPPING
 from incidentlens.session import build_session, stage
 from incidentlens.sources.export import csv_scan, load_attack_records, read_incidents
@@ -59,6 +62,17 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--city", required=True)
     refresh.add_argument("--output", required=True, help="gallery root folder")
 
+    for command, helptext in (
+            ("validate", "split the export into clean and quarantine tables"),
+            ("dedupe", "write one current record per eventid"),
+            ("merge-release", "merge attack_updates.parquet into the export"),
+            ("normalize", "add canonical country names and city keys to every record")):
+        cmd = sub.add_parser(command, help=helptext)
+        cmd.add_argument("--source", required=True,
+                         help="folder with attacks.parquet, countries.parquet and, "
+                              "for merge-release, attack_updates.parquet")
+        cmd.add_argument("--output", required=True, help="output folder (must not exist)")
+
     sub.add_parser("list", help="print the study names")
     return p
 
@@ -86,6 +100,12 @@ def main(argv: list[str] | None = None) -> int:
             print(exc, file=sys.stderr)
             return 2
     spark = build_session(master=args.master)
+    table_jobs = {"validate": jobs.validate_export, "dedupe": jobs.dedupe_export,
+                  "merge-release": jobs.merge_release, "normalize": jobs.normalize_export}
+    if args.command in table_jobs:
+        summary = table_jobs[args.command](spark, args.source, args.output)
+        summary.show(20, truncate=False)
+        return 0
     incidents = _incidents(spark, args)
     if args.command == "run":
         gallery.run_named_study(incidents, args.study, output=args.output,

@@ -11,6 +11,7 @@ writing it is the caller's choice (see ``incidentlens.sources.sink`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incidentlens.plans import (
     breakdowns,
@@ -23,7 +24,7 @@ from incidentlens.plans import (
     studies,
 )
 from incidentlens.session import scratch_path, stage
-from incidentlens.sources.sink import csv_read_back
+from incidentlens.sources.sink import csv_read_back, remove_own_folder
 from incidentlens.sources.export import read_attacks, read_countries, read_incidents, read_updates
 
 
@@ -386,8 +387,11 @@ def refresh_all_studies(spark: SparkSession, source_dir: str, country: str, city
     every study then reads only its columns of that narrow copy.
     """
     root = output_root or scratch_path(spark, "gallery")
-    incidents, _ = stage(_incidents(spark, source_dir), "incidents")
-    gallery.refresh_all_studies(spark, incidents, root, country=country, city=city)
+    incidents, staged = stage(_incidents(spark, source_dir), "incidents")
+    try:
+        gallery.refresh_all_studies(spark, incidents, root, country=country, city=city)
+    finally:
+        remove_own_folder(spark, staged)
     return gallery.gallery_manifest(spark, root)
 
 
@@ -429,3 +433,73 @@ def attack_count_forecast(spark: SparkSession, source_dir: str, horizon: int = 3
                           window: int = 10) -> DataFrame:
     """Linear-trend forecast of attacks per country for the next years."""
     return forecast.attack_count_forecast(_incidents(spark, source_dir), horizon, window)
+
+
+# -- jobs that write cleaned tables ------------------------------------------------------
+
+def validate_export(spark: SparkSession, source_dir: str, output: str) -> DataFrame:
+    """Split the export into a clean and a quarantine table; return the counts.
+
+    One pass: every row is written once under ``output/verdict=clean`` or
+    ``output/verdict=quarantine`` (with its ``reasons``).  Read them back
+    with ``read_clean`` and ``read_quarantine``.  Returns one row
+    ``rows_in, passed, quarantined``, counted from the written table.
+    """
+    validated = quality.validate_attack_records(read_attacks(spark, source_dir),
+                                                read_countries(spark, source_dir))
+    validated.write.partitionBy("verdict").parquet(output)
+    return validation_counts(spark, output)
+
+
+def validation_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``rows_in, passed, quarantined`` of a table written by ``validate_export``."""
+    written = spark.read.parquet(output)
+    return written.agg(
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count(F.when(F.col("verdict") == "clean", 1)).alias("passed"),
+        F.count(F.when(F.col("verdict") == "quarantine", 1)).alias("quarantined"))
+
+
+def read_clean(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that passed every check, with exactly the export's columns."""
+    written = spark.read.parquet(output)
+    return written.where(F.col("verdict") == "clean").drop("verdict", "reasons")
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The failing rows with their ``reasons``."""
+    return spark.read.parquet(output).where(F.col("verdict") == "quarantine").drop("verdict")
+
+
+def _write_keyed(records: DataFrame, output: str) -> None:
+    # Range-partitioned and sorted by eventid: every file covers its own
+    # eventid range, so lookups and later merges prune files by statistics.
+    records.orderBy("eventid").write.parquet(output)
+
+
+def dedupe_export(spark: SparkSession, source_dir: str, output: str) -> DataFrame:
+    """Write one current record per eventid (every export column); return the summary."""
+    records, summary = quality.dedupe_attack_records(read_attacks(spark, source_dir))
+    _write_keyed(records, output)
+    return summary
+
+
+def merge_release(spark: SparkSession, source_dir: str, output: str) -> DataFrame:
+    """Write the export merged with the release changes; return the key fields.
+
+    The output is a new table; rerunning with the same inputs into a fresh
+    folder yields the same records, and merging the same changes again into
+    the result changes nothing.
+    """
+    merged = releases.apply_release_updates(read_attacks(spark, source_dir),
+                                            read_updates(spark, source_dir))
+    _write_keyed(merged, output)
+    return releases.release_update_summary(spark.read.parquet(output))
+
+
+def normalize_export(spark: SparkSession, source_dir: str, output: str) -> DataFrame:
+    """Write every export record with ``country_norm`` and ``city_norm`` added."""
+    records = quality.normalized_records(read_attacks(spark, source_dir),
+                                         read_countries(spark, source_dir))
+    records.write.parquet(output)
+    return spark.read.parquet(output)

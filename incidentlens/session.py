@@ -15,12 +15,18 @@ from pyspark.sql import SparkSession
 
 # Defaults that suit descriptive aggregates over one wide fact table:
 # adaptive execution coalesces small shuffle outputs and splits skewed ones,
-# and the broadcast threshold bounds what the planner may broadcast by size.
+# the broadcast threshold bounds what the planner may broadcast by size,
+# scans split files into 256 MB tasks, and streaming state lives in RocksDB
+# so per-key state (one entry per changed eventid) need not fit in memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -31,11 +37,18 @@ def build_session(app_name: str = "incidentlens", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return the active session, creating one with the library defaults.
 
-    A local session without ``spark.checkpoint.dir`` gets a private folder
-    for it; cluster sessions must name a shared folder themselves.
+    Defaults never override what the launcher (``spark-submit --conf``,
+    ``spark-defaults.conf``) already set.  A local session without
+    ``spark.checkpoint.dir`` gets a private folder for it; cluster sessions
+    must name a shared folder themselves.
     """
-    settings = {**DEFAULT_CONF, **(conf or {})}
-    if master and master.startswith("local") and "spark.checkpoint.dir" not in settings:
+    from pyspark import SparkConf
+
+    launched = SparkConf()  # what spark-submit and spark-defaults already set
+    settings = {k: v for k, v in DEFAULT_CONF.items() if not launched.contains(k)}
+    settings.update(conf or {})
+    if (master and master.startswith("local") and "spark.checkpoint.dir" not in settings
+            and not launched.contains("spark.checkpoint.dir")):
         import tempfile
 
         settings["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="incidentlens-ckpt-")

@@ -8,7 +8,8 @@ snapshot with the highest batch id, so they never see a half-written one.
 
 Exactly once: a micro-batch replayed after a failure finds its batch id
 already committed and writes nothing; a replay of an uncommitted batch
-writes a fresh attempt folder.  Nothing is ever deleted or overwritten.
+writes a fresh attempt folder.  Nothing is overwritten; a snapshot written in
+the same run is removed once two newer ones exist.
 """
 
 from __future__ import annotations
@@ -32,9 +33,14 @@ def _fs(spark: SparkSession, path: str):
 class SnapshotTable:
     """Versioned snapshots of a keyed table under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
+        # Snapshots this object wrote, oldest first; all but the newest
+        # ``keep`` are removed once superseded.  Snapshots from earlier runs
+        # are never touched.
+        self.keep = max(2, keep)
+        self._written: list[str] = []
 
     def committed(self) -> dict[int, str]:
         """Committed snapshot folders by batch id."""
@@ -73,6 +79,11 @@ class SnapshotTable:
         previous = self.spark.read.parquet(ids[max(prev)]) if prev else None
         target = f"{self.path}/batch={batch_id}-{uuid.uuid4().hex[:12]}"
         build(previous).write.parquet(target)
+        self._written.append(target)
+        while len(self._written) > self.keep:
+            old = self._written.pop(0)
+            fs, hpath, _ = _fs(self.spark, old)
+            fs.delete(hpath, True)
         return True
 
 

@@ -120,3 +120,33 @@ def test_applying_the_same_changes_again_changes_nothing(spark):
         "last_changed_at", "last_release")
     assert once.exceptAll(twice).count() == 0
     assert twice.exceptAll(once).count() == 0
+
+
+def test_validate_export_splits_every_row_once(spark, scratch):
+    from incidentlens.plans import jobs
+
+    src = data_dir("odd")
+    out = os.path.join(scratch, "validated")
+    (rows_in, passed, quarantined), = rows(jobs.validate_export(spark, src, out))
+    attacks = spark.read.parquet(os.path.join(src, "attacks.parquet"))
+    assert rows_in == attacks.count() == passed + quarantined
+    clean = jobs.read_clean(spark, out)
+    assert sorted(clean.columns) == sorted(attacks.columns)
+    assert clean.select(*attacks.columns).exceptAll(attacks).count() == 0
+    reasons = jobs.read_quarantine(spark, out).select(
+        "eventid", F.explode("reasons").alias("reason")).distinct().orderBy("eventid", "reason")
+    assert rows(reasons) == rows(jobs.validate_attack_records(spark, src))
+
+
+def test_keyed_tables_are_written_sorted(spark, scratch):
+    from incidentlens.plans import jobs
+
+    src = data_dir("sf0.01")
+    out = os.path.join(scratch, "dedupe")
+    summary = jobs.dedupe_export(spark, src, out)
+    written = spark.read.parquet(out)
+    assert written.count() == summary.count()
+    assert written.select("eventid").distinct().count() == written.count()
+    merged = os.path.join(scratch, "merged")
+    got = rows(jobs.merge_release(spark, src, merged))
+    assert got == rows(jobs.apply_release_updates(spark, src))

@@ -34,7 +34,9 @@ def test_stream_equals_batch_in_any_batching(spark, scratch):
         max_files_per_trigger=1))
     batch = rows(jobs.attacks_per_year(spark, data_dir("sf0.01")))
     assert got == batch
-    assert len(SnapshotTable(spark, os.path.join(scratch, "out")).committed()) >= 5
+    table = SnapshotTable(spark, os.path.join(scratch, "out"))
+    assert table.latest_id() >= 4  # five files, one micro-batch each
+    assert len(table.committed()) == 2  # superseded snapshots of this run removed
 
 
 def test_restart_resumes_without_double_counting(spark, scratch):
