@@ -14,13 +14,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Defaults that suit descriptive aggregates over one wide fact table:
-# adaptive execution coalesces small shuffle outputs and splits skewed ones,
+# adaptive execution coalesces shuffle outputs to the advisory size (not to
+# the core count, which would leave thousands of tiny partitions after a
+# partial aggregation) and splits skewed ones,
 # the broadcast threshold bounds what the planner may broadcast by size,
 # scans split files into 256 MB tasks, and streaming state lives in RocksDB
 # so per-key state (one entry per changed eventid) need not fit in memory.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
