@@ -70,6 +70,34 @@ def run_named_study(incidents: DataFrame, name: str, output: str | None = None,
 # Each gallery study with the arguments it takes from a refresh.
 GALLERY = tuple(studies.STUDIES)
 
+# SQL of each gallery study over the raw table, with its default k filled in;
+# ``{country}`` and ``{city}`` stay placeholders for ``render_sql``.
+_STUDY_SQL = {
+    "attacks_per_year": studies.ATTACKS_PER_YEAR_SQL,
+    "most_attacked_countries": studies.MOST_ATTACKED_COUNTRIES_SQL.replace("{k}", "20"),
+    "least_attacked_countries": studies.LEAST_ATTACKED_COUNTRIES_SQL.replace("{k}", "20"),
+    "most_attacked_cities": studies.MOST_ATTACKED_CITIES_SQL.replace("{k}", "20"),
+    "least_attacked_cities": studies.LEAST_ATTACKED_CITIES_SQL.replace("{k}", "20"),
+    "attacks_in_country": studies.ATTACKS_IN_COUNTRY_SQL,
+    "attacks_in_city": studies.ATTACKS_IN_CITY_SQL,
+    "top_countries_per_decade": studies.TOP_COUNTRIES_PER_DECADE_SQL.replace("{k}", "5"),
+    "top_cities_per_decade": studies.TOP_CITIES_PER_DECADE_SQL.replace("{k}", "5"),
+    "common_weapon_types": studies.COMMON_WEAPON_TYPES_SQL,
+    "most_aggressive_groups": studies.MOST_AGGRESSIVE_GROUPS_SQL.replace("{k}", "20"),
+    "top_groups_in_country": studies.TOP_GROUPS_IN_COUNTRY_SQL.replace("{k}", "20"),
+    "top_groups_in_city": studies.TOP_GROUPS_IN_CITY_SQL.replace("{k}", "20"),
+    "victims_per_year": studies.VICTIMS_PER_YEAR_SQL,
+    "victims_total": studies.VICTIMS_TOTAL_SQL,
+    "top_weapon_per_group": studies.TOP_WEAPON_PER_GROUP_SQL,
+    "common_target_types": studies.COMMON_TARGET_TYPES_SQL,
+    "victims_by_country": studies.VICTIMS_BY_COUNTRY_SQL.replace("{k}", "20"),
+}
+
+# The refresh manifest: each gallery study's row count.
+REFRESH_ALL_STUDIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS study, count(*) AS rows FROM ({_STUDY_SQL[name]})"
+    for name in GALLERY) + "\nORDER BY study"
+
 
 def refresh_all_studies(spark: SparkSession, incidents: DataFrame, output_root: str,
                         country: str, city: str, parallelism: int = 4) -> DataFrame:

@@ -107,6 +107,9 @@ CASES = {
     "run_named_study": (partial(jobs.run_named_study, study="top_groups_in_country",
                                 country=COUNTRY, k=3),
                         render_sql(S.TOP_GROUPS_IN_COUNTRY_SQL, country=COUNTRY, k=3)),
+    "refresh_all_studies": (partial(jobs.refresh_all_studies, country=COUNTRY, city=CITY),
+                            render_sql(gallery.REFRESH_ALL_STUDIES_SQL, country=COUNTRY,
+                                       city=CITY)),
     "related_incident_clusters": (jobs.related_incident_clusters,
                                   links.RELATED_INCIDENT_CLUSTERS_SQL),
     "group_co_attack_components": (jobs.group_co_attack_components,
