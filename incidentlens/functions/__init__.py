@@ -2,7 +2,7 @@
 
 from incidentlens.functions.columns import (
     count_where,
-    decade,
+    decade_bucket,
     event_date,
     month_length,
     sum_or_zero,
@@ -13,7 +13,7 @@ from incidentlens.functions.text import nfc, place_key, squeeze_spaces
 
 __all__ = [
     "count_where",
-    "decade",
+    "decade_bucket",
     "event_date",
     "month_length",
     "sum_or_zero",

@@ -25,7 +25,7 @@ def whole_number(c: str | Column, dtype: str = "bigint") -> Column:
     return _col(c).try_cast("decimal(20,2)").try_cast(dtype)
 
 
-def decade(year: str | Column) -> Column:
+def decade_bucket(year: str | Column) -> Column:
     """First year of the calendar decade: 1970-1979 gives 1970."""
     y = _col(year)
     return (y - F.pmod(y, F.lit(10))).cast("int")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlens.functions.columns import count_where, decade, sum_or_zero, victim_measures
+from incidentlens.functions.columns import count_where, decade_bucket, sum_or_zero, victim_measures
 from incidentlens.operators.aggregate import count_by, mode_per_group
 from incidentlens.operators.projection import filter_equals
 from incidentlens.operators.ranking import sort_by, top_k, top_k_per_group
@@ -169,7 +169,7 @@ ORDER BY year
 def victims_per_decade(df: DataFrame) -> DataFrame:
     """Attacks, killed, wounded and victims per calendar decade."""
     agg = (
-        _not_null(df, "year").groupBy(decade("year").alias("decade"))
+        _not_null(df, "year").groupBy(decade_bucket("year").alias("decade"))
         .agg(F.count(F.lit(1)).alias(ATTACKS), *victim_measures())
     )
     return sort_by(agg, ["decade"])
@@ -299,7 +299,7 @@ ORDER BY attacks DESC, group_name
 
 def top_groups_per_decade(df: DataFrame, k: int = 5) -> DataFrame:
     """The k most active groups of each decade -> ``decade, group_name, attacks, rank``."""
-    counts = count_by(df.select(decade("year").alias("decade"), "group_name"),
+    counts = count_by(df.select(decade_bucket("year").alias("decade"), "group_name"),
                       ["decade", "group_name"], ATTACKS)
     ranked = top_k_per_group(counts, ["decade"], ATTACKS, k, ties=["group_name"])
     return sort_by(ranked.select("decade", "group_name", ATTACKS, "rank"), ["decade", "rank"])
@@ -317,7 +317,7 @@ WHERE rank <= {{k}} ORDER BY decade, rank
 
 def least_attacked_countries_per_decade(df: DataFrame, k: int = 5) -> DataFrame:
     """The k least attacked countries of each decade (at least one attack), ranked."""
-    counts = count_by(df.select(decade("year").alias("decade"), "country"),
+    counts = count_by(df.select(decade_bucket("year").alias("decade"), "country"),
                       ["decade", "country"], ATTACKS)
     ranked = top_k_per_group(counts, ["decade"], ATTACKS, k, ties=["country"], ascending=True)
     return sort_by(ranked.select("decade", "country", ATTACKS, "rank"), ["decade", "rank"])
@@ -403,7 +403,7 @@ FROM attacks WHERE iyear IS NOT NULL GROUP BY 1 ORDER BY year
 
 def weapon_share_per_decade(df: DataFrame) -> DataFrame:
     """Each weapon category's share of a decade's attacks."""
-    counts = count_by(df.select(decade("year").alias("decade"), "weapon_type"),
+    counts = count_by(df.select(decade_bucket("year").alias("decade"), "weapon_type"),
                       ["decade", "weapon_type"], ATTACKS)
     # The window runs over the aggregated rows: one per (decade, category).
     total = F.sum(ATTACKS).over(Window.partitionBy("decade"))
@@ -478,7 +478,7 @@ ORDER BY victims DESC, attack_type
 
 def target_share_per_decade(df: DataFrame) -> DataFrame:
     """Each target category's share of a decade's attacks."""
-    counts = count_by(df.select(decade("year").alias("decade"), "target_type"),
+    counts = count_by(df.select(decade_bucket("year").alias("decade"), "target_type"),
                       ["decade", "target_type"], ATTACKS)
     total = F.sum(ATTACKS).over(Window.partitionBy("decade"))
     shares = counts.withColumn("share", F.col(ATTACKS) / total)

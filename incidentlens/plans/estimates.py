@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlens.functions.columns import decade
+from incidentlens.functions.columns import decade_bucket
 from incidentlens.operators.ranking import sort_by
 
 ATTACKS = "attacks"
@@ -57,7 +57,7 @@ def approx_victim_quantiles_per_decade(df: DataFrame,
     victims = F.coalesce(F.col("killed"), F.lit(0)) + F.coalesce(F.col("wounded"), F.lit(0))
     q = F.percentile_approx(victims, [0.5, 0.9], accuracy)
     agg = (
-        kept.groupBy(decade("year").alias("decade"))
+        kept.groupBy(decade_bucket("year").alias("decade"))
         .agg(F.count(F.lit(1)).alias(ATTACKS), q.alias("_q"))
         .select("decade", ATTACKS, F.col("_q")[0].cast("double").alias("p50"),
                 F.col("_q")[1].cast("double").alias("p90"))

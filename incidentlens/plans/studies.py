@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlens.functions.columns import decade, victim_measures
+from incidentlens.functions.columns import decade_bucket, victim_measures
 from incidentlens.operators.aggregate import count_by, mode_per_group
 from incidentlens.operators.projection import filter_equals
 from incidentlens.operators.ranking import bottom_k, sort_by, top_k, top_k_per_group
@@ -134,7 +134,7 @@ GROUP BY city ORDER BY attacks, city LIMIT {k}
 # -- rankings per decade -------------------------------------------------------
 
 def _top_per_decade(df: DataFrame, key: str, k: int) -> DataFrame:
-    counts = count_by(df.select(decade("year").alias("decade"), key), ["decade", key], ATTACKS)
+    counts = count_by(df.select(decade_bucket("year").alias("decade"), key), ["decade", key], ATTACKS)
     ranked = top_k_per_group(counts, ["decade"], ATTACKS, k, ties=[key])
     return sort_by(ranked.select("decade", key, ATTACKS, "rank"), ["decade", "rank"])
 
