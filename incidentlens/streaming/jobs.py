@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 
 from incidentlens.functions.columns import count_where, event_date, sum_or_zero
 from incidentlens.operators.ranking import sort_by
-from incidentlens.plans.releases import DELETE, UPSERT, latest_records
+from incidentlens.plans.releases import (
+    DELETE,
+    UPSERT,
+    latest_records,
+    merge_changes,
+    winning_changes,
+)
 from incidentlens.plans.studies import ATTACKS_PER_YEAR_SQL
 from incidentlens.schema import EXPORT_MAPPING, FULL_MAPPING
 from incidentlens.session import scratch_path
@@ -211,43 +217,14 @@ def first_seen_groups_stream(spark: SparkSession, source_dir: str, output: str |
 
 # -- continuous merge of release changes ----------------------------------------------
 
-def winning_change_updates(changes: DataFrame) -> DataFrame:
-    """Per eventid, the winning change seen so far (latest, delete on ties)."""
-    meta = {"eventid", "change_type", "changed_at", "release_year"}
-    image = [c for c in changes.columns if c not in meta]
-    rank = F.struct(F.col("changed_at").alias("changed_at"),
-                    (F.col("change_type") == DELETE).alias("is_delete"),
-                    *[F.col(c) for c in image])
-    return (
-        changes.where(F.col("change_type").isin(UPSERT, DELETE))
-        .groupBy("eventid").agg(F.max(rank).alias("_w")).select("eventid", "_w.*")
-    )
-
-
-def _apply_winners(previous: DataFrame, winners: DataFrame) -> DataFrame:
-    """Merge winning changes into the records: delete, replace, insert or keep.
-
-    One full outer join on eventid; a record a winner names takes the
-    winner's image (or disappears for a delete), other records stay.
-    """
-    p, w = previous.alias("p"), winners.alias("w")
-    joined = p.join(w, F.col("p.eventid") == F.col("w.eventid"), "full_outer")
-    kept = joined.where(~F.coalesce(F.col("w.is_delete"), F.lit(False)))
-    changed = F.col("w.eventid").isNotNull()
-
-    def value(c: str):
-        if c == "eventid":
-            return F.coalesce(F.col("w.eventid"), F.col("p.eventid")).alias(c)
-        if c in ("last_changed_at", "entered_at"):
-            new = F.col("w.changed_at")
-        elif c in winners.columns:
-            new = F.col(f"w.{c}")
-        else:
-            new = F.lit(None)
-        dtype = previous.schema[c].dataType
-        return F.when(changed, new.cast(dtype)).otherwise(F.col(f"p.{c}")).alias(c)
-
-    return kept.select(*[value(c) for c in previous.columns])
+def _batch_winners(changes: DataFrame) -> DataFrame:
+    """The winning change of each eventid within one micro-batch, as change rows."""
+    winners = winning_changes(changes)
+    meta = {"eventid", "changed_at", "is_delete", "release_year"}
+    image = [c for c in winners.columns if c not in meta]
+    kind = F.when(F.col("is_delete"), F.lit(DELETE)).otherwise(F.lit(UPSERT))
+    return winners.select("eventid", "release_year", kind.alias("change_type"),
+                          "changed_at", *image)
 
 
 def updates_stream_merge(spark: SparkSession, source_dir: str, output: str | None = None,
@@ -255,27 +232,45 @@ def updates_stream_merge(spark: SparkSession, source_dir: str, output: str | Non
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply arriving release changes to the current records, continuously.
 
-    The table starts as the export's latest version of each eventid.  The
-    streaming state keeps each eventid's winning change so far, so an older
-    change that arrives late loses to the newer one already applied.
+    Merge on read: ``output/base`` holds the export's latest version of each
+    eventid, committed once and sorted by eventid; every micro-batch appends
+    only its own winning change per eventid to the log ``output/changes``
+    (exactly once per batch id), so a batch costs what it carries, never a
+    rewrite of all records, and the stream keeps no state.  The current
+    records are the base merged with the log's winners: per eventid the
+    latest change wins wherever it sits in the log, so an older change that
+    arrives late loses, and a delete removes the record.
     """
     output, checkpoint = _folders(spark, "updates-merge", output, checkpoint)
-    table = SnapshotTable(spark, output)
-    if table.latest_id() is None:
-        base = latest_records(read_attacks(spark, source_dir)).withColumn(
-            "last_changed_at", F.lit(None).cast("timestamp_ntz"))
-        table.commit(-1, lambda prev: base)
-    stream = stream_table(spark, source_dir, "attack_updates", max_files_per_trigger)
-    run_upserts(winning_change_updates(stream), ["eventid"], table, checkpoint,
-                merge=_apply_winners)
-    result = table.read()
+    base = SnapshotTable(spark, os.path.join(output, "base"))
+    if base.latest_id() is None:
+        base.commit(-1, lambda _prev: latest_records(
+            read_attacks(spark, source_dir)).orderBy("eventid"))
+    log = SnapshotTable(spark, os.path.join(output, "changes"), keep=None)
+    changes = stream_table(spark, source_dir, "attack_updates", max_files_per_trigger)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log.commit(batch_id, lambda _prev: _batch_winners(batch))
+
+    query = (
+        changes.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    result = current_records(spark, output)
     return sort_by(result.select("eventid", "iyear", "gname", "nkill", "nwound",
                                  "last_changed_at"), ["eventid"])
 
 
 def current_records(spark: SparkSession, output: str) -> DataFrame:
-    """The merged records table written by ``updates_stream_merge``."""
-    return SnapshotTable(spark, output).read()
+    """The merged records kept by ``updates_stream_merge`` (every export column,
+    plus ``last_changed_at`` and ``last_release``)."""
+    base = SnapshotTable(spark, os.path.join(output, "base")).read()
+    logged = SnapshotTable(spark, os.path.join(output, "changes"), keep=None).read_all()
+    if logged is None:
+        return base.withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz")) \
+                   .withColumn("last_release", F.lit(None).cast("int"))
+    return merge_changes(base, winning_changes(logged))
 
 
 # Statements of the final results (after all records arrived) over the tables.

@@ -33,13 +33,13 @@ def _fs(spark: SparkSession, path: str):
 class SnapshotTable:
     """Versioned snapshots of a keyed table under one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         # Snapshots this object wrote, oldest first; all but the newest
-        # ``keep`` are removed once superseded.  Snapshots from earlier runs
-        # are never touched.
-        self.keep = max(2, keep)
+        # ``keep`` are removed once superseded (``None`` keeps every one, for
+        # an append-only log).  Folders from earlier runs are never touched.
+        self.keep = None if keep is None else max(2, keep)
         self._written: list[str] = []
 
     def committed(self) -> dict[int, str]:
@@ -67,6 +67,11 @@ class SnapshotTable:
         ids = self.committed()
         return self.spark.read.parquet(ids[max(ids)]) if ids else None
 
+    def read_all(self) -> DataFrame | None:
+        """Every committed folder together (the whole log), or None if empty."""
+        ids = self.committed()
+        return self.spark.read.parquet(*[ids[i] for i in sorted(ids)]) if ids else None
+
     def commit(self, batch_id: int, build: Callable[[DataFrame | None], DataFrame]) -> bool:
         """Write snapshot ``batch_id`` as ``build(previous snapshot)``.
 
@@ -80,7 +85,7 @@ class SnapshotTable:
         target = f"{self.path}/batch={batch_id}-{uuid.uuid4().hex[:12]}"
         build(previous).write.parquet(target)
         self._written.append(target)
-        while len(self._written) > self.keep:
+        while self.keep is not None and len(self._written) > self.keep:
             old = self._written.pop(0)
             fs, hpath, _ = _fs(self.spark, old)
             fs.delete(hpath, True)

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from incidentlens.plans import jobs, studies
+from incidentlens.plans import jobs, releases, studies
 from incidentlens.streaming import jobs as streams
 from incidentlens.streaming.tables import SnapshotTable
 from tests.conftest import data_dir, rows
@@ -109,3 +109,23 @@ def test_updates_merge_ignores_older_changes_arriving_late(spark, scratch):
                                             os.path.join(scratch, "ckpt"),
                                             max_files_per_trigger=1))
     assert [(e, y, g, k, w) for e, y, g, k, w, _ in got] == [(1, 1990, "A2", 5.0, 0.0)]
+
+
+def test_updates_merge_resumes_after_stop(spark, scratch):
+    src = data_dir("sf0.01")
+    folder = os.path.join(scratch, "src")
+    attacks = spark.read.parquet(os.path.join(src, "attacks.parquet"))
+    attacks.write.parquet(os.path.join(folder, "attacks.parquet"))
+    updates = spark.read.parquet(os.path.join(src, "attack_updates.parquet"))
+    landing = os.path.join(folder, "attack_updates.parquet")
+    late, early = updates.randomSplit([0.5, 0.5], seed=11)
+    early.coalesce(1).write.parquet(landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    streams.updates_stream_merge(spark, folder, out, ckpt)
+    late.coalesce(2).write.mode("append").parquet(landing)
+    got = rows(streams.updates_stream_merge(spark, folder, out, ckpt))
+    again = rows(streams.updates_stream_merge(spark, folder, out, ckpt))
+    want = rows(releases.apply_release_updates(attacks, updates).select(
+        "eventid", "iyear", "gname", "nkill", "nwound", "last_changed_at").orderBy("eventid"))
+    assert got == want
+    assert again == got
