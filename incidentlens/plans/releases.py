@@ -48,19 +48,37 @@ def winning_changes(updates: DataFrame) -> DataFrame:
         "eventid", "_w.*")
 
 
-def merge_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
+TRACKED = ("last_changed_at", "last_release", "last_deleted")
+
+
+def merge_changes(base: DataFrame, winners: DataFrame, keep_deleted: bool = False) -> DataFrame:
     """Apply winning changes to base records: delete, replace, insert or keep.
 
     Output: every base column plus ``last_changed_at`` and ``last_release``
     (NULL for records no change touched).  An upserted record takes
     ``entered_at`` from the change time when the image carries none.
+
+    A base that is itself a merge result carries ``last_changed_at`` and
+    ``last_deleted``; a change then applies only if it is newer than the one
+    already merged (at equal time a delete beats an upsert), so an old change
+    arriving late is ignored.  With ``keep_deleted`` deleted records stay as
+    tombstones (``last_deleted`` true, record columns NULL) so that such a
+    late change cannot bring them back.
     """
-    cols = [c for c in base.columns if c != "eventid"]
+    cols = [c for c in base.columns if c != "eventid" and c not in TRACKED]
     image_cols = set(winners.columns)
     b, w = base.alias("b"), winners.alias("w")
     joined = b.join(w, F.col("b.eventid") == F.col("w.eventid"), "full_outer")
-    changed = F.col("w.eventid").isNotNull()
-    kept = joined.where(~F.coalesce(F.col("w.is_delete"), F.lit(False)))
+
+    def base_col(name: str, dtype: str):
+        return F.col(f"b.{name}") if name in base.columns else F.lit(None).cast(dtype)
+
+    merged_at = base_col("last_changed_at", "timestamp_ntz")
+    merged_delete = F.coalesce(base_col("last_deleted", "boolean"), F.lit(False))
+    newer = (F.struct(F.col("w.changed_at").alias("at"), F.col("w.is_delete").alias("d"))
+             > F.struct(merged_at.alias("at"), merged_delete.alias("d")))
+    applies = F.col("w.eventid").isNotNull() & (merged_at.isNull() | newer)
+    deleted = F.when(applies, F.col("w.is_delete")).otherwise(base_col("last_deleted", "boolean"))
 
     def pick(c: str):
         if c in image_cols:
@@ -69,15 +87,21 @@ def merge_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
             new = F.col("w.changed_at")
         else:
             new = F.lit(None)
-        return F.when(changed, new).otherwise(F.col(f"b.{c}")).cast(
+        return F.when(applies, new).otherwise(F.col(f"b.{c}")).cast(
             base.schema[c].dataType).alias(c)
 
-    return kept.select(
+    out = joined.select(
         F.coalesce(F.col("w.eventid"), F.col("b.eventid")).alias("eventid"),
         *[pick(c) for c in cols],
-        F.col("w.changed_at").alias("last_changed_at"),
-        F.col("w.release_year").alias("last_release"),
+        F.when(applies, F.col("w.changed_at")).otherwise(merged_at)
+        .cast("timestamp_ntz").alias("last_changed_at"),
+        F.when(applies, F.col("w.release_year")).otherwise(base_col("last_release", "int"))
+        .cast("int").alias("last_release"),
+        deleted.alias("last_deleted"),
     )
+    if keep_deleted:
+        return out
+    return out.where(~F.coalesce(F.col("last_deleted"), F.lit(False))).drop("last_deleted")
 
 
 def apply_release_updates(attacks: DataFrame, updates: DataFrame) -> DataFrame:

@@ -262,15 +262,50 @@ def updates_stream_merge(spark: SparkSession, source_dir: str, output: str | Non
                                  "last_changed_at"), ["eventid"])
 
 
+def _merged_state(spark: SparkSession, output: str) -> DataFrame:
+    """Base merged with the newer log batches, deleted records kept as tombstones."""
+    bases = SnapshotTable(spark, os.path.join(output, "base"))
+    folded = bases.latest_id()
+    base = bases.read()
+    logged = SnapshotTable(spark, os.path.join(output, "changes"), keep=None).read_all(
+        after=folded)
+    if logged is None:
+        for name, dtype in (("last_changed_at", "timestamp_ntz"), ("last_release", "int"),
+                            ("last_deleted", "boolean")):
+            if name not in base.columns:
+                base = base.withColumn(name, F.lit(None).cast(dtype))
+        return base
+    return merge_changes(base, winning_changes(logged), keep_deleted=True)
+
+
 def current_records(spark: SparkSession, output: str) -> DataFrame:
     """The merged records kept by ``updates_stream_merge`` (every export column,
-    plus ``last_changed_at`` and ``last_release``)."""
-    base = SnapshotTable(spark, os.path.join(output, "base")).read()
-    logged = SnapshotTable(spark, os.path.join(output, "changes"), keep=None).read_all()
-    if logged is None:
-        return base.withColumn("last_changed_at", F.lit(None).cast("timestamp_ntz")) \
-                   .withColumn("last_release", F.lit(None).cast("int"))
-    return merge_changes(base, winning_changes(logged))
+    plus ``last_changed_at`` and ``last_release``).
+
+    The newest base snapshot is tagged with the last log batch it already
+    contains; only later log batches are folded in.
+    """
+    state = _merged_state(spark, output)
+    return state.where(~F.coalesce(F.col("last_deleted"), F.lit(False))).drop("last_deleted")
+
+
+def compact_release_log(spark: SparkSession, output: str) -> int | None:
+    """Fold the change log into a new base snapshot of ``updates_stream_merge``.
+
+    The new base is the merged state (deleted records kept as tombstones, so
+    an older change arriving later cannot revive them), sorted by eventid and
+    tagged with the last log batch it contains; later reads fold only newer
+    batches.  Log folders are kept.  Returns that batch id (None if the log
+    is empty).
+    """
+    log = SnapshotTable(spark, os.path.join(output, "changes"), keep=None)
+    last = log.latest_id()
+    bases = SnapshotTable(spark, os.path.join(output, "base"))
+    if last is None or (bases.latest_id() or -1) >= last:
+        return last
+    merged = _merged_state(spark, output).orderBy("eventid")
+    bases.commit(last, lambda _prev: merged)
+    return last
 
 
 # Statements of the final results (after all records arrived) over the tables.

@@ -122,10 +122,41 @@ def test_updates_merge_resumes_after_stop(spark, scratch):
     early.coalesce(1).write.parquet(landing)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     streams.updates_stream_merge(spark, folder, out, ckpt)
+    # Fold the log so far into a new base, then let the other changes arrive.
+    assert streams.compact_release_log(spark, out) is not None
     late.coalesce(2).write.mode("append").parquet(landing)
     got = rows(streams.updates_stream_merge(spark, folder, out, ckpt))
+    streams.compact_release_log(spark, out)
     again = rows(streams.updates_stream_merge(spark, folder, out, ckpt))
     want = rows(releases.apply_release_updates(attacks, updates).select(
         "eventid", "iyear", "gname", "nkill", "nwound", "last_changed_at").orderBy("eventid"))
     assert got == want
     assert again == got
+
+
+def test_compacted_delete_is_not_revived_by_an_older_upsert(spark, scratch):
+    # Made-up export of one record; its delete arrives first, an older upsert later.
+    src = os.path.join(scratch, "src")
+    spark.createDataFrame(
+        [(1, 1990, "A", 1.0, 0.0, "2000-01-01 00:00:00")],
+        "eventid bigint, iyear int, gname string, nkill double, nwound double, "
+        "entered_at string").withColumn("entered_at", F.to_timestamp_ntz("entered_at")) \
+        .write.parquet(os.path.join(src, "attacks.parquet"))
+    schema = ("eventid bigint, release_year int, change_type string, changed_at string, "
+              "iyear int, gname string, nkill double, nwound double")
+    landing = os.path.join(src, "attack_updates.parquet")
+
+    def arrive(change):
+        spark.createDataFrame([change], schema).withColumn(
+            "changed_at", F.to_timestamp_ntz("changed_at")).coalesce(1).write.mode(
+            "append").parquet(landing)
+
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    arrive((1, 2018, "delete", "2018-06-01 00:00:00", None, None, None, None))
+    assert rows(streams.updates_stream_merge(spark, src, out, ckpt)) == []
+    streams.compact_release_log(spark, out)
+    arrive((1, 2017, "upsert", "2017-06-01 00:00:00", 1990, "A-old", 9.0, 9.0))
+    assert rows(streams.updates_stream_merge(spark, src, out, ckpt)) == []
+    arrive((1, 2018, "upsert", "2018-07-01 00:00:00", 1990, "A-new", 2.0, 0.0))
+    got = rows(streams.updates_stream_merge(spark, src, out, ckpt))
+    assert [(e, g, k) for e, _, g, k, _, _ in got] == [(1, "A-new", 2.0)]
