@@ -563,3 +563,31 @@ SELECT country, attacks, known_nationality, foreign_targets,
 ORDER BY foreign_targets DESC, country
 """
 
+
+def group_country_spread_per_decade(df: DataFrame, k: int = 5) -> DataFrame:
+    """For the k most active groups of each decade, how many countries they hit.
+
+    Output ``decade, rank, group_name, attacks, countries``: attacks and
+    distinct non-NULL countries (as stored) of the group in that decade.
+    The distinct count is a two-level aggregation (group-country pairs are
+    combined map-side first), then the ranking runs over one row per group.
+    """
+    kept = _not_null(df, "year", "group_name").select(
+        decade_bucket("year").alias("decade"), "group_name", "country")
+    agg = kept.groupBy("decade", "group_name").agg(
+        F.count(F.lit(1)).alias(ATTACKS), F.count_distinct("country").alias("countries"))
+    ranked = top_k_per_group(agg, ["decade"], ATTACKS, k, ties=["group_name"])
+    return sort_by(ranked.select("decade", "rank", "group_name", ATTACKS, "countries"),
+                   ["decade", "rank"])
+
+
+GROUP_COUNTRY_SPREAD_PER_DECADE_SQL = f"""
+SELECT decade, CAST(rank AS INTEGER) AS rank, group_name, attacks, countries FROM (
+  SELECT decade, group_name, attacks, countries,
+         row_number() OVER (PARTITION BY decade ORDER BY attacks DESC, group_name) AS rank
+  FROM (SELECT {_DECADE} AS decade, gname AS group_name, count(*) AS attacks,
+               count(DISTINCT country_txt) AS countries
+        FROM attacks WHERE iyear IS NOT NULL AND gname IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= {{k}} ORDER BY decade, rank
+"""
+

@@ -281,6 +281,12 @@ def attacks_on_foreign_targets(spark: SparkSession, source_dir: str) -> DataFram
     return breakdowns.attacks_on_foreign_targets(_wide(spark, source_dir))
 
 
+def group_country_spread_per_decade(spark: SparkSession, source_dir: str,
+                                    k: int = 5) -> DataFrame:
+    """Countries hit by each decade's k most active groups."""
+    return breakdowns.group_country_spread_per_decade(_incidents(spark, source_dir), k)
+
+
 # -- data quality and releases ------------------------------------------------------
 
 def validate_attack_records(spark: SparkSession, source_dir: str) -> DataFrame:

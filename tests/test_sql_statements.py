@@ -132,6 +132,9 @@ CASES = {
                                     B.EXTENDED_INCIDENTS_PER_YEAR_SQL),
     "attacks_on_foreign_targets": (jobs.attacks_on_foreign_targets,
                                    B.ATTACKS_ON_FOREIGN_TARGETS_SQL),
+    "group_country_spread_per_decade": (
+        jobs.group_country_spread_per_decade,
+        render_sql(B.GROUP_COUNTRY_SPREAD_PER_DECADE_SQL, k=5)),
 }
 
 TYPE_NAMES = {"int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR", "double": "DOUBLE",
