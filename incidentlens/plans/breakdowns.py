@@ -5,7 +5,8 @@ category at once, and add rates and shares.  They read the wide canonical
 records (``read_incidents(..., wide=True)``): besides the nine incident
 columns they use ``month``, ``region``, ``attack_type``, ``success``,
 ``suicide``, ``group_name2``, ``property``, ``property_value``,
-``extended``, ``hostage`` and ``target_nationality``.
+``extended``, ``hostage``, ``target_nationality`` and
+``attribution_uncertain``.
 
 All are single-pass hash aggregations (partial aggregation before each
 shuffle), optionally followed by a ranking over the already aggregated rows,
@@ -591,3 +592,41 @@ SELECT decade, CAST(rank AS INTEGER) AS rank, group_name, attacks, countries FRO
 WHERE rank <= {{k}} ORDER BY decade, rank
 """
 
+
+def region_share_per_decade(df: DataFrame) -> DataFrame:
+    """Each region's share of a decade's attacks (region as recorded)."""
+    counts = count_by(df.select(decade_bucket("year").alias("decade"), "region"),
+                      ["decade", "region"], ATTACKS)
+    total = F.sum(ATTACKS).over(Window.partitionBy("decade"))
+    shares = counts.withColumn("share", F.col(ATTACKS) / total)
+    return sort_by(shares, ["decade", ATTACKS, "region"], [ATTACKS])
+
+
+REGION_SHARE_PER_DECADE_SQL = f"""
+SELECT decade, region, attacks,
+       attacks / sum(attacks) OVER (PARTITION BY decade) AS share FROM (
+  SELECT {_DECADE} AS decade, region_txt AS region, count(*) AS attacks
+  FROM attacks WHERE iyear IS NOT NULL AND region_txt IS NOT NULL GROUP BY 1, 2)
+ORDER BY decade, attacks DESC, region
+"""
+
+
+def attribution_uncertainty_per_group(df: DataFrame) -> DataFrame:
+    """Per group: attacks, those only suspected of it (uncertain = 1), and the share."""
+    agg = (
+        _not_null(df, "group_name").groupBy("group_name")
+        .agg(F.count(F.lit(1)).alias(ATTACKS),
+             count_where(F.col("attribution_uncertain") == 1).alias("uncertain"))
+        .withColumn("uncertain_share", F.col("uncertain") / F.col(ATTACKS))
+    )
+    return sort_by(agg, [ATTACKS, "group_name"], [ATTACKS])
+
+
+ATTRIBUTION_UNCERTAINTY_PER_GROUP_SQL = """
+SELECT group_name, attacks, uncertain, uncertain / attacks AS uncertain_share FROM (
+  SELECT gname AS group_name, count(*) AS attacks,
+         count(*) FILTER (WHERE guncertain1 = 1) AS uncertain
+  FROM attacks WHERE gname IS NOT NULL GROUP BY 1)
+ORDER BY attacks DESC, group_name
+"""
+

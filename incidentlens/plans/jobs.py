@@ -287,6 +287,16 @@ def group_country_spread_per_decade(spark: SparkSession, source_dir: str,
     return breakdowns.group_country_spread_per_decade(_incidents(spark, source_dir), k)
 
 
+def region_share_per_decade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each region's share of a decade's attacks."""
+    return breakdowns.region_share_per_decade(_wide(spark, source_dir))
+
+
+def attribution_uncertainty_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per group, attacks only suspected of it."""
+    return breakdowns.attribution_uncertainty_per_group(_wide(spark, source_dir))
+
+
 # -- data quality and releases ------------------------------------------------------
 
 def validate_attack_records(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ EXTRA_MAPPING: dict[str, str] = {
     "extended": "extended",
     "hostage": "ishostkid",
     "target_nationality": "natlty1_txt",
+    "attribution_uncertain": "guncertain1",
 }
 
 EXTRA_TYPES: dict[str, str] = {
@@ -73,6 +74,7 @@ EXTRA_TYPES: dict[str, str] = {
     "extended": "int",
     "hostage": "int",
     "target_nationality": "string",
+    "attribution_uncertain": "int",
 }
 
 FULL_MAPPING: dict[str, str] = {**EXPORT_MAPPING, **EXTRA_MAPPING}

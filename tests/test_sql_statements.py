@@ -135,6 +135,9 @@ CASES = {
     "group_country_spread_per_decade": (
         jobs.group_country_spread_per_decade,
         render_sql(B.GROUP_COUNTRY_SPREAD_PER_DECADE_SQL, k=5)),
+    "region_share_per_decade": (jobs.region_share_per_decade, B.REGION_SHARE_PER_DECADE_SQL),
+    "attribution_uncertainty_per_group": (jobs.attribution_uncertainty_per_group,
+                                          B.ATTRIBUTION_UNCERTAINTY_PER_GROUP_SQL),
 }
 
 TYPE_NAMES = {"int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR", "double": "DOUBLE",
