@@ -31,7 +31,12 @@ import sys
 from incidentlens.plans import gallery, jobs, studies
 from incidentlens.schema import EXPORT_MAPPING
 from incidentlens.session import build_session, stage
-from incidentlens.sources.export import csv_scan, load_attack_records, read_incidents
+from incidentlens.sources.export import (
+    convert_export,
+    csv_scan,
+    load_attack_records,
+    read_incidents,
+)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -73,6 +78,14 @@ def _parser() -> argparse.ArgumentParser:
                               "for merge-release, attack_updates.parquet")
         cmd.add_argument("--output", required=True, help="output folder (must not exist)")
 
+    convert = sub.add_parser("convert", help="convert the delimited export to Parquet once")
+    convert.add_argument("--csv", required=True, help="the delimited export file or folder")
+    convert.add_argument("--encoding", default="UTF-8")
+    convert.add_argument("--partitions", type=int, default=None,
+                         help="spread the write of one huge file over this many tasks")
+    convert.add_argument("--output", required=True,
+                         help="where to write, e.g. /data/export/attacks.parquet")
+
     sub.add_parser("list", help="print the study names")
     return p
 
@@ -100,6 +113,10 @@ def main(argv: list[str] | None = None) -> int:
             print(exc, file=sys.stderr)
             return 2
     spark = build_session(master=args.master)
+    if args.command == "convert":
+        convert_export(spark, args.csv, args.output, encoding=args.encoding,
+                       partitions=args.partitions)
+        return 0
     table_jobs = {"validate": jobs.validate_export, "dedupe": jobs.dedupe_export,
                   "merge-release": jobs.merge_release, "normalize": jobs.normalize_export}
     if args.command in table_jobs:

@@ -80,6 +80,33 @@ EXTRA_TYPES: dict[str, str] = {
 FULL_MAPPING: dict[str, str] = {**EXPORT_MAPPING, **EXTRA_MAPPING}
 FULL_TYPES: dict[str, str] = {**CANONICAL_TYPES, **EXTRA_TYPES}
 
+# Types of the export's non-text fields, for converting the delimited export
+# once into a typed columnar copy; every other field is text.
+EXPORT_FIELD_TYPES: dict[str, str] = {
+    "eventid": "bigint",
+    "iyear": "int",
+    "imonth": "int",
+    "iday": "int",
+    "extended": "int",
+    "country": "bigint",
+    "region": "bigint",
+    "latitude": "double",
+    "longitude": "double",
+    "specificity": "int",
+    "multiple": "int",
+    "success": "int",
+    "suicide": "int",
+    "guncertain1": "int",
+    "nperps": "double",
+    "nkill": "double",
+    "nkillter": "double",
+    "nwound": "double",
+    "property": "int",
+    "propvalue": "double",
+    "ishostkid": "int",
+    "entered_at": "timestamp_ntz",
+}
+
 # Table names of a source folder: the export, a later release's change
 # extract, and the country reference.
 ATTACKS = "attacks"

@@ -19,6 +19,7 @@ from incidentlens.schema import (
     ATTACKS,
     CANONICAL_TYPES,
     COUNTRIES,
+    EXPORT_FIELD_TYPES,
     EXPORT_MAPPING,
     FULL_MAPPING,
     FULL_TYPES,
@@ -101,6 +102,26 @@ def read_incidents(spark: SparkSession, source_dir: str, wide: bool = False) ->
     return load_attack_records(read_attacks(spark, source_dir), mapping)
 
 
+def convert_export(spark: SparkSession, csv_path: str, output: str, encoding: str = "UTF-8",
+                   partitions: int | None = None) -> DataFrame:
+    """Convert the delimited export once into a typed Parquet table.
+
+    Every header becomes a column; known numeric and time fields are typed
+    by name (whole-number rule for integers, NULL for junk), all others stay
+    text.  A multi-line CSV file is read by one task per file, so
+    ``partitions`` can spread the write of a single huge file over the
+    cluster (a round-robin shuffle); an export split into many files needs
+    none.  Returns the written table.
+    """
+    raw = csv_scan(spark, csv_path, encoding=encoding)
+    types = {c: EXPORT_FIELD_TYPES.get(c, "string") for c in raw.columns}
+    typed = project_typed(raw, {c: c for c in raw.columns}, types)
+    if partitions:
+        typed = typed.repartition(partitions)
+    typed.write.mode("errorifexists").parquet(output)
+    return spark.read.parquet(output)
+
+
 LOAD_ATTACK_RECORDS_SQL = """
 SELECT eventid AS incident_id, iyear AS year, country_txt AS country, city,
        gname AS group_name, weaptype1_txt AS weapon_type, targtype1_txt AS target_type,

@@ -163,3 +163,19 @@ def test_chart_series_long_form(spark):
     for y, _, v in got:
         sums[y] = sums.get(y, 0) + v
     assert sums == yearly
+
+
+def test_convert_export_round_trips_the_table(spark, scratch):
+    from incidentlens.sources.export import convert_export
+    from tests.conftest import data_dir
+
+    original = spark.read.parquet(os.path.join(data_dir("odd"), "attacks.parquet"))
+    csv_dir = os.path.join(scratch, "export-csv")
+    original.write.options(header=True, quote='"', escape='"',
+                           ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                           timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(csv_dir)
+    converted = convert_export(spark, csv_dir, os.path.join(scratch, "attacks.parquet"))
+    assert converted.schema == original.schema
+    assert converted.exceptAll(original).count() == 0
+    assert original.exceptAll(converted).count() == 0
+
