@@ -3,6 +3,8 @@
 A change row is either an ``upsert`` carrying a full new record image or a
 ``delete``.  Per eventid the change with the greatest ``changed_at`` wins; at
 equal ``changed_at`` a delete beats an upsert, and exact repeats count once.
+Remaining ties (distinct versions or images at the same time) go to the
+greatest record in column order, so results never depend on row order.
 
 Both the base records and the winning changes are single aggregations keyed
 by eventid (``max`` over a struct, partially aggregated before the shuffle),
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.operators.ranking import sort_by
+from incidentlens.schema import EXPORT_COLUMNS
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -117,14 +120,23 @@ def release_update_summary(merged: DataFrame) -> DataFrame:
         ["eventid"])
 
 
-APPLY_RELEASE_UPDATES_SQL = """
+# Tie-breaks of the statements below, equal to the struct order the merge
+# uses: among versions with the same time, the greatest record in column
+# order wins (NULL lowest), so the kept record is fully determined.
+BASE_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in EXPORT_COLUMNS if c != "eventid")
+CHANGE_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in EXPORT_COLUMNS
+                         if c not in ("eventid", "entered_at"))
+
+APPLY_RELEASE_UPDATES_SQL = f"""
 WITH base AS (
   SELECT * FROM attacks
-  QUALIFY row_number() OVER (PARTITION BY eventid ORDER BY entered_at DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY eventid
+                             ORDER BY entered_at DESC NULLS LAST, {BASE_TIE_ORDER}) = 1),
 win AS (
   SELECT * FROM attack_updates WHERE change_type IN ('upsert', 'delete')
   QUALIFY row_number() OVER (PARTITION BY eventid
-                             ORDER BY changed_at DESC, (change_type = 'delete') DESC) = 1)
+                             ORDER BY changed_at DESC, (change_type = 'delete') DESC,
+                                      release_year DESC NULLS LAST, {CHANGE_TIE_ORDER}) = 1)
 SELECT coalesce(w.eventid, b.eventid) AS eventid,
        CASE WHEN w.eventid IS NULL THEN b.iyear ELSE w.iyear END AS iyear,
        CASE WHEN w.eventid IS NULL THEN b.country_txt ELSE w.country_txt END AS country_txt,

@@ -80,6 +80,18 @@ EXTRA_TYPES: dict[str, str] = {
 FULL_MAPPING: dict[str, str] = {**EXPORT_MAPPING, **EXTRA_MAPPING}
 FULL_TYPES: dict[str, str] = {**CANONICAL_TYPES, **EXTRA_TYPES}
 
+# Field names of the export in file order (the record columns; a later
+# release's change rows carry the same fields after their own four).
+EXPORT_COLUMNS: tuple[str, ...] = (
+    "eventid", "iyear", "imonth", "iday", "approxdate", "extended", "country",
+    "country_txt", "region", "region_txt", "provstate", "city", "latitude", "longitude",
+    "specificity", "summary", "multiple", "related", "success", "suicide",
+    "attacktype1_txt", "targtype1_txt", "target1", "natlty1_txt", "gname", "gname2",
+    "guncertain1", "motive", "nperps", "weaptype1_txt", "weapsubtype1_txt", "weapdetail",
+    "nkill", "nkillter", "nwound", "property", "propvalue", "ishostkid", "dbsource",
+    "scite1", "entered_at",
+)
+
 # Types of the export's non-text fields, for converting the delimited export
 # once into a typed columnar copy; every other field is text.
 EXPORT_FIELD_TYPES: dict[str, str] = {

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from incidentlens.functions.columns import count_where, event_date, sum_or_zero
 from incidentlens.operators.ranking import sort_by
 from incidentlens.plans.releases import (
+    BASE_TIE_ORDER,
+    CHANGE_TIE_ORDER,
     DELETE,
     UPSERT,
     latest_records,
@@ -343,14 +345,16 @@ SELECT group_name, first_entered_at, first_eventid, first_year FROM (
 WHERE rn = 1 ORDER BY group_name
 """
 
-UPDATES_STREAM_MERGE_SQL = """
+UPDATES_STREAM_MERGE_SQL = f"""
 WITH base AS (
   SELECT * FROM attacks
-  QUALIFY row_number() OVER (PARTITION BY eventid ORDER BY entered_at DESC) = 1),
+  QUALIFY row_number() OVER (PARTITION BY eventid
+                             ORDER BY entered_at DESC NULLS LAST, {BASE_TIE_ORDER}) = 1),
 win AS (
   SELECT * FROM attack_updates WHERE change_type IN ('upsert', 'delete')
   QUALIFY row_number() OVER (PARTITION BY eventid
-                             ORDER BY changed_at DESC, (change_type = 'delete') DESC) = 1)
+                             ORDER BY changed_at DESC, (change_type = 'delete') DESC,
+                                      release_year DESC NULLS LAST, {CHANGE_TIE_ORDER}) = 1)
 SELECT coalesce(w.eventid, b.eventid) AS eventid,
        CASE WHEN w.eventid IS NULL THEN b.iyear ELSE w.iyear END AS iyear,
        CASE WHEN w.eventid IS NULL THEN b.gname ELSE w.gname END AS gname,

@@ -170,10 +170,6 @@ def _sort_key(row):
 
 FOLDERS = ["sf0.01", "odd"]
 
-# Jobs that keep one of several tied versions; which one is open, so their
-# rows are only comparable on tables without such ties (see test_releases).
-TIE_OPEN = {"apply_release_updates", "updates_stream_merge"}
-
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -181,8 +177,6 @@ def test_job_matches_sql(spark, name, folder):
     source = data_dir(folder)
     if not os.path.isdir(source):
         pytest.skip(f"no {folder} tables")
-    if folder == "odd" and name in TIE_OPEN:
-        pytest.skip("tied versions: the kept record is open")
     job, sql = CASES[name]
     result = job(spark, source)
     got = [tuple(_norm(v) for v in r) for r in result.collect()]
