@@ -67,13 +67,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged tables and stream state.
 
     It is the cluster's ``spark.checkpoint.dir``, read from the session, so
-    that everything a job stages survives the loss of any executor.
+    that everything a job stages survives the loss of any executor.  Only a
+    local session (one machine, nothing to share) without the setting gets a
+    private folder, kept for the life of the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder on shared storage")
-    if spark.sparkContext.getCheckpointDir() is None:
+        sc = spark.sparkContext
+        if sc.getCheckpointDir() is None:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at a folder on shared storage")
+            import tempfile
+
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="incidentlens-ckpt-"))
+        root = sc.getCheckpointDir()
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 

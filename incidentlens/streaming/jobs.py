@@ -75,15 +75,23 @@ def stream_folder(spark: SparkSession, landing_dir: str, schema,
 
 # -- the runner ---------------------------------------------------------------------
 
+# State partitions of the keyed streaming aggregations.  The count is fixed
+# by a query's first run (it is stored in the checkpoint); the keys here are
+# years, countries or groups, whose map-side partial aggregates are small.
+STATE_PARTITIONS = 16
+
+
 def run_upserts(aggregated: DataFrame, keys: list[str], table: SnapshotTable,
                 checkpoint: str,
                 merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
-                once: bool = True):
+                once: bool = True, state_partitions: int = STATE_PARTITIONS):
     """Run a streaming aggregation, upserting its updates into ``table``.
 
     With ``once`` the query processes everything available (in as many
     micro-batches as the source limits allow) and returns when done;
-    otherwise the started query is returned and keeps running.
+    otherwise the started query is returned and keeps running.  The state
+    store gets ``state_partitions`` partitions; the session's own shuffle
+    setting is left as it was.
     """
     merge = merge or (lambda prev, changes: upsert(prev, changes, keys))
 
@@ -97,10 +105,19 @@ def run_upserts(aggregated: DataFrame, keys: list[str], table: SnapshotTable,
         .foreachBatch(sink)
     )
     if once:
-        query = writer.trigger(availableNow=True).start()
+        writer = writer.trigger(availableNow=True)
+    spark = aggregated.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    # A query copies the session settings when it starts.
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    if once:
         query.awaitTermination()
         return None
-    return writer.start()
+    return query
 
 
 def _records(stream: DataFrame, wide: bool = False) -> DataFrame:
