@@ -109,7 +109,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         try:
             studies.check_study_name(args.study)
-        except studies.UnknownStudyError as exc:
+            for required in ("country", "city"):
+                if (required in studies.STUDY_PARAMS.get(args.study, ())
+                        and getattr(args, required) is None):
+                    raise ValueError(f"study {args.study!r} needs --{required}")
+        except ValueError as exc:
             print(exc, file=sys.stderr)
             return 2
     spark = build_session(master=args.master)

@@ -355,10 +355,13 @@ def run_study(df: DataFrame, name: str, **params) -> DataFrame:
     """Run the study called ``name`` with the parameters it takes.
 
     Parameters a study does not take are ignored (so one command line can
-    carry a country, a city and k for any study); a parameter it needs but
-    lacks raises ``TypeError``.  An unknown name raises ``UnknownStudyError``
-    listing the valid names.
+    carry a country, a city and k for any study); a missing country or city
+    raises ``ValueError`` naming it.  An unknown name raises
+    ``UnknownStudyError`` listing the valid names.
     """
     check_study_name(name)
+    for required in ("country", "city"):
+        if required in STUDY_PARAMS.get(name, ()) and params.get(required) is None:
+            raise ValueError(f"study {name!r} needs a {required}")
     wanted = {p: params[p] for p in STUDY_PARAMS.get(name, ()) if params.get(p) is not None}
     return STUDIES[name](df, **wanted)

@@ -39,3 +39,13 @@ def test_validate_command_writes_both_tables(spark, scratch):
     assert cli.main(["validate", "--source", data_dir("sf0.01"), "--output", out]) == 0
     assert sorted(d for d in os.listdir(out) if d.startswith("verdict=")) == [
         "verdict=clean", "verdict=quarantine"]
+
+
+def test_place_study_without_place_is_rejected(spark, scratch, capsys):
+    out = os.path.join(scratch, "never")
+    code = cli.main(["run", "--source", data_dir("sf0.001"), "--study", "attacks_in_city",
+                     "--output", out])
+    assert code == 2
+    assert "--city" in capsys.readouterr().err
+    assert not os.path.exists(out)
+
