@@ -78,6 +78,19 @@ def _parser() -> argparse.ArgumentParser:
                               "for merge-release, attack_updates.parquet")
         cmd.add_argument("--output", required=True, help="output folder (must not exist)")
 
+    stream = sub.add_parser("stream", help="keep a streaming job's table current")
+    stream.add_argument("--job", required=True,
+                        help="attacks_per_year_stream, victims_per_country_stream, "
+                             "late_entries_per_year, first_seen_groups_stream or "
+                             "updates_stream_merge")
+    stream.add_argument("--source", required=True, help="folder receiving the new files")
+    stream.add_argument("--output", required=True, help="the job's table folder")
+    stream.add_argument("--checkpoint", required=True,
+                        help="the job's progress folder, on shared storage")
+    stream.add_argument("--every", type=int, default=60, help="seconds between batches")
+    stream.add_argument("--once", action="store_true",
+                        help="process what has arrived, then stop")
+
     convert = sub.add_parser("convert", help="convert the delimited export to Parquet once")
     convert.add_argument("--csv", required=True, help="the delimited export file or folder")
     convert.add_argument("--encoding", default="UTF-8")
@@ -117,6 +130,19 @@ def main(argv: list[str] | None = None) -> int:
             print(exc, file=sys.stderr)
             return 2
     spark = build_session(master=args.master)
+    if args.command == "stream":
+        from incidentlens.streaming import jobs as streams
+
+        if args.once:
+            job = getattr(streams, args.job, None)
+            if args.job not in [*streams.STREAM_STUDIES, "updates_stream_merge"] or job is None:
+                print(f"unknown stream job {args.job!r}", file=sys.stderr)
+                return 2
+            job(spark, args.source, args.output, args.checkpoint).show(20, truncate=False)
+            return 0
+        streams.start_stream_study(spark, args.job, args.source, args.output,
+                                   args.checkpoint, every_seconds=args.every).awaitTermination()
+        return 0
     if args.command == "convert":
         convert_export(spark, args.csv, args.output, encoding=args.encoding,
                        partitions=args.partitions)

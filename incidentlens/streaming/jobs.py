@@ -84,12 +84,14 @@ STATE_PARTITIONS = 16
 def run_upserts(aggregated: DataFrame, keys: list[str], table: SnapshotTable,
                 checkpoint: str,
                 merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
-                once: bool = True, state_partitions: int = STATE_PARTITIONS):
+                once: bool = True, state_partitions: int = STATE_PARTITIONS,
+                every_seconds: int | None = None):
     """Run a streaming aggregation, upserting its updates into ``table``.
 
     With ``once`` the query processes everything available (in as many
     micro-batches as the source limits allow) and returns when done;
-    otherwise the started query is returned and keeps running.  The state
+    otherwise the started query is returned and keeps running, with a
+    micro-batch every ``every_seconds`` (as soon as data arrives if None).  The state
     store gets ``state_partitions`` partitions; the session's own shuffle
     setting is left as it was.
     """
@@ -106,6 +108,8 @@ def run_upserts(aggregated: DataFrame, keys: list[str], table: SnapshotTable,
     )
     if once:
         writer = writer.trigger(availableNow=True)
+    elif every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
     spark = aggregated.sparkSession
     before = spark.conf.get("spark.sql.shuffle.partitions")
     # A query copies the session settings when it starts.
@@ -234,6 +238,39 @@ def first_seen_groups_stream(spark: SparkSession, source_dir: str, output: str |
                                  "first_year"), ["group_name"])
 
 
+# -- long-running form ----------------------------------------------------------------
+
+# The keyed aggregate streams: updates builder, key, and whether it needs the
+# wide record columns.
+STREAM_STUDIES = {
+    "attacks_per_year_stream": (attacks_per_year_updates, ["year"], False),
+    "victims_per_country_stream": (victims_per_country_updates, ["country"], False),
+    "late_entries_per_year": (late_entries_updates, ["year"], True),
+    "first_seen_groups_stream": (first_seen_updates, ["group_name"], True),
+}
+
+
+def start_stream_study(spark: SparkSession, name: str, source_dir: str, output: str,
+                       checkpoint: str, every_seconds: int | None = 60,
+                       max_files_per_trigger: int | None = None):
+    """Start a continuously running stream job and return its ``StreamingQuery``.
+
+    ``name`` is one of ``STREAM_STUDIES`` or ``updates_stream_merge``.  The
+    same ``output`` and ``checkpoint`` as the catch-up runs may be used: the
+    checkpoint decides what was already processed.
+    """
+    if name == "updates_stream_merge":
+        return _start_merge(spark, source_dir, output, checkpoint, max_files_per_trigger,
+                            once=False, every_seconds=every_seconds)
+    if name not in STREAM_STUDIES:
+        valid = sorted([*STREAM_STUDIES, "updates_stream_merge"])
+        raise ValueError(f"unknown stream job {name!r}; valid: " + ", ".join(valid))
+    build, keys, wide = STREAM_STUDIES[name]
+    stream = stream_table(spark, source_dir, "attacks", max_files_per_trigger)
+    return run_upserts(build(_records(stream, wide)), keys, SnapshotTable(spark, output),
+                       checkpoint, once=False, every_seconds=every_seconds)
+
+
 # -- continuous merge of release changes ----------------------------------------------
 
 def _batch_winners(changes: DataFrame) -> DataFrame:
@@ -261,21 +298,8 @@ def updates_stream_merge(spark: SparkSession, source_dir: str, output: str | Non
     arrives late loses, and a delete removes the record.
     """
     output, checkpoint = _folders(spark, "updates-merge", output, checkpoint)
-    base = SnapshotTable(spark, os.path.join(output, "base"))
-    if base.latest_id() is None:
-        base.commit(-1, lambda _prev: latest_records(
-            read_attacks(spark, source_dir)).orderBy("eventid"))
-    log = SnapshotTable(spark, os.path.join(output, "changes"), keep=None)
-    changes = stream_table(spark, source_dir, "attack_updates", max_files_per_trigger)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        log.commit(batch_id, lambda _prev: _batch_winners(batch))
-
-    query = (
-        changes.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(append).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    _start_merge(spark, source_dir, output, checkpoint, max_files_per_trigger,
+                 once=True).awaitTermination()
     result = current_records(spark, output)
     return sort_by(result.select("eventid", "iyear", "gname", "nkill", "nwound",
                                  "last_changed_at"), ["eventid"])
@@ -297,6 +321,27 @@ def _merged_state(spark: SparkSession, output: str) -> DataFrame:
     return merge_changes(base, winning_changes(logged), keep_deleted=True)
 
 
+def _start_merge(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                 max_files_per_trigger: int | None, once: bool,
+                 every_seconds: int | None = None):
+    base = SnapshotTable(spark, os.path.join(output, "base"))
+    if base.latest_id() is None:
+        base.commit(-1, lambda _prev: latest_records(
+            read_attacks(spark, source_dir)).orderBy("eventid"))
+    log = SnapshotTable(spark, os.path.join(output, "changes"), keep=None)
+    changes = stream_table(spark, source_dir, "attack_updates", max_files_per_trigger)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        log.commit(batch_id, lambda _prev: _batch_winners(batch))
+
+    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
+    if once:
+        writer = writer.trigger(availableNow=True)
+    elif every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    return writer.start()
+
+
 def current_records(spark: SparkSession, output: str) -> DataFrame:
     """The merged records kept by ``updates_stream_merge`` (every export column,
     plus ``last_changed_at`` and ``last_release``).

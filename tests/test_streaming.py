@@ -160,3 +160,18 @@ def test_compacted_delete_is_not_revived_by_an_older_upsert(spark, scratch):
     arrive((1, 2018, "upsert", "2018-07-01 00:00:00", 1990, "A-new", 2.0, 0.0))
     got = rows(streams.updates_stream_merge(spark, src, out, ckpt))
     assert [(e, g, k) for e, _, g, k, _, _ in got] == [(1, "A-new", 2.0)]
+
+
+def test_long_running_form_processes_new_files(spark, scratch):
+    folder, _ = _split_export(spark, scratch, parts=2, order="z")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    query = streams.start_stream_study(spark, "attacks_per_year_stream", folder, out, ckpt,
+                                       every_seconds=None)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    # A catch-up run on the same folders finds nothing new and returns the table.
+    got = rows(streams.attacks_per_year_stream(spark, folder, out, ckpt))
+    assert got == rows(jobs.attacks_per_year(spark, data_dir("sf0.01")))
+
