@@ -60,8 +60,10 @@ def event_date(year: str | Column, month: str | Column, day: str | Column) -> Co
     y, m, d = _col(year), _col(month), _col(day)
     m1 = F.when(m == 0, F.lit(1)).otherwise(m)
     d1 = F.when(d == 0, F.lit(1)).otherwise(d)
+    # Years outside 1..9999 are no calendar dates (and would make make_date fail).
+    year_ok = y.between(1, 9999)
     valid = (
-        y.isNotNull() & m1.between(1, 12) & (d1 >= 1)
-        & (d1 <= month_length(y, F.when(m1.between(1, 12), m1)))
+        year_ok & m1.between(1, 12) & (d1 >= 1)
+        & (d1 <= month_length(F.when(year_ok, y), F.when(m1.between(1, 12), m1)))
     )
     return F.when(valid, F.make_date(y, m1, d1))

@@ -15,8 +15,8 @@ yearly series it beats both repeating the last year and extending the fitted
 line, because attack counts change direction within a few years.
 
 The fit uses Spark's built-in aggregates (``regr_slope``, ``max_by``) grouped
-by country: one pass over the zero-filled (country, year) grid, whose size is
-countries x years, not attacks.
+by country: one pass over the zero-filled (country, year) grid of the fitted
+window, whose size is at most countries x window, not attacks.
 """
 
 from __future__ import annotations
@@ -28,14 +28,18 @@ from incidentlens.operators.aggregate import count_by
 from incidentlens.operators.ranking import sort_by
 
 
-def yearly_series(df: DataFrame) -> DataFrame:
-    """Zero-filled ``country, year, attacks`` from each country's first year to
-    the export's last year."""
+def yearly_series(df: DataFrame, window: int) -> DataFrame:
+    """Zero-filled ``country, year, attacks`` over the export's last ``window``
+    years, from each country's first recorded year on.
+
+    Only the fitted years are generated, so the grid has at most ``window``
+    rows per country whatever the span (or a stray far-off year) of the data.
+    """
     counts = count_by(df, ["country", "year"], "attacks")
     last_year = counts.agg(F.max("year")).scalar()
     spans = counts.groupBy("country").agg(F.min("year").alias("first_year"))
-    grid = spans.select(
-        "country", F.explode(F.sequence("first_year", last_year)).alias("year"))
+    start = F.greatest(F.col("first_year"), last_year - (window - 1))
+    grid = spans.select("country", F.explode(F.sequence(start, last_year)).alias("year"))
     filled = grid.join(counts, ["country", "year"], "left")
     return filled.select("country", "year",
                          F.coalesce("attacks", F.lit(0)).cast("bigint").alias("attacks"))
@@ -52,9 +56,8 @@ def attack_count_forecast(df: DataFrame, horizon: int = 3, window: int = 10,
     """
     if horizon < 1 or window < 1 or not 0 <= damping <= 1:
         raise ValueError("horizon and window must be positive, damping in [0, 1]")
-    series = yearly_series(df)
-    last_year = series.agg(F.max("year")).scalar()
-    recent = series.where(F.col("year") > last_year - window)
+    recent = yearly_series(df, window)
+    last_year = recent.agg(F.max("year")).scalar()
     x, y = F.col("year").cast("double"), F.col("attacks").cast("double")
     fit = recent.groupBy("country").agg(
         F.coalesce(F.regr_slope(y, x), F.lit(0.0)).alias("trend"),

@@ -45,7 +45,9 @@ def _failure_reasons(attacks: DataFrame, countries: DataFrame) -> DataFrame:
         ~lon.between(-180, 180), F.lit(False))
     unknown_country = F.col("country").isNull() | F.col("_known").isNull()
     id_date = F.expr("eventid div 1000000")
-    bad_id = F.coalesce(id_date != y * 10000 + m * 100 + d, F.lit(True))
+    # In bigint, so a corrupt year cannot overflow the date number.
+    event_number = y.cast("bigint") * 10000 + m.cast("bigint") * 100 + d.cast("bigint")
+    bad_id = F.coalesce(id_date != event_number, F.lit(True))
     checks = {"bad_date": bad_date, "bad_place": bad_place,
               "unknown_country": unknown_country, "bad_id": bad_id}
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks.items()]))

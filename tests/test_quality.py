@@ -150,3 +150,23 @@ def test_keyed_tables_are_written_sorted(spark, scratch):
     merged = os.path.join(scratch, "merged")
     got = rows(jobs.merge_release(spark, src, merged))
     assert got == rows(jobs.apply_release_updates(spark, src))
+
+
+def test_corrupt_years_do_not_break_jobs(spark):
+    from incidentlens.functions.columns import event_date
+    from incidentlens.plans import forecast
+
+    # Made-up records with impossible years next to a normal one.
+    recs = [(1, 2016, 1, 1, 1, 0.0, 0.0), (2, 999999, 1, 1, 1, 0.0, 0.0),
+            (3, -5, 0, 0, 1, 0.0, 0.0)]
+    attacks = spark.createDataFrame(recs, EXPORT)
+    countries = spark.createDataFrame([(1, "A")], COUNTRIES)
+    reasons = rows(quality.quarantine_reasons(
+        quality.validate_attack_records(attacks, countries)))
+    assert (2, "bad_date") in reasons and (3, "bad_date") in reasons
+    dates = rows(attacks.select(event_date("iyear", "imonth", "iday")).orderBy("eventid"))
+    assert dates[1:] == [(None,), (None,)]
+    incidents = attacks.selectExpr("eventid AS incident_id", "iyear AS year",
+                                   "'A' AS country")
+    got = rows(forecast.attack_count_forecast(incidents, horizon=1, window=3))
+    assert [(c, y) for c, y, *_ in got] == [("A", 1000000)]
