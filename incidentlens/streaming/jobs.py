@@ -85,7 +85,8 @@ def run_upserts(aggregated: DataFrame, keys: list[str], table: SnapshotTable,
                 checkpoint: str,
                 merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None,
                 once: bool = True, state_partitions: int = STATE_PARTITIONS,
-                every_seconds: int | None = None):
+                every_seconds: int | None = None,
+                after_commit: Callable[[int], None] | None = None):
     """Run a streaming aggregation, upserting its updates into ``table``.
 
     With ``once`` the query processes everything available (in as many
@@ -93,13 +94,16 @@ def run_upserts(aggregated: DataFrame, keys: list[str], table: SnapshotTable,
     otherwise the started query is returned and keeps running, with a
     micro-batch every ``every_seconds`` (as soon as data arrives if None).  The state
     store gets ``state_partitions`` partitions; the session's own shuffle
-    setting is left as it was.
+    setting is left as it was.  ``after_commit(batch_id)`` runs after each
+    batch is committed (also when a replayed batch was committed before).
     """
     merge = merge or (lambda prev, changes: upsert(prev, changes, keys))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # The merge reads the micro-batch once (one join), so it is not cached.
         table.commit(batch_id, lambda prev: merge(prev, batch))
+        if after_commit is not None:
+            after_commit(batch_id)
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -226,18 +230,51 @@ def late_entries_per_year(spark: SparkSession, source_dir: str, output: str | No
     return sort_by(result.select("year", "records", "late_records"), ["year"])
 
 
+def _emit_new_groups(table: SnapshotTable, emitted: SnapshotTable) -> Callable[[int], None]:
+    """After batch N: append to ``emitted`` the groups present in snapshot N
+    but not in the one before, each with the record it was first seen with."""
+    def emit(batch_id: int) -> None:
+        def new_groups(_prev):
+            now = table.snapshot(batch_id)
+            before = table.before(batch_id)
+            if before is None:
+                return now
+            return now.join(before.select("group_name"), "group_name", "left_anti")
+
+        emitted.commit(batch_id, new_groups)
+
+    return emit
+
+
 def first_seen_groups_stream(spark: SparkSession, source_dir: str, output: str | None = None,
                              checkpoint: str | None = None, max_files_per_trigger: int | None = None
                              ) -> DataFrame:
-    """Keep one row per group with the record that first brought it in."""
+    """Keep one row per group with the record that first brought it in.
+
+    The table under ``output`` is corrected if an earlier record of a group
+    arrives later.  Each group is also emitted exactly once, in the batch
+    that first brings it, to the append-only log ``output/emitted`` (read
+    it with ``emitted_groups``); a replayed batch emits nothing again.
+    """
     output, checkpoint = _folders(spark, "first-seen-groups", output, checkpoint)
     stream = stream_table(spark, source_dir, "attacks", max_files_per_trigger)
-    result = _run_study_stream(spark, stream, first_seen_updates, ["group_name"],
-                               output, checkpoint, wide=True)
+    table = SnapshotTable(spark, output)
+    emitted = SnapshotTable(spark, os.path.join(output, "emitted"), keep=None)
+    aggregated = first_seen_updates(_records(stream, wide=True))
+    run_upserts(aggregated, ["group_name"], table, checkpoint,
+                after_commit=_emit_new_groups(table, emitted))
+    result = table.read()
+    if result is None:
+        result = spark.createDataFrame([], aggregated.schema)
     return sort_by(result.select("group_name", "first_entered_at", "first_eventid",
                                  "first_year"), ["group_name"])
 
 
+def emitted_groups(spark: SparkSession, output: str) -> DataFrame | None:
+    """Every group emitted by ``first_seen_groups_stream``, once each."""
+    return SnapshotTable(spark, os.path.join(output, "emitted"), keep=None).read_all()
+
+
 # -- long-running form ----------------------------------------------------------------
 
 # The keyed aggregate streams: updates builder, key, and whether it needs the
@@ -267,8 +304,13 @@ def start_stream_study(spark: SparkSession, name: str, source_dir: str, output:
         raise ValueError(f"unknown stream job {name!r}; valid: " + ", ".join(valid))
     build, keys, wide = STREAM_STUDIES[name]
     stream = stream_table(spark, source_dir, "attacks", max_files_per_trigger)
-    return run_upserts(build(_records(stream, wide)), keys, SnapshotTable(spark, output),
-                       checkpoint, once=False, every_seconds=every_seconds)
+    table = SnapshotTable(spark, output)
+    after_commit = None
+    if name == "first_seen_groups_stream":
+        emitted = SnapshotTable(spark, os.path.join(output, "emitted"), keep=None)
+        after_commit = _emit_new_groups(table, emitted)
+    return run_upserts(build(_records(stream, wide)), keys, table, checkpoint, once=False,
+                       every_seconds=every_seconds, after_commit=after_commit)
 
 
 # -- continuous merge of release changes ----------------------------------------------

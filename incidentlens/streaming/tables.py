@@ -67,6 +67,16 @@ class SnapshotTable:
         ids = self.committed()
         return self.spark.read.parquet(ids[max(ids)]) if ids else None
 
+    def snapshot(self, batch_id: int) -> DataFrame | None:
+        """The committed snapshot of one batch id, or None."""
+        path = self.committed().get(batch_id)
+        return self.spark.read.parquet(path) if path else None
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The newest committed snapshot older than ``batch_id``, or None."""
+        ids = [i for i in self.committed() if i < batch_id]
+        return self.snapshot(max(ids)) if ids else None
+
     def read_all(self, after: int | None = None) -> DataFrame | None:
         """Every committed folder with a batch id above ``after`` (all by
         default) read together, or None if there is none."""

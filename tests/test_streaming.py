@@ -175,3 +175,20 @@ def test_long_running_form_processes_new_files(spark, scratch):
     got = rows(streams.attacks_per_year_stream(spark, folder, out, ckpt))
     assert got == rows(jobs.attacks_per_year(spark, data_dir("sf0.01")))
 
+
+def test_first_seen_groups_are_emitted_once_across_restarts(spark, scratch):
+    src = data_dir("sf0.01")
+    attacks = spark.read.parquet(os.path.join(src, "attacks.parquet"))
+    landing = os.path.join(scratch, "landing", "attacks.parquet")
+    first, second = attacks.randomSplit([0.5, 0.5], seed=5)
+    first.coalesce(1).write.parquet(landing)
+    folder = os.path.join(scratch, "landing")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    streams.first_seen_groups_stream(spark, folder, out, ckpt)
+    second.coalesce(2).write.mode("append").parquet(landing)
+    table = rows(streams.first_seen_groups_stream(spark, folder, out, ckpt, 1))
+    streams.first_seen_groups_stream(spark, folder, out, ckpt)
+    emitted = streams.emitted_groups(spark, out)
+    names = [g for (g,) in rows(emitted.select("group_name"))]
+    assert len(names) == len(set(names)) == len(table)
+
