@@ -1,17 +1,25 @@
 """Studies kept current while records arrive (Structured Streaming).
 
-Every job here has the same shape:
+The keyed aggregate jobs (yearly counts, victims per country, late entries,
+first-seen groups) share one shape:
 
-* a file stream of arriving records (new export files, or change extracts);
+* a file stream of arriving export files;
 * a stateful streaming aggregation keyed by the study's key.  Its state lives
-  in the query's checkpoint folder, so counts survive restarts, and no
-  watermark is set: a record counts however late it arrives;
+  in the query's checkpoint folder (RocksDB with the library's session
+  defaults), so counts survive restarts, and no watermark is set: a record
+  counts however late it arrives;
 * output mode ``update``: each micro-batch emits the new totals of the keys it
   touched, which ``foreachBatch`` upserts into a ``SnapshotTable``.
 
+The release-change merge is stateless and merge-on-read: each micro-batch
+appends its winning changes to a log, and readers fold the log into a base
+snapshot (see ``updates_stream_merge``).
+
 Restart safety: the checkpoint's offset and commit logs replay an unfinished
-micro-batch with the same input, and the snapshot table ignores a batch id it
-has already committed, so every record is counted exactly once.
+micro-batch with the same input, and snapshot tables and logs ignore a batch
+id they have already committed, so every record is counted exactly once.
+Each job has a catch-up form (process what has arrived, return the table)
+and a long-running form (``start_stream_study``).
 """
 
 from __future__ import annotations
