@@ -2,10 +2,12 @@
 
 A source folder holds the typed tables ``attacks.parquet`` (the export),
 ``attack_updates.parquet`` (a later release's changes) and
-``countries.parquet`` (the country reference).  Every job reads the export by
-header name through ``load_attack_records`` and returns a lazy ``DataFrame``;
-writing it is the caller's choice (see ``incidentlens.sources.sink`` and
-``incidentlens.cli``).
+``countries.parquet`` (the country reference).  Study jobs read the export by
+header name through ``load_attack_records``; data-quality, release and link
+jobs work on the export as released, because their output is itself an
+export.  Most jobs return a lazy ``DataFrame`` and leave writing to the
+caller (``incidentlens.sources.sink``, ``incidentlens.cli``); the jobs at the
+end of this module write cleaned tables and return their summaries.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from incidentlens.plans import (
     studies,
 )
 from incidentlens.session import scratch_path, stage
-from incidentlens.sources.sink import csv_read_back, remove_own_folder
 from incidentlens.sources.export import read_attacks, read_countries, read_incidents, read_updates
+from incidentlens.sources.sink import csv_read_back, remove_own_folder
 
 
 def _incidents(spark: SparkSession, source_dir: str) -> DataFrame:
