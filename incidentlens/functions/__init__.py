@@ -9,7 +9,7 @@ from incidentlens.functions.columns import (
     victim_measures,
     whole_number,
 )
-from incidentlens.functions.text import nfc, place_key, squeeze_spaces
+from incidentlens.functions.text import nfc, nfc_lower, place_key, squeeze_spaces
 
 __all__ = [
     "count_where",
@@ -20,6 +20,7 @@ __all__ = [
     "victim_measures",
     "whole_number",
     "nfc",
+    "nfc_lower",
     "place_key",
     "squeeze_spaces",
 ]

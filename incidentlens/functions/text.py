@@ -29,11 +29,21 @@ def squeeze_spaces(c: Column) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
+@pandas_udf(StringType())
+def nfc_lower(names: pd.Series) -> pd.Series:
+    """NFC form, then lower case by Unicode's default mapping (not the JVM's
+    locale, which would change dotted and dotless i in some locales)."""
+    return names.map(
+        lambda s: unicodedata.normalize("NFC", s).lower() if isinstance(s, str) else None)
+
+
 def place_key(c: str | Column) -> Column:
     """A comparable key for a place name: NFC, trimmed, single-spaced, lower-case.
 
     Case, surrounding or repeated spaces and composed versus decomposed
-    accents do not change the key; NULL or blank names give NULL.
+    accents do not change the key; NULL or blank names give NULL.  Spacing
+    is fixed on the JVM side first; one Arrow-batched call then does the
+    Unicode steps.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(squeeze_spaces(nfc(col)))
+    return nfc_lower(squeeze_spaces(col))

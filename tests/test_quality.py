@@ -170,3 +170,10 @@ def test_corrupt_years_do_not_break_jobs(spark):
                                    "'A' AS country")
     got = rows(forecast.attack_count_forecast(incidents, horizon=1, window=3))
     assert [(c, y) for c, y, *_ in got] == [("A", 1000000)]
+
+
+def test_place_key_uses_unicode_default_lower_case(spark):
+    # Made-up names whose lower case depends on the locale in some runtimes.
+    names = ["İZMİR", "DIYARBAKIR", "Ǆukela"]
+    df = spark.createDataFrame([(n,) for n in names], "city string")
+    assert [k for (k,) in rows(df.select(place_key("city")))] == [n.lower() for n in names]
