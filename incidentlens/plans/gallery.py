@@ -100,7 +100,7 @@ REFRESH_ALL_STUDIES_SQL = "\nUNION ALL\n".join(
 
 
 def refresh_all_studies(spark: SparkSession, incidents: DataFrame, output_root: str,
-                        country: str, city: str, parallelism: int = 4) -> DataFrame:
+                        country: str, city: str, parallelism: int = 8) -> DataFrame:
     """Run every gallery study and write each result to ``output_root/<study>``.
 
     Each study is first written to a staging folder and moved into place only
