@@ -64,3 +64,23 @@ def test_studies_run_without_python(spark, src, name):
 def test_victim_sums_read_only_their_columns(spark, src):
     text = plan(jobs.victims_by_country(spark, src))
     assert "ReadSchema: struct<country_txt:string,nkill:double,nwound:double>" in text
+
+
+def test_heavy_hitter_total_is_a_scalar_subquery(spark, src):
+    text = plan(jobs.heavy_hitter_cities(spark, src))
+    assert "Subquery" in text
+    assert "Window" not in text
+
+
+def test_country_reference_join_is_broadcast_by_size(spark, src):
+    text = plan(jobs.validate_attack_records(spark, src))
+    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_release_merge_joins_on_existing_partitioning(spark, src):
+    text = plan(jobs.apply_release_updates(spark, src))
+    hash_exchanges = [line for line in text.splitlines()
+                      if line.startswith("Arguments: hashpartitioning(eventid")]
+    # One shuffle per aggregated side; the full outer join adds none.
+    assert len(hash_exchanges) == 2
+    assert "FullOuter" in text
