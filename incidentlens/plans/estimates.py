@@ -65,6 +65,28 @@ def approx_victim_quantiles_per_decade(df: DataFrame,
     return sort_by(agg, ["decade"])
 
 
+def perpetrators_per_attack_type(df: DataFrame,
+                                 accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Median and 90th percentile of the number of perpetrators per attack type.
+
+    Only counts of 0 or more are used (-99 and other negatives mean unknown).
+    Output ``attack_type, attacks, known, p50, p90``: all attacks of the type,
+    those with a known count, and quantile values that occur among them (NULL
+    when none is known), with rank error at most ``known / accuracy``.
+    """
+    perps = F.col("perpetrators")
+    known = perps.isNotNull() & (perps >= 0)
+    q = F.percentile_approx(F.when(known, perps), [0.5, 0.9], accuracy)
+    agg = (
+        df.where(F.col("attack_type").isNotNull()).groupBy("attack_type")
+        .agg(F.count(F.lit(1)).alias(ATTACKS), F.count(F.when(known, 1)).alias("known"),
+             q.alias("_q"))
+        .select("attack_type", ATTACKS, "known", F.col("_q")[0].alias("p50"),
+                F.col("_q")[1].alias("p90"))
+    )
+    return sort_by(agg, [ATTACKS, "attack_type"], [ATTACKS])
+
+
 def heavy_hitter_cities(df: DataFrame, share: float = 0.01) -> DataFrame:
     """City names holding at least ``share`` of all attacks with a city.
 

@@ -442,6 +442,11 @@ def approx_victim_quantiles_per_decade(spark: SparkSession, source_dir: str) ->
     return estimates.approx_victim_quantiles_per_decade(_incidents(spark, source_dir))
 
 
+def perpetrators_per_attack_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of perpetrators per attack type."""
+    return estimates.perpetrators_per_attack_type(_wide(spark, source_dir))
+
+
 def heavy_hitter_cities(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
     """Cities holding at least ``share`` of all attacks."""
     return estimates.heavy_hitter_cities(_incidents(spark, source_dir), share)

@@ -54,6 +54,7 @@ EXTRA_MAPPING: dict[str, str] = {
     "hostage": "ishostkid",
     "target_nationality": "natlty1_txt",
     "attribution_uncertain": "guncertain1",
+    "perpetrators": "nperps",
 }
 
 EXTRA_TYPES: dict[str, str] = {
@@ -75,6 +76,7 @@ EXTRA_TYPES: dict[str, str] = {
     "hostage": "int",
     "target_nationality": "string",
     "attribution_uncertain": "int",
+    "perpetrators": "double",
 }
 
 FULL_MAPPING: dict[str, str] = {**EXPORT_MAPPING, **EXTRA_MAPPING}

@@ -115,3 +115,27 @@ def test_forecast_backtest_beats_repeating_last_year(spark):
             err_model += abs(p - truth)
             err_naive += abs(actual.get((country, cut), 0) - truth)
     assert err_model <= err_naive
+
+
+def test_perpetrator_quantiles_within_rank_window(spark, folder):
+    got = rows(jobs.perpetrators_per_attack_type(spark, folder))
+    con = duck_for(folder)
+    values = con.sql("SELECT attacktype1_txt, nperps FROM attacks "
+                     "WHERE attacktype1_txt IS NOT NULL").fetchall()
+    by_type: dict[str, list] = {}
+    for t, v in values:
+        by_type.setdefault(t, []).append(v)
+    assert sorted(t for t, *_ in got) == sorted(by_type)
+    for attack_type, attacks, known, p50, p90 in got:
+        vals = sorted(v for v in by_type[attack_type] if v is not None and v >= 0)
+        assert attacks == len(by_type[attack_type]) and known == len(vals)
+        if not vals:
+            assert p50 is None and p90 is None
+            continue
+        for q, est in ((0.5, p50), (0.9, p90)):
+            assert est in vals
+            lo = vals.index(est)
+            hi = len(vals) - 1 - vals[::-1].index(est)
+            window = 0.01 * len(vals) + 1
+            assert lo - window <= q * len(vals) <= hi + 1 + window
+
