@@ -49,3 +49,26 @@ def test_place_study_without_place_is_rejected(spark, scratch, capsys):
     assert "--city" in capsys.readouterr().err
     assert not os.path.exists(out)
 
+
+
+def test_csv_export_to_gallery(spark, scratch):
+    """The production path: the delimited export is converted once, then the
+    whole gallery is refreshed from the typed copy."""
+    src = data_dir("sf0.001")
+    csv_dir = os.path.join(scratch, "export-csv")
+    spark.read.parquet(os.path.join(src, "attacks.parquet")).write.options(
+        header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(csv_dir)
+    folder = os.path.join(scratch, "export")
+    assert cli.main(["convert", "--csv", csv_dir,
+                     "--output", os.path.join(folder, "attacks.parquet")]) == 0
+    from_csv = os.path.join(scratch, "gallery-csv")
+    from_parquet = os.path.join(scratch, "gallery-parquet")
+    for source, out in ((folder, from_csv), (src, from_parquet)):
+        assert cli.main(["refresh", "--source", source, "--country", "Nukemkem",
+                         "--city", "Quvelesur", "--output", out]) == 0
+    for name in studies.STUDIES:
+        a = rows(csv_read_back(spark, os.path.join(from_csv, name)))
+        b = rows(csv_read_back(spark, os.path.join(from_parquet, name)))
+        assert a == b, name
