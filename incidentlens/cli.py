@@ -31,6 +31,7 @@ import sys
 from incidentlens.plans import gallery, jobs, studies
 from incidentlens.schema import EXPORT_MAPPING
 from incidentlens.session import build_session, stage
+from incidentlens.sources.sink import csv_sink
 from incidentlens.sources.export import (
     convert_export,
     csv_scan,
@@ -91,6 +92,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--once", action="store_true",
                         help="process what has arrived, then stop")
 
+    job = sub.add_parser("job", help="run any whole-folder job by name and write its result")
+    job.add_argument("--name", required=True, help="a job of incidentlens.plans.jobs; "
+                                                   "'--name list' prints them")
+    job.add_argument("--source", required=True)
+    job.add_argument("--output", required=True, help="output folder (must not exist)")
+    job.add_argument("--format", choices=("csv", "parquet"), default="csv")
+    job.add_argument("--country")
+    job.add_argument("--city")
+    job.add_argument("--k", type=int)
+
     compact = sub.add_parser("compact-log",
                              help="fold the release-merge change log into a new base")
     compact.add_argument("--output", required=True, help="the updates_stream_merge table folder")
@@ -118,6 +129,49 @@ def _incidents(spark, args):
     return read_incidents(spark, args.source)
 
 
+def runnable_jobs() -> dict:
+    """Jobs of ``incidentlens.plans.jobs`` taking ``(spark, source_dir, ...)``
+    and returning a DataFrame, by name."""
+    import inspect
+
+    found = {}
+    for name, fn in vars(jobs).items():
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
+            continue
+        params = inspect.signature(fn).parameters
+        names = list(params)
+        others = [p for p in names[2:] if params[p].default is inspect.Parameter.empty]
+        if names[:2] == ["spark", "source_dir"] and set(others) <= {"country", "city"}:
+            found[name] = fn
+    return found
+
+
+def _run_job(spark, args) -> int:
+    import inspect
+
+    available = runnable_jobs()
+    if args.name == "list" or args.name not in available:
+        if args.name != "list":
+            print(f"unknown job {args.name!r}", file=sys.stderr)
+        print("\n".join(sorted(available)), file=sys.stderr if args.name != "list" else None)
+        return 0 if args.name == "list" else 2
+    fn = available[args.name]
+    params = inspect.signature(fn).parameters
+    given = {k: getattr(args, k) for k in ("country", "city", "k")
+             if k in params and getattr(args, k) is not None}
+    missing = [k for k in ("country", "city") if k in params
+               and params[k].default is inspect.Parameter.empty and k not in given]
+    if missing:
+        print(f"job {args.name!r} needs --{missing[0]}", file=sys.stderr)
+        return 2
+    result = fn(spark, args.source, **given)
+    if args.format == "parquet":
+        result.write.mode("errorifexists").parquet(args.output)
+    else:
+        csv_sink(result, args.output)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
@@ -147,6 +201,8 @@ def main(argv: list[str] | None = None) -> int:
         streams.start_stream_study(spark, args.job, args.source, args.output,
                                    args.checkpoint, every_seconds=args.every).awaitTermination()
         return 0
+    if args.command == "job":
+        return _run_job(spark, args)
     if args.command == "compact-log":
         from incidentlens.streaming import jobs as streams
 

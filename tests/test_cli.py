@@ -72,3 +72,20 @@ def test_csv_export_to_gallery(spark, scratch):
         a = rows(csv_read_back(spark, os.path.join(from_csv, name)))
         b = rows(csv_read_back(spark, os.path.join(from_parquet, name)))
         assert a == b, name
+
+
+def test_any_job_runs_by_name(spark, scratch):
+    names = cli.runnable_jobs()
+    assert "attacks_per_country_year" in names and "orphan_country_codes" in names
+    assert "validate_export" not in names  # writes its own tables
+    assert "run_named_study" not in names  # needs a study name: the run command
+    out = os.path.join(scratch, "per-country-year")
+    assert cli.main(["job", "--name", "top_cities_in_country", "--source", data_dir("sf0.01"),
+                     "--country", "Nukemkem", "--k", "3", "--output", out]) == 0
+    assert len(rows(csv_read_back(spark, out))) == 3
+    arrays = os.path.join(scratch, "orphans")
+    assert cli.main(["job", "--name", "orphan_country_codes", "--source", data_dir("sf0.01"),
+                     "--format", "parquet", "--output", arrays]) == 0
+    assert cli.main(["job", "--name", "top_cities_in_country", "--source",
+                     data_dir("sf0.01"), "--output", os.path.join(scratch, "x")]) == 2
+
