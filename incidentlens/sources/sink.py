@@ -75,7 +75,8 @@ def csv_read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.csv(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``(file system, path)`` of a location, for any Hadoop-compatible store."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -83,20 +84,20 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (on any Hadoop-compatible file system)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def move_folder(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst``; fails if ``dst`` exists."""
-    fs, hsrc = _fs(spark, src)
-    _, hdst = _fs(spark, dst)
+    fs, hsrc = hadoop_path(spark, src)
+    _, hdst = hadoop_path(spark, dst)
     if fs.exists(hdst):
         raise FileExistsError(dst)
     if not fs.rename(hsrc, hdst):
@@ -105,6 +106,6 @@ def move_folder(spark: SparkSession, src: str, dst: str) -> None:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created itself in the same run."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)

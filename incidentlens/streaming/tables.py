@@ -21,13 +21,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_NAME = re.compile(r"^batch=(-?\d+)-([0-9a-f]+)$")
-
+from incidentlens.sources.sink import hadoop_path, remove_own_folder
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+_NAME = re.compile(r"^batch=(-?\d+)-([0-9a-f]+)$")
 
 
 class SnapshotTable:
@@ -44,7 +40,7 @@ class SnapshotTable:
 
     def committed(self) -> dict[int, str]:
         """Committed snapshot folders by batch id."""
-        fs, hpath, jvm = _fs(self.spark, self.path)
+        fs, hpath = hadoop_path(self.spark, self.path)
         if not fs.exists(hpath):
             return {}
         out: dict[int, str] = {}
@@ -53,9 +49,10 @@ class SnapshotTable:
             m = _NAME.match(name)
             if not m or not status.isDirectory():
                 continue
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            folder = status.getPath().toString()
+            _, marker = hadoop_path(self.spark, folder + "/_SUCCESS")
             if fs.exists(marker):
-                out.setdefault(int(m.group(1)), status.getPath().toString())
+                out.setdefault(int(m.group(1)), folder)
         return out
 
     def latest_id(self) -> int | None:
@@ -97,9 +94,7 @@ class SnapshotTable:
         build(previous).write.parquet(target)
         self._written.append(target)
         while self.keep is not None and len(self._written) > self.keep:
-            old = self._written.pop(0)
-            fs, hpath, _ = _fs(self.spark, old)
-            fs.delete(hpath, True)
+            remove_own_folder(self.spark, self._written.pop(0))
         return True
 
 
