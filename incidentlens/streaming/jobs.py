@@ -297,16 +297,19 @@ STREAM_STUDIES = {
 
 def start_stream_study(spark: SparkSession, name: str, source_dir: str, output: str,
                        checkpoint: str, every_seconds: int | None = 60,
-                       max_files_per_trigger: int | None = None):
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int | None = 100):
     """Start a continuously running stream job and return its ``StreamingQuery``.
 
     ``name`` is one of ``STREAM_STUDIES`` or ``updates_stream_merge``.  The
     same ``output`` and ``checkpoint`` as the catch-up runs may be used: the
-    checkpoint decides what was already processed.
+    checkpoint decides what was already processed.  The release merge folds
+    its change log into a new base every ``compact_every`` batches.
     """
     if name == "updates_stream_merge":
         return _start_merge(spark, source_dir, output, checkpoint, max_files_per_trigger,
-                            once=False, every_seconds=every_seconds)
+                            once=False, every_seconds=every_seconds,
+                            compact_every=compact_every)
     if name not in STREAM_STUDIES:
         valid = sorted([*STREAM_STUDIES, "updates_stream_merge"])
         raise ValueError(f"unknown stream job {name!r}; valid: " + ", ".join(valid))
@@ -335,7 +338,8 @@ def _batch_winners(changes: DataFrame) -> DataFrame:
 
 def updates_stream_merge(spark: SparkSession, source_dir: str, output: str | None = None,
                          checkpoint: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         compact_every: int | None = None) -> DataFrame:
     """Apply arriving release changes to the current records, continuously.
 
     Merge on read: ``output/base`` holds the export's latest version of each
@@ -345,11 +349,13 @@ def updates_stream_merge(spark: SparkSession, source_dir: str, output: str | Non
     rewrite of all records, and the stream keeps no state.  The current
     records are the base merged with the log's winners: per eventid the
     latest change wins wherever it sits in the log, so an older change that
-    arrives late loses, and a delete removes the record.
+    arrives late loses, and a delete removes the record.  With
+    ``compact_every`` the log is folded into a new base whenever that many
+    batches have accumulated since the last one.
     """
     output, checkpoint = _folders(spark, "updates-merge", output, checkpoint)
     _start_merge(spark, source_dir, output, checkpoint, max_files_per_trigger,
-                 once=True).awaitTermination()
+                 once=True, compact_every=compact_every).awaitTermination()
     result = current_records(spark, output)
     return sort_by(result.select("eventid", "iyear", "gname", "nkill", "nwound",
                                  "last_changed_at"), ["eventid"])
@@ -373,7 +379,7 @@ def _merged_state(spark: SparkSession, output: str) -> DataFrame:
 
 def _start_merge(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
                  max_files_per_trigger: int | None, once: bool,
-                 every_seconds: int | None = None):
+                 every_seconds: int | None = None, compact_every: int | None = None):
     base = SnapshotTable(spark, os.path.join(output, "base"))
     if base.latest_id() is None:
         base.commit(-1, lambda _prev: latest_records(
@@ -383,6 +389,8 @@ def _start_merge(spark: SparkSession, source_dir: str, output: str, checkpoint:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         log.commit(batch_id, lambda _prev: _batch_winners(batch))
+        if compact_every and batch_id - (base.latest_id() or -1) >= compact_every:
+            compact_release_log(spark, output)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     if once:

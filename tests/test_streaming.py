@@ -192,3 +192,22 @@ def test_first_seen_groups_are_emitted_once_across_restarts(spark, scratch):
     names = [g for (g,) in rows(emitted.select("group_name"))]
     assert len(names) == len(set(names)) == len(table)
 
+
+def test_merge_compacts_itself_every_few_batches(spark, scratch):
+    src = data_dir("sf0.01")
+    folder = os.path.join(scratch, "src")
+    attacks = spark.read.parquet(os.path.join(src, "attacks.parquet"))
+    attacks.write.parquet(os.path.join(folder, "attacks.parquet"))
+    updates = spark.read.parquet(os.path.join(src, "attack_updates.parquet"))
+    landing = os.path.join(folder, "attack_updates.parquet")
+    parts = updates.randomSplit([0.25] * 4, seed=2)
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    got = rows(streams.updates_stream_merge(spark, folder, out, ckpt, max_files_per_trigger=1,
+                                            compact_every=2))
+    assert SnapshotTable(spark, os.path.join(out, "base")).latest_id() >= 1
+    want = rows(releases.apply_release_updates(attacks, updates).select(
+        "eventid", "iyear", "gname", "nkill", "nwound", "last_changed_at").orderBy("eventid"))
+    assert got == want
+
