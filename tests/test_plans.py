@@ -84,3 +84,11 @@ def test_release_merge_joins_on_existing_partitioning(spark, src):
     # One shuffle per aggregated side; the full outer join adds none.
     assert len(hash_exchanges) == 2
     assert "FullOuter" in text
+
+
+@pytest.mark.parametrize("job", ["top_groups_per_city", "top_groups_per_country",
+                                 "top_groups_per_decade", "least_attacked_countries_per_decade"])
+def test_all_places_rankings_limit_per_group_before_shuffle(spark, src, job):
+    text = plan(getattr(jobs, job)(spark, src))
+    assert "WindowGroupLimit" in text
+    assert "partial_count" in text
