@@ -46,16 +46,18 @@ class LanguageModel(NamedTuple):
     # Probability of each bucket (row) in each language (column).
     chances: np.ndarray
 
-    def shares(self, grams: np.ndarray) -> tuple[list[int], np.ndarray]:
-        """The languages of a text, largest first, and their shares."""
+    def shares(self, grams: np.ndarray) -> tuple[list[int], np.ndarray, float]:
+        """The languages of a text, largest first, their shares, and how much
+        likelier they make the text than chance would (natural logarithm)."""
         counts = np.bincount(grams, minlength=BUCKETS)
         seen = np.flatnonzero(counts)
         counts, chances = counts[seen] * EVIDENCE, self.chances[seen]
         alone = counts @ np.log(chances)
         best = [int(alone.argmax())]
         share, likelihood = np.ones(1), alone[best[0]]
+        chance = -counts.sum() * np.log(BUCKETS)
         if len(self.languages) == 1:
-            return best, share
+            return best, share, likelihood - chance
         everyone, _ = _mixture(counts, chances)
         penalty = np.log(max(counts.sum(), 2.0))
         for other in np.argsort(-everyone, kind="stable").tolist():
@@ -66,7 +68,7 @@ class LanguageModel(NamedTuple):
                 break
             best, share, likelihood = [*best, other], more, gained
         order = np.argsort(-share, kind="stable")
-        return [best[i] for i in order], share[order]
+        return [best[i] for i in order], share[order], likelihood - chance
 
 
 def _mixture(counts: np.ndarray, chances: np.ndarray) -> tuple[np.ndarray, float]:
@@ -115,33 +117,36 @@ def fit_languages(docs: DataFrame, text_col: str = "text",
 
 def identify_languages(docs: DataFrame, model: LanguageModel,
                        text_col: str = "text") -> DataFrame:
-    """Add ``languages``, an array of ``lang, share`` with the largest first.
+    """Add ``languages``, an array of ``lang, share`` with the largest first, and
+    ``evidence``, how much likelier they make the text than chance (logarithm).
 
-    Only the text is looked at.  It is empty where the text is NULL or has no
-    letter, or where the model knows no language.  Keeps all rows and columns;
-    a column named ``languages`` is replaced.
+    Only the text is looked at.  The array is empty where the text is NULL or
+    has no letter, or where the model knows no language.  Text in a language
+    that the model does not know gets the nearest ones and negative evidence.
+    Keeps all rows and columns; columns of these two names are replaced.
     """
-    docs = docs.drop("languages")
+    docs = docs.drop("languages", "evidence")
     at, shared = docs.columns.index(text_col), docs.sparkSession.sparkContext.broadcast(model)
     schema = T.StructType([*docs.schema, *T.StructType.fromDDL(
-        "languages array<struct<lang string, share double>>")])
+        "languages array<struct<lang string, share double>>, evidence double")])
     kind = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
 
     def identify(stream):
         model = shared.value
         for batch in batches(stream):
             grams, first = trigrams(batch.column(at))
-            found = []
+            found, evidence = [], np.zeros(batch.num_rows)
             for i, text in enumerate(batch.column(at).to_pylist()):
                 own = grams[first[i]:first[i + 1]]
                 if not model.languages or not text or not any(map(str.isalpha, text)):
                     found.append([])
                 elif len(own):
+                    best, shares, evidence[i] = model.shares(own)
                     found.append([{"lang": model.languages[k], "share": float(min(s, 1.0))}
-                                  for k, s in zip(*model.shares(own))])
+                                  for k, s in zip(best, shares)])
                 else:
                     found.append([{"lang": model.languages[0], "share": 0.0}])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)],
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind), pa.array(evidence)],
                                              names=schema.names)
 
     return docs.mapInArrow(identify, schema)
@@ -166,4 +171,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out()))
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), main_language().alias("lang_pred"),
-        main_share().alias("score"), "languages")
+        main_share().alias("score"), "languages", "evidence")
