@@ -22,10 +22,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,11 +41,32 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Characters of a chunk; longer texts are cut.
 CHUNK = 1 << 15
-# Words whose paths a worker remembers.
-REMEMBERED = 300_000
+# Words whose paths a worker remembers, at least; at most twice as many.
+REMEMBERED = 120_000
+# Letters at the end of a text that tell most pieces that can end it.
+TAIL = 4
+# Longer words are rare and would need too deep a recursion.
+LONG_WORD = 100
 UNKNOWN_PENALTY = 10.0
 
 
+class Memory(dict):
+    """Results of a function of strings.  Those not asked for lately are forgotten."""
+
+    def __init__(self, function):
+        self.function, self.older = function, {}
+
+    def __missing__(self, text: str):
+        found = self.older.get(text)
+        if found is None:
+            found = self.function(text)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[text] = found
+        return found
+
+
 class Vocabulary:
     """Pieces, scores and the rules of one model file."""
 
@@ -54,7 +77,7 @@ class Vocabulary:
         kinds = model.SentencePiece
         self.bpe = model.trainer_spec.model_type == model.trainer_spec.BPE
         self.prefix = SPACE if model.normalizer_spec.add_dummy_prefix else ""
-        self.scores, self.ids, self.bytes, self.texts = {}, {}, [0] * 256, []
+        self.scores, self.ids, self.bytes, texts = {}, {}, [0] * 256, []
         self.unknown = 0
         for number, piece in enumerate(model.pieces):
             text = b""
@@ -67,13 +90,18 @@ class Vocabulary:
                 self.ids[piece.piece] = number
                 self.scores[piece.piece] = piece.score
                 text = piece.piece.replace(SPACE, " ").encode()
-            self.texts.append(text)
+            texts.append(text)
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+        self.sizes = np.array([len(text) for text in texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
         self.byte_fallback = model.trainer_spec.byte_fallback
         self.longest = max(map(len, self.ids), default=1)
         self.begins = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
         self.worst = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.endings = {p[n:] for p in self.ids for n in range(len(p))}
         self.allowed: dict[tuple[str, str], bool] = {}
-        self.paths: dict[str, bytes] = {}
+        self.lasts, self.paths = Memory(self.last_piece), Memory(self.path)
+        self.tails = Memory(self.tail_pieces)
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best piece first, until no merge is a piece."""
@@ -95,7 +123,7 @@ class Vocabulary:
         found = self.allowed.get((last, piece))
         if found is None:
             found = self.merged(last + piece) == ([last, piece] if last else [piece])
-            if len(self.allowed) > REMEMBERED:
+            if len(self.allowed) > 2 * REMEMBERED:
                 self.allowed.clear()
             self.allowed[last, piece] = found
         return 0.0 if found else None
@@ -137,50 +165,55 @@ class Vocabulary:
 
     def encode(self, text: str) -> bytes:
         """The best path of a text that starts and ends at borders of words."""
-        units = UNIT.findall(text)
-        paths = self.paths
-        if len(paths) > REMEMBERED:
-            paths.clear()
-        for unit in units:
-            if unit not in paths:
-                paths[unit] = self._unit(unit)
-        return b"".join(map(paths.__getitem__, units))
-
-    def _unit(self, unit: str) -> bytes:
-        if self.bpe:
-            return self._only_path(unit)
-        table = self.best(unit, 0, "", len(unit))
-        return self.numbers(unit, table, len(unit), max(table[-1], key=lambda k: table[-1][k][0]))
-
-    def _only_path(self, unit: str) -> bytes:
-        """``best`` for a whole word in BPE, where each position has one state."""
-        size, last = len(unit), [None] * (len(unit) + 1)
-        begins, ids, allowed = self.begins, self.ids, self.allowed
-        last[0] = ""
-        for place in range(size):
-            before = last[place]
-            if before is None:
-                continue
-            for end in range(place + 1, size + 1):
-                piece = unit[place:end]
-                known = piece in begins
-                if last[end] is None and (piece in ids or end == place + 1):
-                    fits = allowed.get((before, piece))
-                    if fits is None:
-                        fits = self.weight(before, piece) is not None
-                    if fits:
-                        last[end] = piece
-                if not known:
-                    break
+        return b"".join(map(self.paths.__getitem__, UNIT.findall(text)))
+
+    def tail_pieces(self, tail: str) -> tuple[list[str], bool]:
+        """Pieces that can end a text with this tail, longest first, and whether
+        longer ones than the tail might."""
+        found = []
+        for start in range(len(tail) - 1, -1, -1):
+            piece = tail[start:]
+            if piece in self.ids or start == len(tail) - 1:
+                found.append(piece)
+            if piece not in self.endings:
+                return found[::-1], False
+        return found[::-1], True
+
+    def last_piece(self, text: str) -> str:
+        """The piece that ends the only BPE path of a text; beginnings recur in
+        many words, so their last pieces are remembered."""
+        found, more = self.tails[text[-TAIL:]]
+        size = TAIL
+        while more and size < len(text):
+            size += 1
+            piece = text[-size:]
+            more = piece in self.endings
+            if piece in self.ids:
+                found = [piece, *found]
+        for piece in found:
+            before = text[:-len(piece)]
+            last = self.lasts[before] if before else ""
+            fits = self.allowed.get((last, piece))
+            if fits or fits is None and self.weight(last, piece) is not None:
+                return piece
+        raise ValueError(f"no path through {text!r}")
+
+    def path(self, word: str) -> bytes:
+        """The best path of one word."""
+        if not self.bpe or len(word) > LONG_WORD:
+            table = self.best(word, 0, "", len(word))
+            key = max(table[-1], key=lambda k: table[-1][k][0])
+            return self.numbers(word, table, len(word), key)
         found: list[int] = []
-        while size:
-            piece = last[size]
-            if piece in ids:
-                found.append(ids[piece])
+        piece = self.last_piece(word)
+        while word:
+            if piece in self.ids:
+                found.append(self.ids[piece])
             else:
                 found += self._spelled(piece)
-            size -= len(piece)
-        return np.array(found[::-1], np.int32).tobytes()
+            word = word[:-len(piece)]
+            piece = self.lasts[word] if word else ""
+        return array("i", found[::-1]).tobytes()
 
     def _spelled(self, letter: str) -> list[int]:
         """A character that is no piece: its bytes, last one first, or unknown."""
@@ -188,9 +221,17 @@ class Vocabulary:
             return [self.bytes[b] for b in reversed(letter.encode())]
         return [self.unknown]
 
-    def decode(self, numbers: list[int]) -> str:
-        text = b"".join(map(self.texts.__getitem__, numbers)).decode("utf-8", "replace")
-        return text.removeprefix(" ") if self.prefix else text
+    def decode(self, pieces: pa.Array) -> list[str]:
+        """The texts that lists of piece numbers stand for."""
+        flat = pieces.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(pa.compute.fill_null(pa.compute.list_value_length(pieces), 0))
+        sizes = self.sizes[flat]
+        stops = np.cumsum(sizes)
+        at = np.arange(stops[-1] if len(stops) else 0)
+        at += np.repeat(self.starts[flat] - stops + sizes, sizes)
+        data, stops = self.data[at].tobytes(), np.append(0, stops)[np.append(0, ends)].tolist()
+        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(stops, stops[1:])]
+        return [text.removeprefix(" ") for text in texts] if self.prefix else texts
 
     # Chunks of giant texts. States are (characters past the cut, last piece).
 
@@ -407,8 +448,8 @@ def decode_pieces(encoded: DataFrame, model: str | None = None, pieces_col: str
     def decode(stream):
         vocabulary = _vocabulary(shared.value)
         for batch in batches(stream, 512):
-            texts = [vocabulary.decode(x or []) for x in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+            texts = pa.array(vocabulary.decode(batch.column(at)), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts],
                                              names=schema.names)
 
     return encoded.mapInArrow(decode, schema)
