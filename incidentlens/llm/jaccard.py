@@ -5,8 +5,8 @@ The join is exact and works on groups of similar documents rather than on pairs:
 1. Every text becomes a set of shingle hashes.  Copies have equal sets and are
    one set from here on.
 2. Two similar sets share one of their rarest shingles, so each set offers only
-   a fifth of its shingles as candidates, the frequent ones last.  Only
-   shingles that two sets offer are kept.
+   a third of its shingles as candidates, the frequent ones last.  Similar sets
+   share an eighth of them; sets that share less with all others are done.
 3. Sets with the same smallest shared shingle form groups of bounded size.  All
    links within a group are found at once.
 4. What is linked so far becomes the new groups, and the union of the shingles
@@ -30,11 +30,12 @@ from incidentlens.llm.bits import collect_bits, has_bit
 from incidentlens.llm.words import batches, mix, split_words
 from incidentlens.operators.components import connected_components
 from incidentlens.session import stage
+from incidentlens.sources.sink import remove_own_folder
 
 WORDS = 5
 PERCENT = 80
-# Shared candidates that a pair must have beyond the first, from LONG shingles on.
-MORE, LONG = 2, 16
+# Of this many shingles, one more is offered, and one more must be shared.
+PER_MORE = 8
 # Sets and shingles that one task compares at a time.
 GROUP_SETS, GROUP_SHINGLES = 512, 1 << 18
 # Frequent shingles whose order all tasks know; others count as rare.
@@ -125,8 +126,11 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
-    """``shingle, set_id, n`` for the rarest shingles of every set, enough that
-    two similar sets share ``1 + MORE`` of them (1 if they are short)."""
+    """``shingle, set_id, n`` for the rarest shingles of every set.
+
+    If two sets have at least ``c`` shingles in common, then the first
+    ``n - c + k`` of each have at least ``k`` in common, in any fixed order.
+    """
     order = np.argsort(frequent, kind="stable")
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order.astype(np.uint64)))
 
@@ -141,7 +145,7 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, words: int, percent: int)
                     continue
                 seen.add(name)
                 least = -(-percent * len(own) // 100)
-                take = min(len(own), len(own) - least + 1 + MORE * (len(own) >= LONG))
+                take = min(len(own), len(own) - least + 1 + len(own) // PER_MORE)
                 place = own >> np.uint64(1)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, own), len(known) - 1)
@@ -223,6 +227,12 @@ def _open_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .groupBy("block").applyInArrow(compare, _fields("src long, dst long")))
 
 
+def _least_shared(percent: int) -> Column:
+    """Offered shingles that a set of ``n`` shares with any similar one, which has
+    at least ``percent`` of its size."""
+    return 1 + F.floor(F.ceil(F.col("n") * percent / 100) / PER_MORE)
+
+
 def _blocks(count: Column, shingles: Column) -> Column:
     return F.greatest(F.ceil(count / GROUP_SETS), F.ceil(shingles / GROUP_SHINGLES))
 
@@ -262,14 +272,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                .withColumn("_low", F.min("set_id").over(token))
                .withColumn("_high", F.max("set_id").over(token))
                .where("_low < _high").select("shingle", "set_id", "n").distinct())
-    offered, _ = stage(offered, "shared-shingles")
+    offered, offered_path = stage(offered, "shared-shingles")
 
     smallest = [F.min(F.xxhash64("shingle", F.lit(i))).alias(f"m{i}") for i in range(PASSES)]
-    found, _ = stage(offered.groupBy("set_id", "n").agg(*smallest), "candidate-sets")
+    found, _ = stage(offered.groupBy("set_id", "n").agg(*smallest, F.count("shingle").alias("k"))
+                     .where(F.col("k") >= _least_shared(percent)), "candidate-sets")
     owners = profiles.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("id"))
     owners, _ = stage(owners, "set-owners")
     wanted = owners.join(found, "set_id").select(F.xxhash64("id").alias("key"))
-    sets, _ = stage(_full_sets(docs, wanted, words), "shingle-sets")
+    sets, sets_path = stage(_full_sets(docs, wanted, words), "shingle-sets")
 
     edges = None
     for i in range(PASSES):
@@ -280,7 +291,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     groups = _labelled(found, edges)
     rest, _ = stage(_open_groups(_qualifying(offered, groups, percent), sets, percent),
                     "links-across-groups")
-    labels = _labelled(found, edges.union(rest)).select("set_id", "group")
+    within = groups.select(F.col("set_id").alias("src"), F.col("group").alias("dst"))
+    labels = _labelled(found, within.union(rest)).select("set_id", "group")
+    for path in (offered_path, sets_path):
+        remove_own_folder(docs.sparkSession, path)
 
     owners = owners.join(labels, "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id"))
@@ -322,8 +336,7 @@ def _qualifying(offered: DataFrame, groups: DataFrame, percent: int) -> DataFram
              .groupBy("set_id", "n", "part").agg(
                  F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"),
                  F.max("most").alias("most"))
-             .where(F.col("shared") >= F.when(F.col("n") >= LONG * 100 / percent, 1 + MORE)
-                    .otherwise(1))
+             .where(F.col("shared") >= _least_shared(percent))
              .where(F.col("most") * 100 >= F.col("n") * percent)
              .where(F.col("least") * percent <= F.col("n") * 100))
     asked, _ = stage(asked.select("set_id", "n", "part"), "group-queries")
