@@ -20,6 +20,8 @@ copies costs a few passes over it, not one comparison for each pair.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -126,7 +128,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
-    """``shingle, set_id, n`` for the rarest shingles of every set.
+    """``shingle, set_id`` for the rarest shingles of every set.
 
     If two sets have at least ``c`` shingles in common, then the first
     ``n - c + k`` of each have at least ``k`` in common, in any fixed order.
@@ -139,7 +141,7 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, words: int, percent: int)
         seen: set[int] = set()
         for batch in batches(stream):
             sets = shingle_sets(batch.column(0), words)
-            tokens, owners, sizes = [], [], []
+            tokens, owners = [], []
             for own, name in zip(sets, set_ids(sets).tolist()):
                 if not len(own) or name in seen:
                     continue
@@ -156,13 +158,12 @@ def _candidates(docs: DataFrame, frequent: np.ndarray, words: int, percent: int)
                     own = own[np.argpartition(place, take - 1)[:take]]
                 tokens.append(own)
                 owners.append(np.full(take, name, np.uint64))
-                sizes.append(np.full(take, len(place), np.int32))
             if tokens:
                 yield pa.RecordBatch.from_arrays(
-                    [_longs(np.concatenate(tokens)), _longs(np.concatenate(owners)),
-                     pa.array(np.concatenate(sizes))], names=["shingle", "set_id", "n"])
+                    [_longs(np.concatenate(tokens)), _longs(np.concatenate(owners))],
+                    names=["shingle", "set_id"])
 
-    return docs.select("text").mapInArrow(offer, _fields("shingle long, set_id long, n int"))
+    return docs.select("text").mapInArrow(offer, _fields("shingle long, set_id long"))
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -271,23 +272,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     offered = (_candidates(docs, frequent, words, percent)
                .withColumn("_low", F.min("set_id").over(token))
                .withColumn("_high", F.max("set_id").over(token))
-               .where("_low < _high").select("shingle", "set_id", "n").distinct())
+               .where("_low < _high").select("shingle", "set_id").distinct())
     offered, offered_path = stage(offered, "shared-shingles")
 
-    smallest = [F.min(F.xxhash64("shingle", F.lit(i))).alias(f"m{i}") for i in range(PASSES)]
-    found, _ = stage(offered.groupBy("set_id", "n").agg(*smallest, F.count("shingle").alias("k"))
-                     .where(F.col("k") >= _least_shared(percent)), "candidate-sets")
-    owners = profiles.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("id").alias("id"))
+    owners = profiles.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("id").alias("id"), F.max("n_shingles").alias("n"))
     owners, _ = stage(owners, "set-owners")
-    wanted = owners.join(found, "set_id").select(F.xxhash64("id").alias("key"))
+    smallest = [F.min(F.xxhash64("shingle", F.lit(i))).alias(f"m{i}") for i in range(PASSES)]
+    found = offered.groupBy("set_id").agg(*smallest, F.count("shingle").alias("k"))
+    found, _ = stage(found.join(owners, "set_id").where(F.col("k") >= _least_shared(percent)),
+                     "candidate-sets")
+    wanted = found.select(F.xxhash64("id").alias("key"))
     sets, sets_path = stage(_full_sets(docs, wanted, words), "shingle-sets")
 
-    edges = None
-    for i in range(PASSES):
-        members = _split(found.select("set_id", "n", F.col(f"m{i}").alias("group")), i)
-        more = _open_groups(members, sets, percent)
-        edges = more if edges is None else edges.union(more)
-    edges, _ = stage(edges, "links-in-groups")
+    members = [_split(found.select("set_id", "n", F.col(f"m{i}").alias("group")), i)
+               .select("set_id", "block") for i in range(PASSES)]
+    edges, _ = stage(_open_groups(reduce(DataFrame.union, members), sets, percent),
+                     "links-in-groups")
     groups = _labelled(found, edges)
     rest, _ = stage(_open_groups(_qualifying(offered, groups, percent), sets, percent),
                     "links-across-groups")
@@ -296,7 +297,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for path in (offered_path, sets_path):
         remove_own_folder(docs.sparkSession, path)
 
-    owners = owners.join(labels, "set_id", "left").withColumn(
+    owners = owners.drop("n").join(labels, "set_id", "left").withColumn(
         "group", F.coalesce("group", "set_id"))
     first = owners.groupBy("group").agg(F.min("id").alias("component_id"))
     owners = owners.join(first, "group").select(F.col("set_id").alias("_set"), "component_id")
@@ -306,47 +307,59 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _labelled(found: DataFrame, edges: DataFrame) -> DataFrame:
-    """``set_id, n, group`` of all candidate sets: linked sets share a group."""
+    """``set_id, n, m0, group`` of all candidate sets: linked sets share a group."""
     labels = connected_components(edges).select(
         F.col("node").alias("set_id"), F.col("component").alias("_group"))
-    return stage(found.select("set_id", "n").join(labels, "set_id", "left").select(
-        "set_id", "n", F.coalesce("_group", "set_id").alias("group")), "set-groups")[0]
+    return stage(found.join(labels, "set_id", "left").select(
+        "set_id", "n", "m0", F.coalesce("_group", "set_id").alias("group")), "set-groups")[0]
 
 
 def _qualifying(offered: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Blocks of groups, each with the foreign sets that its bound lets through.
 
-    Of two groups, the sets of the smaller one (then of the lesser label) are
-    compared with the blocks of the other.
+    Linked sets are a group.  Sets without a link so far are grouped by their
+    smallest shared shingle.  Of two groups, the sets of the one without links,
+    then of the smaller one, are compared with the other.
     """
-    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("sets"),
-                                        F.sum("n").alias("shingles"))
-    part = F.pmod(F.xxhash64("set_id", F.lit(PASSES)), _blocks(F.col("sets"), F.col("shingles")))
-    groups = groups.join(sizes, "group").select(
-        "set_id", "group", F.struct("sets", "group").alias("rank"),
-        F.xxhash64("group", part).alias("part"))
-    tokens = offered.join(groups, "set_id")
-    spread = (tokens.groupBy("shingle").agg(F.min("group").alias("_a"), F.max("group").alias("_b"))
-              .where("_a < _b").select("shingle"))
-    tokens, _ = stage(tokens.join(spread, "shingle"), "shingles-across-groups")
-    # One row of the token-group matrix per block: the union of what its sets offer.
-    matrix = tokens.groupBy("shingle", "part", F.col("rank").alias("of")).agg(
+    linked = groups.groupBy("group").agg((F.count(F.lit(1)) > 1).alias("linked"))
+    groups = groups.join(linked, "group").withColumn(
+        "group", F.when(F.col("linked"), F.col("group")).otherwise(F.xxhash64("m0", F.lit(-1))))
+    sizes = groups.groupBy("group", "linked").agg(
+        F.count(F.lit(1)).alias("sets"),
+        _blocks(F.count(F.lit(1)), F.sum("n")).alias("blocks"))
+    groups, _ = stage(groups.join(sizes, ["group", "linked"]).select(
+        "set_id", "n", F.struct("linked", "sets", "group", "blocks").alias("own")), "token-groups")
+
+    token = Window.partitionBy("shingle")
+    open_group = ~F.col("own.linked") & (F.col("own.blocks") > 1)
+    tokens = (offered.join(groups, "set_id")
+              .withColumn("_low", F.min("own").over(token))
+              .withColumn("_high", F.max("own").over(token))
+              .where((F.col("_low") < F.col("_high")) | open_group).drop("_low", "_high"))
+    tokens, _ = stage(tokens, "shingles-across-groups")
+    # A row of the token-group matrix: the union of what the sets of a group offer.
+    matrix = tokens.groupBy("shingle", F.col("own").alias("of")).agg(
         F.min("n").alias("least"), F.max("n").alias("most"))
-    asked = (tokens.drop("part").join(matrix, "shingle").where("rank < of")
-             .groupBy("set_id", "n", "part").agg(
+    asked = (tokens.join(matrix, "shingle")
+             .where((F.col("own") < F.col("of")) | (F.col("own") == F.col("of")) & open_group)
+             .groupBy("set_id", "n", "of").agg(
                  F.count(F.lit(1)).alias("shared"), F.min("least").alias("least"),
                  F.max("most").alias("most"))
              .where(F.col("shared") >= _least_shared(percent))
              .where(F.col("most") * 100 >= F.col("n") * percent)
              .where(F.col("least") * percent <= F.col("n") * 100))
-    asked, _ = stage(asked.select("set_id", "n", "part"), "group-queries")
-    turns = asked.groupBy("part").agg(_blocks(F.count(F.lit(1)), F.sum("n")).alias("turns"))
-    queries = asked.join(turns, "part").select("set_id", F.xxhash64(
-        "part", F.pmod(F.xxhash64("set_id"), F.col("turns"))).alias("block"))
-    members = groups.join(turns, "part").select("set_id", F.explode(F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("turns") - 1),
-        lambda turn: F.xxhash64("part", turn))).alias("block"))
-    return queries.union(members)
+    asked, _ = stage(asked.select("set_id", "n", "of"), "group-queries")
+
+    # Blocks of a group take turns with blocks of the sets that ask for it.
+    turns = asked.groupBy("of").agg(_blocks(F.count(F.lit(1)), F.sum("n")).alias("turns"))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    dealt = lambda count: F.pmod(F.xxhash64("set_id", F.lit(PASSES)), F.col(count))
+    queries = asked.join(turns, "of").select(
+        "set_id", "of.group", dealt("turns").alias("turn"), each("of.blocks").alias("part"))
+    members = groups.join(turns, F.col("own") == F.col("of")).select(
+        "set_id", "own.group", each("turns").alias("turn"), dealt("own.blocks").alias("part"))
+    return queries.unionByName(members).select(
+        "set_id", F.xxhash64("group", "turn", "part").alias("block"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
