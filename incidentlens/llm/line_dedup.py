@@ -33,6 +33,7 @@ from incidentlens.llm.words import (
     text_bytes,
 )
 from incidentlens.session import stage
+from incidentlens.sources.sink import remove_own_folder
 
 # Shorter lines recur by chance and are left alone.
 MIN_WORDS = 5
@@ -139,12 +140,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  pa.array(lines.number[take].astype(np.int32)), _signed(lines.hashes[take]),
                  *halves], names=["id", "line", "hash", "h0", "h1", "h2", "h3"])
 
-    lines, _ = stage(docs.mapInArrow(list_lines, T.StructType(
+    lines, lines_path = stage(docs.mapInArrow(list_lines, T.StructType(
         place + longs("hash", "h0", "h1", "h2", "h3"))), "lines")
     position = F.struct("id", "line")
     distinct = lines.groupBy("hash", "h0", "h1", "h2", "h3").agg(
         F.min(position).alias("first"), F.count(F.lit(1)).alias("n"))
-    distinct, _ = stage(distinct, "distinct-lines")
+    distinct, distinct_path = stage(distinct, "distinct-lines")
     shared = (distinct.select(F.explode(F.array("h0", "h1", "h2", "h3")).alias("half"))
               .where("half IS NOT NULL").groupBy("half").count().where("count > 1"))
     halves = docs.sparkSession.sparkContext.broadcast(collect_bits(shared, "half", HALF_BITS))
@@ -160,7 +161,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     variants = docs.mapInArrow(list_variants, T.StructType(
         place + longs("key") + [T.StructField("whole", T.BooleanType())]))
-    variants, _ = stage(variants, "line-variants")
+    variants, variants_path = stage(variants, "line-variants")
     earliest = (variants.groupBy("key").agg(
         F.min(position).alias("_any"), F.max(position).alias("_last"),
         F.min(F.when(F.col("whole"), position)).alias("_whole"),
@@ -173,7 +174,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     again = distinct.where("n > 1").select(F.col("hash").alias("_hash"), "first")
     same = lines.join(again, F.col("hash") == F.col("_hash")).where(
         position > F.col("first")).select("id", "line")
-    return same.union(near).distinct().withColumnRenamed("id", id_col)
+    found, _ = stage(same.union(near).distinct().withColumnRenamed("id", id_col),
+                     "repeated-lines")
+    for path in (lines_path, distinct_path, variants_path):
+        remove_own_folder(docs.sparkSession, path)
+    return found
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
