@@ -49,7 +49,7 @@ class Model(NamedTuple):
 
     @property
     def vocabulary(self) -> int:
-        return int(self.firsts[-1]) - 1  # START is no token
+        return max(int(self.firsts[-1]) - 1, 0)  # START is no token
 
 
 def local_folder(path: str) -> str:

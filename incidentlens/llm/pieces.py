@@ -423,9 +423,9 @@ def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "tex
         combine, f"row long, number int, enter {_STATE}, leave {_STATE}")
     traced = chunks.join(states, ["row", "number"]).mapInArrow(
         trace, "row long, number int, pieces array<int>")
-    whole = traced.groupBy("row").agg(F.flatten(F.sort_array(F.collect_list(
+    whole = traced.groupBy(F.col("row").alias("_key")).agg(F.flatten(F.sort_array(F.collect_list(
         F.struct("number", "pieces")))["pieces"]).alias("pieces"))
-    return short.union(giant.join(whole, F.col("_row") == F.col("row")).select(schema.names))
+    return short.union(giant.join(whole, F.col("_row") == F.col("_key")).select(schema.names))
 
 
 _CHUNKS = pa.schema([("row", pa.int64()), ("number", pa.int32()), ("text", pa.string()),
