@@ -129,6 +129,12 @@ def _incidents(spark, args):
     return read_incidents(spark, args.source)
 
 
+# Jobs whose results grow with the records.
+RECORD_JOBS = frozenset((
+    "load_attack_records", "apply_release_updates", "dedupe_attack_records",
+    "validate_attack_records", "related_incident_clusters", "normalize_place_names"))
+
+
 def runnable_jobs() -> dict:
     """Jobs of ``incidentlens.plans.jobs`` taking ``(spark, source_dir, ...)``
     and returning a DataFrame, by name."""
@@ -168,7 +174,8 @@ def _run_job(spark, args) -> int:
     if args.format == "parquet":
         result.write.mode("errorifexists").parquet(args.output)
     else:
-        csv_sink(result, args.output)
+        # Whole records may be many; studies have one row per key and fit one file.
+        csv_sink(result, args.output, single_file=args.name not in RECORD_JOBS)
     return 0
 
 

@@ -9,7 +9,7 @@ from incidentlens.functions.columns import (
     victim_measures,
     whole_number,
 )
-from incidentlens.functions.text import nfc, nfc_lower, place_key, squeeze_spaces
+from incidentlens.functions.text import nfc_lower, place_key, squeeze_spaces
 
 __all__ = [
     "count_where",
@@ -19,7 +19,6 @@ __all__ = [
     "sum_or_zero",
     "victim_measures",
     "whole_number",
-    "nfc",
     "nfc_lower",
     "place_key",
     "squeeze_spaces",

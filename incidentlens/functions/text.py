@@ -11,28 +11,22 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 
-@pandas_udf(StringType())
-def nfc(names: pd.Series) -> pd.Series:
-    """Unicode NFC form (composed accents), batch-wise over Arrow.
-
-    Spark has no built-in Unicode normalization, so this is the one step done
-    in Python; callers apply it to distinct names, not to every record.
-    """
-    return names.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
-
-
 def squeeze_spaces(c: Column) -> Column:
-    """Strip surrounding white space and collapse inner runs to one space;
-    an empty result is NULL."""
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
-    cleaned = F.regexp_replace(stripped, r"\s+", " ")
+    """Strip surrounding white space (Unicode's, such as a non-breaking space,
+    too) and collapse inner runs to one space; an empty result is NULL."""
+    stripped = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    cleaned = F.regexp_replace(stripped, r"(?U)\s+", " ")
     return F.when(cleaned != "", cleaned)
 
 
 @pandas_udf(StringType())
 def nfc_lower(names: pd.Series) -> pd.Series:
     """NFC form, then lower case by Unicode's default mapping (not the JVM's
-    locale, which would change dotted and dotless i in some locales)."""
+    locale, which would change dotted and dotless i in some locales).
+
+    Spark has no built-in Unicode normalization, so this is the one step done
+    in Python; callers apply it to distinct names, not to every record.
+    """
     return names.map(
         lambda s: unicodedata.normalize("NFC", s).lower() if isinstance(s, str) else None)
 

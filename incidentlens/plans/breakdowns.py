@@ -15,7 +15,7 @@ whose size is bounded by the number of distinct keys, not by the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlens.functions.columns import count_where, decade_bucket, sum_or_zero, victim_measures
@@ -385,6 +385,54 @@ ORDER BY attacks DESC, attack_type
 """
 
 
+def attack_success_per_target_type(df: DataFrame) -> DataFrame:
+    """Attacks, successes and success rate of each target category."""
+    agg = (
+        _not_null(df, "target_type").groupBy("target_type")
+        .agg(F.count(F.lit(1)).alias(ATTACKS),
+             count_where(F.col("success") == 1).alias("successes"))
+        .withColumn("success_rate", F.col("successes") / F.col(ATTACKS))
+    )
+    return sort_by(agg, [ATTACKS, "target_type"], [ATTACKS])
+
+
+ATTACK_SUCCESS_PER_TARGET_TYPE_SQL = """
+SELECT target_type, attacks, successes, successes / attacks AS success_rate FROM (
+  SELECT targtype1_txt AS target_type, count(*) AS attacks,
+         count(*) FILTER (WHERE success = 1) AS successes
+  FROM attacks WHERE targtype1_txt IS NOT NULL GROUP BY 1)
+ORDER BY attacks DESC, target_type
+"""
+
+
+def attack_hotspot_cells(df: DataFrame, size: float = 0.5) -> DataFrame:
+    """Attacks per cell of ``size`` degrees -> ``cell_lat, cell_lon, attacks``.
+
+    A cell is named by its southern and western edge.  Records without a valid
+    place are left out; longitude 180 is the same meridian as -180.
+    """
+    def edge(degrees: Column) -> Column:
+        # Adding zero turns -0.0 into 0.0.
+        return F.floor(degrees / size) * F.lit(float(size)) + F.lit(0.0)
+
+    lat, lon = F.col("latitude"), F.col("longitude")
+    cells = df.where(lat.between(-90, 90) & lon.between(-180, 180)).select(
+        edge(lat).alias("cell_lat"),
+        edge(F.when(lon == 180, F.lit(-180.0)).otherwise(lon)).alias("cell_lon"))
+    counts = count_by(cells, ["cell_lat", "cell_lon"], ATTACKS)
+    return sort_by(counts, [ATTACKS, "cell_lat", "cell_lon"], [ATTACKS])
+
+
+ATTACK_HOTSPOT_CELLS_SQL = """
+SELECT floor(latitude / {size}) * {size} + 0.0 AS cell_lat,
+       floor(CASE WHEN longitude = 180 THEN -180 ELSE longitude END / {size}) * {size} + 0.0
+         AS cell_lon,
+       count(*) AS attacks
+FROM attacks WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+GROUP BY 1, 2 ORDER BY attacks DESC, cell_lat, cell_lon
+"""
+
+
 def suicide_attacks_per_year(df: DataFrame) -> DataFrame:
     """Yearly attacks and suicide attacks -> ``year, attacks, suicide_attacks``."""
     agg = (
@@ -569,14 +617,14 @@ def group_country_spread_per_decade(df: DataFrame, k: int = 5) -> DataFrame:
     """For the k most active groups of each decade, how many countries they hit.
 
     Output ``decade, rank, group_name, attacks, countries``: attacks and
-    distinct non-NULL countries (as stored) of the group in that decade.
+    distinct countries (by code, since names vary in spelling) of the group in that decade.
     The distinct count is a two-level aggregation (group-country pairs are
     combined map-side first), then the ranking runs over one row per group.
     """
     kept = _not_null(df, "year", "group_name").select(
-        decade_bucket("year").alias("decade"), "group_name", "country")
+        decade_bucket("year").alias("decade"), "group_name", "country_code")
     agg = kept.groupBy("decade", "group_name").agg(
-        F.count(F.lit(1)).alias(ATTACKS), F.count_distinct("country").alias("countries"))
+        F.count(F.lit(1)).alias(ATTACKS), F.count_distinct("country_code").alias("countries"))
     ranked = top_k_per_group(agg, ["decade"], ATTACKS, k, ties=["group_name"])
     return sort_by(ranked.select("decade", "rank", "group_name", ATTACKS, "countries"),
                    ["decade", "rank"])
@@ -587,7 +635,7 @@ SELECT decade, CAST(rank AS INTEGER) AS rank, group_name, attacks, countries FRO
   SELECT decade, group_name, attacks, countries,
          row_number() OVER (PARTITION BY decade ORDER BY attacks DESC, group_name) AS rank
   FROM (SELECT {_DECADE} AS decade, gname AS group_name, count(*) AS attacks,
-               count(DISTINCT country_txt) AS countries
+               count(DISTINCT country) AS countries
         FROM attacks WHERE iyear IS NOT NULL AND gname IS NOT NULL GROUP BY 1, 2))
 WHERE rank <= {{k}} ORDER BY decade, rank
 """

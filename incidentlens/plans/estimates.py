@@ -8,7 +8,7 @@ the rows, and no task ever holds a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from incidentlens.functions.columns import decade_bucket
@@ -16,30 +16,34 @@ from incidentlens.operators.ranking import sort_by
 
 ATTACKS = "attacks"
 
-# Relative standard deviation of the distinct-count sketches.  0.02 keeps a
-# 10% error budget at five standard deviations while each group's sketch
-# stays about 3 KB (0.01 would be four times the size and the shuffle).
-DISTINCT_RSD = 0.02
+# Size of the distinct-count sketches: 2**12 registers, a standard error of 1.6%.
+# Groups of a few values are kept exactly and never lose one to a collision.
+DISTINCT_LOG_SIZE = 12
 # Rank accuracy of the quantile summaries: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_cities_per_country(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _distinct(column: str, log_size: int) -> Column:
+    sketch = F.hll_sketch_agg(column, F.lit(log_size))
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
+def approx_distinct_cities_per_country(df: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Per country: exact attacks and an estimate of distinct city names."""
     agg = (
         df.where(F.col("country").isNotNull()).groupBy("country")
         .agg(F.count(F.lit(1)).alias(ATTACKS),
-             F.approx_count_distinct("city", rsd).cast("double").alias("cities"))
+             _distinct("city", log_size).alias("cities"))
     )
     return sort_by(agg, ["country"])
 
 
-def approx_distinct_groups_per_year(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_groups_per_year(df: DataFrame, log_size: int = DISTINCT_LOG_SIZE) -> DataFrame:
     """Per year: exact attacks and an estimate of distinct active groups."""
     agg = (
         df.where(F.col("year").isNotNull()).groupBy("year")
         .agg(F.count(F.lit(1)).alias(ATTACKS),
-             F.approx_count_distinct("group_name", rsd).cast("double").alias("groups"))
+             _distinct("group_name", log_size).alias("groups"))
     )
     return sort_by(agg, ["year"])
 

@@ -4,6 +4,10 @@ Each country's series runs from its first recorded year to the last year of
 the whole export, with years without attacks filled in as 0 (an attack
 record is the only evidence, so an absent year is a quiet year).
 
+A record cannot have entered the database before its event, so records whose
+year is later than that of their entry are left out: one mistyped year would
+otherwise become the last year of every country.
+
 The model is a damped trend anchored at the last observed year (Gardner and
 McKenzie's damped-trend forecasting): the trend is the least-squares slope of
 the last ``window`` years, and the forecast ``h`` years ahead is
@@ -49,13 +53,16 @@ def attack_count_forecast(df: DataFrame, horizon: int = 3, window: int = 10,
                           damping: float = 0.8) -> DataFrame:
     """Predicted attacks per country for the ``horizon`` years after the export.
 
-    Output: ``country, year, predicted_attacks, trend, fitted_years`` where
+    Records dated after their ``entered_at`` (if there is that column) are left
+    out.  Output: ``country, year, predicted_attacks, trend, fitted_years`` where
     trend is the least-squares change per year over the window and
     fitted_years the number of series points used.  A country with a single
     point in the window has no trend and keeps its last value.
     """
     if horizon < 1 or window < 1 or not 0 <= damping <= 1:
         raise ValueError("horizon and window must be positive, damping in [0, 1]")
+    if "entered_at" in df.columns:
+        df = df.where(F.col("entered_at").isNull() | (F.col("year") <= F.year("entered_at")))
     recent = yearly_series(df, window)
     last_year = recent.agg(F.max("year")).scalar()
     x, y = F.col("year").cast("double"), F.col("attacks").cast("double")

@@ -12,6 +12,8 @@ end of this module write cleaned tables and return their summaries.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from incidentlens.plans import (
 )
 from incidentlens.session import scratch_path, stage
 from incidentlens.sources.export import read_attacks, read_countries, read_incidents, read_updates
-from incidentlens.sources.sink import csv_read_back, remove_own_folder
+from incidentlens.sources.sink import csv_read_back, publish, remove_own_folder
 
 
 def _incidents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,6 +240,16 @@ def success_rate_per_attack_type(spark: SparkSession, source_dir: str) -> DataFr
     return breakdowns.success_rate_per_attack_type(_wide(spark, source_dir))
 
 
+def attack_success_per_target_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attacks and success rate per target category."""
+    return breakdowns.attack_success_per_target_type(_wide(spark, source_dir))
+
+
+def attack_hotspot_cells(spark: SparkSession, source_dir: str, size: float = 0.5) -> DataFrame:
+    """Attacks per cell of latitude and longitude."""
+    return breakdowns.attack_hotspot_cells(_wide(spark, source_dir), size)
+
+
 def suicide_attacks_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly attacks and suicide attacks."""
     return breakdowns.suicide_attacks_per_year(_wide(spark, source_dir))
@@ -454,8 +466,8 @@ def heavy_hitter_cities(spark: SparkSession, source_dir: str, share: float = 0.0
 
 def attack_count_forecast(spark: SparkSession, source_dir: str, horizon: int = 3,
                           window: int = 10) -> DataFrame:
-    """Linear-trend forecast of attacks per country for the next years."""
-    return forecast.attack_count_forecast(_incidents(spark, source_dir), horizon, window)
+    """Damped-trend forecast of attacks per country for the next years."""
+    return forecast.attack_count_forecast(_wide(spark, source_dir), horizon, window)
 
 
 # -- jobs that write cleaned tables ------------------------------------------------------
@@ -497,7 +509,11 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 def _write_keyed(records: DataFrame, output: str) -> None:
     # Range-partitioned and sorted by eventid: every file covers its own
     # eventid range, so lookups and later merges prune files by statistics.
-    records.orderBy("eventid").write.parquet(output)
+    # Written aside and then moved, so that a run that was stopped leaves nothing
+    # in the way of the next one.
+    staging = f"{output}.staging-{uuid.uuid4().hex[:12]}"
+    records.orderBy("eventid").write.parquet(staging)
+    publish(records.sparkSession, staging, output)
 
 
 def dedupe_export(spark: SparkSession, source_dir: str, output: str) -> DataFrame:

@@ -21,7 +21,7 @@ def related_links(attacks: DataFrame) -> DataFrame:
     pieces = (
         attacks.where(F.col("related").isNotNull())
         .select("eventid", F.explode(F.split("related", ",")).alias("piece"))
-        .select("eventid", F.trim("piece").alias("piece"))
+        .select("eventid", F.regexp_replace("piece", r"(?U)^\s+|\s+$", "").alias("piece"))
         .where(F.col("piece").rlike("^[0-9]+$"))
         .select(F.col("eventid").alias("src"), F.col("piece").try_cast("bigint").alias("dst"))
         .where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))

@@ -123,15 +123,16 @@ def dedupe_attack_records(attacks: DataFrame) -> tuple[DataFrame, DataFrame]:
                             *[F.col(c) for c in cols if c != "eventid"]))
     per_id = (
         distinct_rows.groupBy("eventid")
-        .agg(latest.alias("_latest"),
-             F.sum("_copies").alias("copies"),
-             F.count(F.lit(1)).alias("versions"))
+        .agg(latest.alias("_latest"))
     )
     records = per_id.select(*[F.col("eventid") if c == "eventid" else F.col(f"_latest.{c}")
                               for c in cols])
+    # The summary needs no record, only the time of the latest.
     summary = sort_by(
-        per_id.select("eventid", F.col("_latest._at").alias("entered_at"),
-                      F.col("copies").cast("bigint"), "versions"),
+        distinct_rows.groupBy("eventid").agg(
+            F.max("entered_at").alias("entered_at"),
+            F.sum("_copies").cast("bigint").alias("copies"),
+            F.count(F.lit(1)).alias("versions")),
         ["eventid"])
     return records, summary
 

@@ -34,7 +34,9 @@ def csv_scan(spark: SparkSession, path: str, encoding: str = "UTF-8",
     Quoted fields may hold commas, doubled quotes and newlines.  Every column
     is read as a string (no inference, no positional schema): the typed
     projection later picks fields by name.  Empty fields, quoted or not, are
-    NULL.  ``multiline`` must stay on for exports whose text fields hold line
+    NULL.  All files of a folder must have the same header: one whose columns
+    stand in another order is an error that names it, and should be converted by
+    itself.  ``multiline`` must stay on for exports whose text fields hold line
     breaks; it makes each file one split, so a large export should be stored
     as many files (or converted once to Parquet) to be read in parallel.
     Latin-1 exports are read with ``encoding="ISO-8859-1"``.
@@ -45,6 +47,7 @@ def csv_scan(spark: SparkSession, path: str, encoding: str = "UTF-8",
         .option("multiLine", multiline)
         .option("encoding", encoding)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

@@ -17,6 +17,8 @@ CSV_WRITE_OPTIONS = {
 }
 
 CSV_READ_OPTIONS = {
+    # A value that no text holds: an empty string is then not taken for NULL.
+    "nullValue": "\u0001",
     "header": "true",
     "quote": '"',
     "escape": '"',

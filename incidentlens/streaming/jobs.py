@@ -53,6 +53,11 @@ from incidentlens.streaming.tables import SnapshotTable, upsert
 LATE_AFTER_SECONDS = 365 * 86400
 
 
+# A file counts however old it is: by default, one that is a week older than the
+# newest file already read would never be read.
+ANY_AGE = "36500d"
+
+
 # -- sources ------------------------------------------------------------------------
 
 def stream_table(spark: SparkSession, source_dir: str, table: str,
@@ -64,7 +69,7 @@ def stream_table(spark: SparkSession, source_dir: str, table: str,
     """
     path = os.path.join(source_dir, f"{table}.parquet")
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_folder(spark, path):
@@ -75,7 +80,7 @@ def stream_table(spark: SparkSession, source_dir: str, table: str,
 def stream_folder(spark: SparkSession, landing_dir: str, schema,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a landing folder of Parquet files with ``schema``."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
@@ -389,7 +394,8 @@ def _start_merge(spark: SparkSession, source_dir: str, output: str, checkpoint:
 
     def append(batch: DataFrame, batch_id: int) -> None:
         log.commit(batch_id, lambda _prev: _batch_winners(batch))
-        if compact_every and batch_id - (base.latest_id() or -1) >= compact_every:
+        folded = base.latest_id()
+        if compact_every and batch_id - (-1 if folded is None else folded) >= compact_every:
             compact_release_log(spark, output)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
@@ -423,7 +429,8 @@ def compact_release_log(spark: SparkSession, output: str) -> int | None:
     log = SnapshotTable(spark, os.path.join(output, "changes"), keep=None)
     last = log.latest_id()
     bases = SnapshotTable(spark, os.path.join(output, "base"))
-    if last is None or (bases.latest_id() or -1) >= last:
+    folded = bases.latest_id()
+    if last is None or folded is not None and folded >= last:
         return last
     merged = _merged_state(spark, output).orderBy("eventid")
     bases.commit(last, lambda _prev: merged)

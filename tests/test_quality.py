@@ -166,10 +166,10 @@ def test_corrupt_years_do_not_break_jobs(spark):
     assert (2, "bad_date") in reasons and (3, "bad_date") in reasons
     dates = rows(attacks.select(event_date("iyear", "imonth", "iday")).orderBy("eventid"))
     assert dates[1:] == [(None,), (None,)]
-    incidents = attacks.selectExpr("eventid AS incident_id", "iyear AS year",
-                                   "'A' AS country")
+    incidents = attacks.selectExpr("eventid AS incident_id", "iyear AS year", "'A' AS country",
+                                   "timestamp_ntz'2018-05-01' AS entered_at")
     got = rows(forecast.attack_count_forecast(incidents, horizon=1, window=3))
-    assert [(c, y) for c, y, *_ in got] == [("A", 1000000)]
+    assert [(c, y) for c, y, *_ in got] == [("A", 2017)]
 
 
 def test_place_key_uses_unicode_default_lower_case(spark):

@@ -56,6 +56,10 @@ CASES = {
     "top_weapon_per_group": (jobs.top_weapon_per_group, S.TOP_WEAPON_PER_GROUP_SQL),
     "common_target_types": (jobs.common_target_types, S.COMMON_TARGET_TYPES_SQL),
     "victims_by_country": (jobs.victims_by_country, render_sql(S.VICTIMS_BY_COUNTRY_SQL, k=20)),
+    "attack_success_per_target_type": (jobs.attack_success_per_target_type,
+                                       B.ATTACK_SUCCESS_PER_TARGET_TYPE_SQL),
+    "attack_hotspot_cells": (jobs.attack_hotspot_cells,
+                             render_sql(B.ATTACK_HOTSPOT_CELLS_SQL, size=0.5)),
     "attacks_per_country_year": (jobs.attacks_per_country_year, B.ATTACKS_PER_COUNTRY_YEAR_SQL),
     "attacks_per_city_year": (jobs.attacks_per_city_year, B.ATTACKS_PER_CITY_YEAR_SQL),
     "attacks_per_region_year": (jobs.attacks_per_region_year, B.ATTACKS_PER_REGION_YEAR_SQL),
