@@ -298,7 +298,7 @@ def attacks_on_foreign_targets(spark: SparkSession, source_dir: str) -> DataFram
 def group_country_spread_per_decade(spark: SparkSession, source_dir: str,
                                     k: int = 5) -> DataFrame:
     """Countries hit by each decade's k most active groups."""
-    return breakdowns.group_country_spread_per_decade(_incidents(spark, source_dir), k)
+    return breakdowns.group_country_spread_per_decade(_wide(spark, source_dir), k)
 
 
 def region_share_per_decade(spark: SparkSession, source_dir: str) -> DataFrame:
