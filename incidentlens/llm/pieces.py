@@ -42,7 +42,7 @@ UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Characters of a chunk; longer texts are cut.
 CHUNK = 1 << 15
 # Words whose paths a worker remembers, at least; at most twice as many.
-REMEMBERED = 120_000
+REMEMBERED = 50_000
 # Letters at the end of a text that tell most pieces that can end it.
 TAIL = 4
 # Longer words are rare and would need too deep a recursion.
