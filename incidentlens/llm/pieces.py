@@ -15,15 +15,18 @@ path of the whole document goes through, and each chunk then traces its own
 part back between two known states.
 
 No piece goes on past the end of a word, so all paths meet there.  That keeps
-the matrices small and lets workers remember the paths of frequent words.
+the matrices small and lets workers remember the paths of frequent words.  Within
+a word, a BPE model has only one path; it is found by merging, for all new words
+of a batch at once.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,32 +44,15 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Characters of a chunk; longer texts are cut.
 CHUNK = 1 << 15
-# Words whose paths a worker remembers, at least; at most twice as many.
-REMEMBERED = 50_000
-# Letters at the end of a text that tell most pieces that can end it.
-TAIL = 4
-# Longer words are rare and would need too deep a recursion.
+# Words whose paths a worker remembers before it starts afresh.
+REMEMBERED = 100_000
+# Longer words are rare and would widen the table in which words are merged.
 LONG_WORD = 100
+# Words merged at a time.
+WORDS_AT_ONCE = 4096
 UNKNOWN_PENALTY = 10.0
 
 
-class Memory(dict):
-    """Results of a function of strings.  Those not asked for lately are forgotten."""
-
-    def __init__(self, function):
-        self.function, self.older = function, {}
-
-    def __missing__(self, text: str):
-        found = self.older.get(text)
-        if found is None:
-            found = self.function(text)
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        self[text] = found
-        return found
-
-
 class Vocabulary:
     """Pieces, scores and the rules of one model file."""
 
@@ -98,10 +84,40 @@ class Vocabulary:
         self.longest = max(map(len, self.ids), default=1)
         self.begins = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
         self.worst = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self.endings = {p[n:] for p in self.ids for n in range(len(p))}
         self.allowed: dict[tuple[str, str], bool] = {}
-        self.lasts, self.paths = Memory(self.last_piece), Memory(self.path)
-        self.tails = Memory(self.tail_pieces)
+        self.paths: dict[str, bytes] = {}
+        if self.bpe:
+            self._list_merges()
+
+    def _list_merges(self) -> None:
+        """Number all symbols (pieces, then letters that are none) and list which
+        pairs of them make a piece."""
+        self.letters = np.arange(0x110000, dtype=np.int32) + len(self.sizes)
+        self.nothing = len(self.sizes) + len(self.letters)
+        merits = np.full(len(self.sizes) + 1, -np.inf, np.float32)
+        for piece, number in self.ids.items():
+            merits[number] = self.scores[piece]
+            if len(piece) == 1:
+                self.letters[ord(piece)] = number
+        pairs = {}
+        for piece, number in self.ids.items():
+            for at in range(1, len(piece)):
+                left, right = self._symbol(piece[:at]), self._symbol(piece[at:])
+                if left is not None and right is not None:
+                    pairs[left * (self.nothing + 1) + right] = number
+        # The last pair cannot occur, so every search ends on a valid place.
+        self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
+        self.results = np.array([*map(pairs.get, sorted(pairs)), -1], np.int32)
+        self.merits = merits
+
+    def _symbol(self, text: str) -> int | None:
+        return int(self.letters[ord(text)]) if len(text) == 1 else self.ids.get(text)
+
+    def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The pieces that pairs of symbols make, or -1."""
+        pairs = left * np.int64(self.nothing + 1) + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.results[at], np.int32(-1))
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours, best piece first, until no merge is a piece."""
@@ -163,57 +179,64 @@ class Vocabulary:
             at, key = step
         return np.array(found[::-1], np.int32).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The best path of a text that starts and ends at borders of words."""
-        return b"".join(map(self.paths.__getitem__, UNIT.findall(text)))
-
-    def tail_pieces(self, tail: str) -> tuple[list[str], bool]:
-        """Pieces that can end a text with this tail, longest first, and whether
-        longer ones than the tail might."""
-        found = []
-        for start in range(len(tail) - 1, -1, -1):
-            piece = tail[start:]
-            if piece in self.ids or start == len(tail) - 1:
-                found.append(piece)
-            if piece not in self.endings:
-                return found[::-1], False
-        return found[::-1], True
-
-    def last_piece(self, text: str) -> str:
-        """The piece that ends the only BPE path of a text; beginnings recur in
-        many words, so their last pieces are remembered."""
-        found, more = self.tails[text[-TAIL:]]
-        size = TAIL
-        while more and size < len(text):
-            size += 1
-            piece = text[-size:]
-            more = piece in self.endings
-            if piece in self.ids:
-                found = [piece, *found]
-        for piece in found:
-            before = text[:-len(piece)]
-            last = self.lasts[before] if before else ""
-            fits = self.allowed.get((last, piece))
-            if fits or fits is None and self.weight(last, piece) is not None:
-                return piece
-        raise ValueError(f"no path through {text!r}")
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The best paths of texts that start and end at borders of words."""
+        words = [UNIT.findall(text) for text in texts]
+        if len(self.paths) > REMEMBERED:
+            self.paths.clear()
+        new = set(chain.from_iterable(words)).difference(self.paths)
+        short = sorted((w for w in new if self.bpe and len(w) <= LONG_WORD), key=len)
+        for at in range(0, len(short), WORDS_AT_ONCE):
+            some = short[at:at + WORDS_AT_ONCE]
+            self.paths.update(zip(some, self.merge(some)))
+        self.paths.update((word, self.path(word)) for word in new.difference(short))
+        return [b"".join(map(self.paths.__getitem__, found)) for found in words]
+
+    def merge(self, words: list[str]) -> Iterator[bytes]:
+        """The BPE paths of words, shortest word first: in every word at once, the
+        best pair of neighbours merges until no pair makes a piece."""
+        sizes = np.array([len(word) for word in words])
+        symbols = np.full((len(words), sizes[-1] + 1), self.nothing, np.int32)
+        symbols[np.arange(sizes[-1] + 1) < sizes[:, None]] = self.letters[
+            np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        done, rows = symbols.copy(), np.arange(len(words))
+        joined = self._joined(symbols[:, :-1], symbols[:, 1:])
+        while len(rows):
+            at = self.merits[joined].argmax(1)
+            piece = joined[np.arange(len(rows)), at]
+            more = piece >= 0
+            done[rows[~more], :symbols.shape[1]] = symbols[~more]
+            done[rows[~more], symbols.shape[1]:] = self.nothing
+            rows, at, piece = rows[more], at[more], piece[more]
+            # The right neighbour goes and all after it move up.
+            each, stays = np.arange(len(rows)), np.repeat(more[:, None], symbols.shape[1], 1)
+            stays[np.flatnonzero(more), at + 1] = False
+            symbols = symbols[stays].reshape(len(rows), symbols.shape[1] - 1)
+            joined = joined[stays[:, 1:]].reshape(len(rows), joined.shape[1] - 1)
+            symbols[each, at] = piece
+            before = np.maximum(at - 1, 0)
+            joined[each, before] = self._joined(symbols[each, before], piece)
+            joined[each, at] = self._joined(piece, symbols[each, at + 1])
+        return self._paths_of(done)
+
+    def _paths_of(self, symbols: np.ndarray) -> Iterator[bytes]:
+        """Rows of symbols as piece numbers; letters that are no piece are spelled."""
+        used = symbols != self.nothing
+        flat, first = symbols[used], np.cumsum(used.sum(1)) - used.sum(1)
+        times, odd = np.ones(len(flat), np.int64), flat >= len(self.sizes)
+        letters = [self._spelled(chr(c))[::-1] for c in (flat[odd] - len(self.sizes)).tolist()]
+        times[odd] = [len(spelled) for spelled in letters]
+        numbers = np.repeat(flat, times).astype(np.int32)
+        numbers[np.repeat(odd, times)] = [*chain.from_iterable(letters)]
+        ends = 4 * np.cumsum(np.add.reduceat(times, first))
+        data = numbers.tobytes()
+        return (data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))
 
     def path(self, word: str) -> bytes:
         """The best path of one word."""
-        if not self.bpe or len(word) > LONG_WORD:
-            table = self.best(word, 0, "", len(word))
-            key = max(table[-1], key=lambda k: table[-1][k][0])
-            return self.numbers(word, table, len(word), key)
-        found: list[int] = []
-        piece = self.last_piece(word)
-        while word:
-            if piece in self.ids:
-                found.append(self.ids[piece])
-            else:
-                found += self._spelled(piece)
-            word = word[:-len(piece)]
-            piece = self.lasts[word] if word else ""
-        return array("i", found[::-1]).tobytes()
+        table = self.best(word, 0, "", len(word))
+        key = max(table[-1], key=lambda k: table[-1][k][0])
+        return self.numbers(word, table, len(word), key)
 
     def _spelled(self, letter: str) -> list[int]:
         """A character that is no piece: its bytes, last one first, or unknown."""
@@ -250,8 +273,8 @@ class Vocabulary:
     def transfer(self, text: str, cut: int, stop: int) -> list[dict]:
         """The matrix of a chunk: weights between states at its cuts."""
         matrix = []
-        # All paths meet at the first border and part only after the last one.
-        meet, part = _borders(text, cut + self.longest, stop)
+        # No piece crosses a border: all paths meet at the first and part after the last.
+        meet, part = _borders(text, cut, stop)
         middle = self._weigh(text[meet:part]) if meet < part else 0.0
         tail = self.best(text[part:], 0, "", stop - part) if meet < part else []
         for over, last in self.entries(text, cut):
@@ -277,12 +300,12 @@ class Vocabulary:
     def trace(self, text: str, cut: int, stop: int, enter: tuple, leave: tuple) -> bytes:
         """The pieces of a chunk between the states at its cuts."""
         begin, end = cut + enter[0], stop + leave[0]
-        meet, part = _borders(text, cut + self.longest, stop)
+        meet, part = _borders(text, cut, stop)
         if meet >= part:
             return self.numbers(text, self.best(text, begin, enter[1], stop), end, leave[1])
         head = self.best(text[:meet], begin, enter[1], meet)
         tail = self.best(text[part:], 0, "", stop - part)
-        return (self.numbers(text, head, meet, "") + self.encode(text[meet:part])
+        return (self.numbers(text, head, meet, "") + self.encode([text[meet:part]])[0]
                 + self.numbers(text[part:], tail, end - part, leave[1]))
 
 
@@ -364,9 +387,9 @@ def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "tex
 
     def encode(stream):
         vocabulary = _vocabulary(shared.value)
-        for batch in batches(stream, 512):
-            paths = [vocabulary.encode(vocabulary.prefix + text.replace(" ", SPACE))
-                     if text else b"" for text in batch.column(at).to_pylist()]
+        for batch in batches(stream, 128):
+            paths = vocabulary.encode([vocabulary.prefix + text.replace(" ", SPACE)
+                                       if text else "" for text in batch.column(at).to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns, _integers(paths)],
                                              names=schema.names)
 
