@@ -23,6 +23,7 @@ from incidentlens.plans import (
     forecast,
     gallery,
     links,
+    patterns,
     quality,
     releases,
     studies,
@@ -311,6 +312,22 @@ def attribution_uncertainty_per_group(spark: SparkSession, source_dir: str) -> D
     return breakdowns.attribution_uncertainty_per_group(_wide(spark, source_dir))
 
 
+def country_attack_surges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each country's monthly attacks, with the months in which violence surged."""
+    return patterns.country_attack_surges(read_attacks(spark, source_dir),
+                                          read_countries(spark, source_dir))
+
+
+def group_attack_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every named group's runs of attacks without a long pause."""
+    return patterns.group_attack_campaigns(read_attacks(spark, source_dir))
+
+
+def suggest_perpetrator_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most likely group of every attack, learned from the attributed ones."""
+    return patterns.suggest_perpetrator_groups(read_attacks(spark, source_dir))
+
+
 # -- data quality and releases ------------------------------------------------------
 
 def validate_attack_records(spark: SparkSession, source_dir: str) -> DataFrame:
