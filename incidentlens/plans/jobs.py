@@ -328,6 +328,11 @@ def suggest_perpetrator_groups(spark: SparkSession, source_dir: str) -> DataFram
     return patterns.suggest_perpetrator_groups(read_attacks(spark, source_dir))
 
 
+def near_repeat_attacks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every attack, how many others struck close by in the weeks before it."""
+    return patterns.near_repeat_attacks(read_attacks(spark, source_dir))
+
+
 # -- data quality and releases ------------------------------------------------------
 
 def validate_attack_records(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Patterns over time: surges of violence, campaigns of groups, likely perpetrators.
+"""Patterns of attacks: surges, campaigns, repeats close by, and likely perpetrators.
 
 Records are first combined into counts or days per country or group.  Windows
 run over these small tables only, so a country or group that holds a large part
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from incidentlens.operators.ranking import sort_by
 
+EARTH_RADIUS_KM = 6371.0
+
 
 def event_date() -> Column:
     """The day of the attack, or NULL if its parts are not a calendar date."""
@@ -121,3 +123,58 @@ def suggest_perpetrator_groups(attacks: DataFrame, least: int = 5) -> DataFrame:
     return found.withColumn("best", best).select(
         "eventid", "known_group", F.col("best.name").alias("suggested_group"),
         F.col("best.share").alias("confidence"))
+
+
+def _distance_km(a: str, b: str) -> Column:
+    """Great-circle distance between the places of two joined tables."""
+    lat_a, lat_b = F.radians(f"{a}.latitude"), F.radians(f"{b}.latitude")
+    turn = F.radians(F.col(f"{b}.longitude") - F.col(f"{a}.longitude"))
+    half = (F.pow(F.sin((lat_b - lat_a) / 2), 2)
+            + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin(turn / 2), 2))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def near_repeat_attacks(attacks: DataFrame, distance: float = 10.0,
+                        period: int = 30) -> DataFrame:
+    """For every attack, how many others struck within ``distance`` km in the
+    ``period`` days before it, and how many days ago the last one did.
+
+    Attacks without a valid day or place are left out.  Attacks of one place and
+    day are counted once and compared as one.  Places are compared only within
+    cubes of space around them and spans of time, which needs no care at the
+    poles or at the 180th meridian.
+    """
+    place = ["day", "latitude", "longitude"]
+    used = (attacks.select("eventid", event_date().alias("day"), "latitude", "longitude")
+            .where(F.col("day").isNotNull() & F.col("latitude").between(-90, 90)
+                   & F.col("longitude").between(-180, 180)).distinct())
+    # Records of an attack can differ in place or day; such an attack stands by itself.
+    differs = F.count("*").over(Window.partitionBy("eventid")) > 1
+    used = used.withColumn("key", F.when(differs, F.col("eventid").cast("string"))
+                           .otherwise(F.concat_ws("/", *place)))
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    visits = used.groupBy("key", *place).agg(F.count("*").alias("n")).withColumns(
+        {axis: value * EARTH_RADIUS_KM for axis, value in axes.items()})
+
+    side, span, reach = 4 * distance, 2 * period, 1.001 * distance
+    number = F.unix_date("day")
+    earlier = visits.withColumns({f"cell_{a}": F.floor(F.col(a) / side) for a in axes}
+                                 | {"cell_t": F.floor(number / span)})
+    later = visits.withColumn("cell_t", F.explode(F.sequence(
+        F.floor((number - period) / span), F.floor((number - 1) / span))))
+    for a in axes:
+        later = later.withColumn(f"cell_{a}", F.explode(F.sequence(
+            F.floor((F.col(a) - reach) / side), F.floor((F.col(a) + reach) / side))))
+    cells = ["cell_t", *(f"cell_{a}" for a in axes)]
+    same_cell = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in cells]
+    days = F.date_diff("a.day", "b.day")
+    pairs = later.alias("a").join(earlier.alias("b"), same_cell).where(
+        days.between(1, period) & (F.col("a.key") != F.col("b.key"))
+        & (_distance_km("a", "b") <= distance))
+    near = (pairs.groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other"))
+            .agg(F.max("b.n").alias("n"), F.min(days).alias("days"))
+            .groupBy("key").agg(F.sum("n").alias("near_attacks"),
+                                F.min("days").alias("days_since_last")))
+    return used.select("eventid", "key").distinct().join(near, "key", "left").select(
+        "eventid", F.coalesce("near_attacks", F.lit(0)).alias("near_attacks"), "days_since_last")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
+import math
+import random
+from datetime import date, timedelta
 
 from incidentlens.plans import jobs, patterns
 from tests.conftest import data_dir, rows
@@ -54,3 +56,33 @@ def test_suggestions_match_the_most_frequent_group_of_the_country(spark):
         SELECT sum(most) / sum(total)
         FROM (SELECT max(n) AS most, sum(n) AS total FROM counts GROUP BY country)""").first()[0]
     assert found >= 0.75 * frequent, (found, frequent)
+
+
+def test_near_repeats_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(5)
+    centres = [(0.0, 179.99), (0.0, -179.99), (89.98, 10.0), (89.98, -170.0), (48.0, 2.0)]
+    records = [(400, date(2001, 1, 1), None, 2.0), (401, date(2001, 1, 1), 48.0, 181.0)]
+    for i in range(400):
+        lat, lon = rng.choice(centres)
+        if i % 3:
+            lat, lon = lat - rng.random() / 5, max(-180.0, min(180.0, lon + rng.random() / 5))
+        # Some attacks have records of different days and places.
+        records.append((i % 370, date(2001, 1, 1) + timedelta(rng.randrange(150)), lat, lon))
+    table = spark.createDataFrame(
+        [(e, d.year, d.month, d.day, lat, lon) for e, d, lat, lon in records + records[:50]],
+        "eventid long, iyear int, imonth int, iday int, latitude double, longitude double")
+
+    def kilometres(a, b):
+        (p, q), (r, s) = ([math.radians(v) for v in x[2:]] for x in (a, b))
+        h = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2
+        return 2 * 6371 * math.asin(math.sqrt(h))
+
+    near = {r[0]: {} for r in records[2:]}
+    for a in records[2:]:
+        for b in records[2:]:
+            days = (a[1] - b[1]).days
+            if a[0] != b[0] and 1 <= days <= 30 and kilometres(a, b) <= 10:
+                near[a[0]][b[0]] = min(days, near[a[0]].get(b[0], days))
+    expected = {e: (len(o), min(o.values(), default=None)) for e, o in near.items()}
+    assert sum(n for n, _ in expected.values()) > 100
+    assert {r[0]: r[1:] for r in rows(patterns.near_repeat_attacks(table))} == expected
