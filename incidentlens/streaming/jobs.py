@@ -396,7 +396,7 @@ def _start_merge(spark: SparkSession, source_dir: str, output: str, checkpoint:
         log.commit(batch_id, lambda _prev: _batch_winners(batch))
         folded = base.latest_id()
         if compact_every and batch_id - (-1 if folded is None else folded) >= compact_every:
-            compact_release_log(spark, output)
+            compact_release_log(spark, output, base)
 
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
     if once:
@@ -417,18 +417,20 @@ def current_records(spark: SparkSession, output: str) -> DataFrame:
     return state.where(~F.coalesce(F.col("last_deleted"), F.lit(False))).drop("last_deleted")
 
 
-def compact_release_log(spark: SparkSession, output: str) -> int | None:
+def compact_release_log(spark: SparkSession, output: str,
+                        bases: SnapshotTable | None = None) -> int | None:
     """Fold the change log into a new base snapshot of ``updates_stream_merge``.
 
     The new base is the merged state (deleted records kept as tombstones, so
     an older change arriving later cannot revive them), sorted by eventid and
     tagged with the last log batch it contains; later reads fold only newer
-    batches.  Log folders are kept.  Returns that batch id (None if the log
-    is empty).
+    batches.  Log folders are kept.  A caller that compacts again and again passes
+    the same ``bases`` each time, which removes those it wrote but for the newest
+    two.  Returns that batch id (None if the log is empty).
     """
     log = SnapshotTable(spark, os.path.join(output, "changes"), keep=None)
     last = log.latest_id()
-    bases = SnapshotTable(spark, os.path.join(output, "base"))
+    bases = bases or SnapshotTable(spark, os.path.join(output, "base"))
     folded = bases.latest_id()
     if last is None or folded is not None and folded >= last:
         return last

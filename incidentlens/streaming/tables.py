@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,26 +38,24 @@ class SnapshotTable:
         self.keep = None if keep is None else max(2, keep)
         self._written: list[str] = []
 
+    def _newest_first(self) -> Iterator[tuple[int, str]]:
+        """Committed folders with their batch ids; each is checked when asked for."""
+        fs, hpath = hadoop_path(self.spark, self.path)
+        found = []
+        for status in fs.listStatus(hpath) if fs.exists(hpath) else []:
+            m = _NAME.match(status.getPath().getName())
+            if m and status.isDirectory():
+                found.append((int(m.group(1)), status.getPath().toString()))
+        for batch_id, folder in sorted(found, reverse=True):
+            if fs.exists(hadoop_path(self.spark, folder + "/_SUCCESS")[1]):
+                yield batch_id, folder
+
     def committed(self) -> dict[int, str]:
         """Committed snapshot folders by batch id."""
-        fs, hpath = hadoop_path(self.spark, self.path)
-        if not fs.exists(hpath):
-            return {}
-        out: dict[int, str] = {}
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            m = _NAME.match(name)
-            if not m or not status.isDirectory():
-                continue
-            folder = status.getPath().toString()
-            _, marker = hadoop_path(self.spark, folder + "/_SUCCESS")
-            if fs.exists(marker):
-                out.setdefault(int(m.group(1)), folder)
-        return out
+        return dict(self._newest_first())
 
     def latest_id(self) -> int | None:
-        ids = self.committed()
-        return max(ids) if ids else None
+        return next((batch_id for batch_id, _ in self._newest_first()), None)
 
     def read(self) -> DataFrame | None:
         """The newest committed snapshot, or None before the first commit."""

@@ -207,6 +207,8 @@ def test_merge_compacts_itself_every_few_batches(spark, scratch):
     got = rows(streams.updates_stream_merge(spark, folder, out, ckpt, max_files_per_trigger=1,
                                             compact_every=2))
     assert SnapshotTable(spark, os.path.join(out, "base")).latest_id() >= 1
+    # The first base and one per compaction were written; the newest two stay.
+    assert len(SnapshotTable(spark, os.path.join(out, "base")).committed()) == 2
     want = rows(releases.apply_release_updates(attacks, updates).select(
         "eventid", "iyear", "gname", "nkill", "nwound", "last_changed_at").orderBy("eventid"))
     assert got == want
