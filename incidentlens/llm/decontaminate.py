@@ -4,8 +4,9 @@ Spaced seeds: each mask reads some of the next few words and ignores others,
 so a replaced word does not hide a passage.  The masked hashes of documents
 and test items are joined; around every hit the two texts are compared word
 by word, and the longest stretch that agrees in at least four of five words
-counts as an overlap.  Together the three masks hit every stretch of 13 to 20
-words in which up to a fifth of the words were replaced.
+counts as an overlap.  Together the masks hit every stretch of 13 words or more
+in which up to a fifth of the words were replaced; shorter test items have masks
+of their own that do the same from seven words on.
 
 The test set is the small side.  It is read in blocks of bounded size, each of
 which is sent to all tasks; documents are read once per block and not shuffled.
@@ -25,8 +26,11 @@ from incidentlens.llm.bits import has_bit
 from incidentlens.llm.words import batches, mix, split_words
 
 # 1: the word is read, 0: it is ignored.
-MASKS = ("1111011", "1111101", "10010001111")
+MASKS = ("1110111", "10110010011", "11010000111")
 MIN_WORDS = 13
+# For test items of fewer words, down to the shortest that can be told apart.
+SHORT_MASKS = ("11111", "111011", "1101011", "1111001")
+SHORTEST = 7
 # Words that must agree for each replaced one: four of five.
 PER_REPLACED = 4
 # Test text held by a task at once.
@@ -62,8 +66,15 @@ class TestBlock:
         words = split_words(pa.array(texts, pa.string()))
         self.ids, self.words, self.first = ids, words.hashes, words.first
         self.tables = []
-        for mask in MASKS:
+        sizes = np.diff(words.first)
+        short = sizes < MIN_WORDS
+        for mask, fit in [*((mask, ~short) for mask in MASKS),
+                          *((mask, short & (sizes >= SHORTEST)) for mask in SHORT_MASKS)]:
+            if not fit.any():
+                continue
             hashes, at = seeds(words.hashes, words.first, mask)
+            own = fit[np.searchsorted(words.first, at, "right") - 1]
+            hashes, at = hashes[own], at[own]
             order = np.argsort(hashes, kind="stable")
             bits = np.zeros(1 << max(4, (len(at) // 2).bit_length()), np.uint64)
             place = hashes & np.uint64(len(bits) * 64 - 1)
@@ -72,7 +83,7 @@ class TestBlock:
 
     def alignments(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Distinct (text, item, shift) in which a seed of both agrees."""
-        found = []
+        found = [np.zeros((0, 3), np.int64)]
         for mask, bits, hashes, places in self.tables:
             own, at = seeds(words, first, mask)
             maybe = has_bit(bits, own)
@@ -97,12 +108,14 @@ class TestBlock:
             test = test[start - shift:]
             same = own[start:start + len(test)] == test[:len(own) - start]
             total = np.concatenate([[0], np.cumsum(np.where(same, 1, -PER_REPLACED))])
-            gain = total - np.minimum.accumulate(total)
-            end = int(gain.argmax())
-            begin = int(total[:end + 1].argmin())
+            # For each end, the earliest begin from which enough words agree.
+            begins = np.searchsorted(-np.minimum.accumulate(total), -total)
+            end = int((np.arange(len(total)) - begins).argmax())
+            begin = int(begins[end])
             least = min(min_words, int(self.first[item + 1] - self.first[item]))
             if end - begin >= least:
-                yield text, item, start + begin, start + end, int(same[begin:end].sum())
+                agree = start + begin + np.flatnonzero(same[begin:end])
+                yield text, item, int(agree[0]), int(agree[-1]) + 1, len(agree)
 
 
 def test_blocks(tests: DataFrame, id_col: str, text_col: str,
@@ -127,11 +140,12 @@ def benchmark_overlaps(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id"
     """Every overlap of a document with a test item.
 
     Returns ``id_col, item_col, start_word, end_word, matches``: the words of
-    the document that overlap and how many of them agree.  Items shorter than
-    ``min_words`` must overlap whole; those of under seven words carry too
-    little text to be told apart and are never found.  NULL and empty texts
-    overlap nothing, rows are judged one by one (repeated rows give repeated
-    results), and other columns are ignored.
+    the document that overlap, from the first to the last that agrees, and how
+    many of them agree.  Replaced words at the ends count towards ``min_words``.
+    Items shorter than ``min_words`` must overlap whole; those of under seven
+    words carry too little text to be told apart and are never found.  NULL and
+    empty texts overlap nothing, rows are judged one by one (repeated rows give
+    repeated results), and other columns are ignored.
     """
     schema = T.StructType([
         T.StructField(id_col, docs.schema[id_col].dataType),

@@ -138,3 +138,23 @@ def test_passages_survive_replaced_words(spark):
         assert kept.columns == docs.columns
         assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5, 6]
     assert benchmark_overlaps(docs, tests.limit(0)).count() == 0
+
+
+def test_any_fifth_of_a_passage_may_be_replaced(spark):
+    rng, items, texts = random.Random(5), [], []
+    for n in range(7, 41):
+        for _ in range(12):
+            item = words(n, 1000 + len(items))
+            changed = list(item)
+            for at in rng.sample(range(n), n // 5):
+                changed[at] = f"other{at}"
+            texts.append((len(items), " ".join(words(20, 9000 + len(items)) + changed + ["end"])))
+            items.append((len(items), " ".join(item)))
+    # Three of 15 words: every way to replace them.
+    item = words(15, 7)
+    for gone in combinations(range(15), 3):
+        texts.append((len(texts), " ".join("other" if i in gone else w for i, w in enumerate(item))))
+    items.append((-1, " ".join(item)))
+    tests = spark.createDataFrame(items, "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_overlaps(table(spark, texts), tests).collect()}
+    assert found == {(i, i if i < len(items) - 1 else -1) for i in range(len(texts))}
