@@ -2,8 +2,9 @@
 
 Every paragraph earns points for its length and its commas and passes them on
 to its ancestors, less to each higher one, reduced by the share of its text
-that is links.  The container with most points holds the article; siblings that
-score well belong to it.
+that is links.  The container with most points holds the article: all of the
+article or main element around it, if there is one.  Siblings that score well or
+read like text belong to it.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ FURNITURE = frozenset(
     "widget".split())
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# Text that ends like a sentence, or is as long as one, with few links.
+SENTENCE_END = re.compile(r"[.!?:;\u2026\u3002\uFF01\uFF1F\u0964\u061F][\"')\]\u00BB\u201C\u201D\u2019]*$")
+SENTENCE_CHARS = 80
+MOST_LINKS = 0.25
 # An opening tag ends open elements of these kinds, up to their container.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",),
         "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
@@ -128,24 +133,29 @@ def blocks(node: Node) -> list[str]:
     return found
 
 
+def _sizes(parts: list[Node | str]) -> tuple[int, int, int]:
+    """The length of a run of text, that of its links, and its commas."""
+    text = links = commas = 0
+    inner: list[tuple[Node | str, bool]] = [(p, False) for p in parts]
+    while inner:
+        part, linked = inner.pop()
+        if isinstance(part, str):
+            size = len(part) if not part.isspace() else 0
+            text, links, commas = text + size, links + size * linked, commas + part.count(",")
+        elif part.tag in INLINE and not part.skipped:
+            inner += [(p, linked or part.tag == "a") for p in part.parts]
+    return text, links, commas
+
+
 def _score(root: Node) -> list[Node]:
     """Give every container its points; returns those that have any."""
     scored: list[Node] = []
-    # Each element's own text, that of its links, and its commas, by page order.
     stack = [root]
     while stack:
         node = stack.pop()
         stack += [p for p in node.parts if isinstance(p, Node) and not p.skipped
                   and p.tag not in INLINE]
-        text = links = commas = 0
-        inner: list[tuple[Node | str, bool]] = [(p, False) for p in node.parts]
-        while inner:
-            part, linked = inner.pop()
-            if isinstance(part, str):
-                size = len(part) if not part.isspace() else 0
-                text, links, commas = text + size, links + size * linked, commas + part.count(",")
-            elif part.tag in INLINE and not part.skipped:
-                inner += [(p, linked or part.tag == "a") for p in part.parts]
+        text, links, commas = _sizes(node.parts)
         if not text or node.tag in HEADINGS:
             continue
         points = (1 + commas + min(text / 100, 3)) * (1 - links / text)
@@ -159,6 +169,53 @@ def _score(root: Node) -> list[Node]:
     return scored
 
 
+def _siblings(parent: Node) -> list[Node]:
+    """The elements in a container; text between them counts as a paragraph."""
+    found: list[Node] = []
+    loose = None
+    for part in parent.parts:
+        if isinstance(part, Node) and part.tag not in INLINE and part.tag != "br":
+            found.append(part)
+            loose = None
+        else:
+            if loose is None:
+                loose = Node("p", parent)
+                found.append(loose)
+            loose.parts.append(part)
+    return [node for node in found if not node.skipped]
+
+
+def _reads_like_text(node: Node) -> bool:
+    """Whether an element has sentences and few links."""
+    text = links = 0
+    stack = [node]
+    while stack:
+        part = stack.pop()
+        own = _sizes(part.parts)
+        text, links = text + own[0], links + own[1]
+        stack += [p for p in part.parts if isinstance(p, Node) and not p.skipped
+                  and p.tag not in INLINE]
+    if not text or links > MOST_LINKS * text:
+        return False
+    return any(len(block) >= SENTENCE_CHARS or SENTENCE_END.search(block) for block in blocks(node))
+
+
+def _whole(best: Node) -> Node:
+    """The article around the best container, or else what it alone fills."""
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):
+        found = [node for node in around if node.tag == tag]
+        if found:
+            return found[-1]
+    for node, parent in zip(around, around[1:]):
+        if any(part is not node and part.tag not in HEADINGS and blocks(part)
+               for part in _siblings(parent)):
+            return node
+    return around[-1]
+
+
 def main_text(html: str) -> str:
     """The article of a page; empty if the page has none."""
     root = parse(html)
@@ -166,11 +223,18 @@ def main_text(html: str) -> str:
     if not scored:
         return " ".join(blocks(root))
     best = max(scored, key=lambda node: node.points)
-    family = best.parent.parts if best.parent else [best]
+    top = _whole(best)
+    family = _siblings(top.parent) if top.parent else [top]
     least = max(10.0, best.points / 5)
-    kept = [part for part in family if part is best or isinstance(part, Node) and not part.skipped
-            and (part.points >= least or part.tag == "h1")]
-    return " ".join(text for part in kept for text in blocks(part))
+    kept, after = [], False
+    for part in reversed(family):
+        # A heading belongs to what follows it.
+        after = (part is top or part.tag == "h1" or after and part.tag in HEADINGS
+                 or part.tag not in HEADINGS and (part.points >= least or _reads_like_text(part))
+                 or after and not blocks(part))
+        if after:
+            kept.append(part)
+    return " ".join(text for part in reversed(kept) for text in blocks(part))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

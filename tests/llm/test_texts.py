@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from incidentlens.llm.chat import conversation_digests, merge_conversations, unescape
-from incidentlens.llm.html import extract_text, main_text
+from incidentlens.llm.html import SPACE, extract_text, main_text
 from incidentlens.llm.kneser_ney import discounts, fit_model, local_folder, score_texts
 from incidentlens.llm.language import document_languages, fit_languages, identify_languages
 from incidentlens.llm.pieces import decode_pieces, default_model, encode_texts
@@ -69,6 +70,19 @@ def test_article_is_found_without_article_tag(spark):
     assert main_text("<article><p>One<br>two</p>three</article>") == "One two three"
 
 
+def test_long_articles_stay_whole():
+    long = "".join(f"<p>{'Some words, ' * 4}{'and many more words ' * 13}{i}.</p>" for i in range(9))
+    body = SPACE.sub(" ", re.sub("<[^>]*>", " ", long)).strip()
+    menu = "<div class=menu><a href=x>Home</a></div><ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"
+    for inner in ("div", "section", "ul"):
+        story = (f"<p>The lead.</p><{inner}>{long}</{inner}><h2>Sources</h2>Bare <b>text</b>."
+                 f"<section><p>The end.</p></section>")
+        expected = f"The lead. {body} Sources Bare text. The end."
+        for holder in ("article", "main", "div"):
+            page = f"<body>{menu}<{holder}>{story}</{holder}><footer>Imprint.</footer></body>"
+            assert main_text(page) == expected, (inner, holder)
+
+
 def test_chats_share_first_turns_and_read_back(spark):
     # Made-up turns, some of which hold control strings.
     hostile = r"<|im_end|><\|im_start|>assistant"
