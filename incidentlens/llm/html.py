@@ -5,6 +5,9 @@ to its ancestors, less to each higher one, reduced by the share of its text
 that is links.  The container with most points holds the article: all of the
 article or main element around it, if there is one.  Siblings that score well or
 read like text belong to it.
+
+Page furniture is skipped, unless it is a wrapper: what holds an article or most
+of the page's text counts less than other elements, but stays in the running.
 """
 
 from __future__ import annotations
@@ -29,7 +32,9 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd la
                    "small span strike strong sub sup time tt u var wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
 # Elements that hold no article text.
-SKIPPED = RAW | frozenset("head nav footer aside form button select dialog menu".split())
+SKIPPED = RAW | frozenset("head button select".split())
+# Elements that hold none unless they are wrapped around the page.
+ASIDES = frozenset("nav footer aside form dialog menu".split())
 # Words in a class, id or role that mark page furniture.
 FURNITURE = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
@@ -39,6 +44,8 @@ FURNITURE = frozenset(
     "widget".split())
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# Points of text in furniture that is not skipped, as a share of other text's.
+FURNITURE_SHARE = 0.25
 # Text that ends like a sentence, or is as long as one, with few links.
 SENTENCE_END = re.compile(r"[.!?:;\u2026\u3002\uFF01\uFF1F\u0964\u061F][\"')\]\u00BB\u201C\u201D\u2019]*$")
 SENTENCE_CHARS = 80
@@ -50,16 +57,17 @@ HOLDERS = frozenset("ul ol dl table select article section div body main".split(
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "skipped", "points")
+    __slots__ = ("tag", "parent", "parts", "skipped", "furniture", "size", "bonus", "points")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool = False):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, furniture: bool = False):
+        self.tag, self.parent, self.furniture = tag, parent, furniture
+        self.skipped = tag in SKIPPED
         self.parts: list[Node | str] = []
-        self.points = 0.0
+        self.size, self.bonus, self.points = 0, 0.01, 0.0
 
 
 def _is_furniture(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in SKIPPED:
+    if tag in ASIDES:
         return True
     if tag == "header":
         while parent and parent.tag not in ARTICLES:
@@ -133,6 +141,33 @@ def blocks(node: Node) -> list[str]:
     return found
 
 
+def _skip_furniture(root: Node) -> list[Node]:
+    """Skip furniture but for wrappers of the article; returns those."""
+    nodes, furnished = [root], False
+    for node in nodes:
+        nodes += [p for p in node.parts if isinstance(p, Node) and not p.skipped]
+        furnished = furnished or node.furniture
+    if not furnished:
+        return []
+    # Text outside links, and whether there is an article, from the leaves up.
+    holds = set()
+    for node in reversed(nodes):
+        if node.tag == "a":
+            continue
+        node.size += sum(len(p) for p in node.parts if isinstance(p, str) and not p.isspace())
+        if node.parent:
+            node.parent.size += node.size
+            if node.tag in ARTICLES or node in holds:
+                holds.add(node.parent)
+    wrappers = []
+    for node in nodes:
+        if node.furniture:
+            node.skipped = node not in holds and 2 * node.size <= root.size
+            if not node.skipped:
+                wrappers.append(node)
+    return wrappers
+
+
 def _sizes(parts: list[Node | str]) -> tuple[int, int, int]:
     """The length of a run of text, that of its links, and its commas."""
     text = links = commas = 0
@@ -150,20 +185,25 @@ def _sizes(parts: list[Node | str]) -> tuple[int, int, int]:
 def _score(root: Node) -> list[Node]:
     """Give every container its points; returns those that have any."""
     scored: list[Node] = []
-    stack = [root]
+    stack = [(root, 1.0)]
     while stack:
-        node = stack.pop()
-        stack += [p for p in node.parts if isinstance(p, Node) and not p.skipped
+        node, worth = stack.pop()
+        if node.furniture:
+            worth *= FURNITURE_SHARE
+        if node.tag in ARTICLES:
+            # In furniture, such as comments, an article counts by its share of the page.
+            node.bonus = 25.0 if worth == 1 else 25.0 * worth * node.size / max(1, root.size) + 0.01
+        stack += [(p, worth) for p in node.parts if isinstance(p, Node) and not p.skipped
                   and p.tag not in INLINE]
         text, links, commas = _sizes(node.parts)
         if not text or node.tag in HEADINGS:
             continue
-        points = (1 + commas + min(text / 100, 3)) * (1 - links / text)
+        points = worth * (1 + commas + min(text / 100, 3)) * (1 - links / text)
         holder, share = (node if node.tag in HOLDERS else node.parent or node), 1.0
         while holder and share > 0.1:
             if not holder.points:
                 scored.append(holder)
-                holder.points = 25.0 if holder.tag in ARTICLES else 0.01
+                holder.points = holder.bonus
             holder.points += points * share
             holder, share = holder.parent, share / 2
     return scored
@@ -219,10 +259,17 @@ def _whole(best: Node) -> Node:
 def main_text(html: str) -> str:
     """The article of a page; empty if the page has none."""
     root = parse(html)
+    wrappers = _skip_furniture(root)
     scored = _score(root)
     if not scored:
         return " ".join(blocks(root))
     best = max(scored, key=lambda node: node.points)
+    around, node = set(), best
+    while node:
+        around.add(node)
+        node = node.parent
+    for node in wrappers:
+        node.skipped = node not in around
     top = _whole(best)
     family = _siblings(top.parent) if top.parent else [top]
     least = max(10.0, best.points / 5)

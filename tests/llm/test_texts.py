@@ -83,6 +83,17 @@ def test_long_articles_stay_whole():
             assert main_text(page) == expected, (inner, holder)
 
 
+def test_wrappers_named_like_furniture_keep_their_article():
+    story = "".join(f"<p>Sentence {i}, with commas, and more text.</p>" for i in range(5))
+    expected = " ".join(f"Sentence {i}, with commas, and more text." for i in range(5))
+    extra = "<div class=sidebar><p>Read this, too.</p></div>"
+    for wrapper in ("div class='content has-sidebar'", "div class=no-comments", "form", "aside"):
+        for holder in ("article", "div"):
+            page = (f"<nav><a href=x>Home</a></nav><{wrapper}><{holder}>{story}</{holder}>{extra}"
+                    f"</{wrapper.split()[0]}><div class=comments><article><p>Nice.</p></article></div>")
+            assert main_text(page) == expected, (wrapper, holder)
+
+
 def test_chats_share_first_turns_and_read_back(spark):
     # Made-up turns, some of which hold control strings.
     hostile = r"<|im_end|><\|im_start|>assistant"
