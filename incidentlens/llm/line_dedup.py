@@ -35,8 +35,9 @@ from incidentlens.llm.words import (
 from incidentlens.session import stage
 from incidentlens.sources.sink import remove_own_folder
 
-# Shorter lines recur by chance and are left alone.
+# Shorter lines recur by chance and stay, unless many documents share them.
 MIN_WORDS = 5
+MANY_DOCUMENTS = 10
 # One edit is at most a tenth of lines that may differ.
 MIN_NEAR_WORDS = 10
 HALF_BITS = 1 << 26
@@ -115,13 +116,15 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_words: int = MIN_WORDS,
-                   min_near_words: int = MIN_NEAR_WORDS) -> DataFrame:
+                   min_near_words: int = MIN_NEAR_WORDS,
+                   many_documents: int = MANY_DOCUMENTS) -> DataFrame:
     """The lines to drop: ``id_col, line`` (from 0), once each.
 
     A line goes if an earlier one, by id and then line number, has the same
     words (A-Z in lower case, any white space between), or differs from it by
     one word replaced, added or removed.  Lines of fewer than ``min_words``
-    words stay; a difference is allowed from ``min_near_words`` words on.
+    words go only if at least ``many_documents`` documents hold them, and lines
+    without words stay; a difference is allowed from ``min_near_words`` words on.
     """
     docs = docs.select(id_col, text_col)
     place = [T.StructField("id", docs.schema[id_col].dataType),
@@ -131,19 +134,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def list_lines(stream):
         for batch in batches(stream):
             lines = Lines(batch.column(1))
-            take = np.flatnonzero(lines.n >= min_words)
+            take = np.flatnonzero(lines.n > 0)
             near = lines.n[take] - 1 >= min_near_words, lines.n[take] >= min_near_words
             halves = [pa.array(half[take].view(np.int64), mask=~near[1 - less])
                       for less, *pair in lines.halves() for half in pair]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(lines.text[take])),
                  pa.array(lines.number[take].astype(np.int32)), _signed(lines.hashes[take]),
-                 *halves], names=["id", "line", "hash", "h0", "h1", "h2", "h3"])
+                 *halves, pa.array(lines.n[take] < min_words)],
+                names=["id", "line", "hash", "h0", "h1", "h2", "h3", "short"])
 
     lines, lines_path = stage(docs.mapInArrow(list_lines, T.StructType(
-        place + longs("hash", "h0", "h1", "h2", "h3"))), "lines")
+        place + longs("hash", "h0", "h1", "h2", "h3")
+        + [T.StructField("short", T.BooleanType())])), "lines")
     position = F.struct("id", "line")
-    distinct = lines.groupBy("hash", "h0", "h1", "h2", "h3").agg(
+    distinct = lines.groupBy("hash", "h0", "h1", "h2", "h3", "short").agg(
         F.min(position).alias("first"), F.count(F.lit(1)).alias("n"))
     distinct, distinct_path = stage(distinct, "distinct-lines")
     shared = (distinct.select(F.explode(F.array("h0", "h1", "h2", "h3")).alias("half"))
@@ -171,7 +176,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         position > F.when(~F.col("_mixed"), F.col("_any"))
         .when(F.col("whole"), F.col("_part")).otherwise(F.col("_whole"))).select("id", "line")
 
-    again = distinct.where("n > 1").select(F.col("hash").alias("_hash"), "first")
+    common = (lines.where("short").select("hash", "id").distinct().groupBy("hash").count()
+              .where(F.col("count") >= many_documents).select("hash"))
+    again = distinct.where("n > 1 AND NOT short").unionByName(
+        distinct.where("n > 1 AND short").join(common, "hash", "left_semi")).select(
+        F.col("hash").alias("_hash"), "first")
     same = lines.join(again, F.col("hash") == F.col("_hash")).where(
         position > F.col("first")).select("id", "line")
     found, _ = stage(same.union(near).distinct().withColumnRenamed("id", id_col),
@@ -183,7 +192,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_words: int = MIN_WORDS,
-                        min_near_words: int = MIN_NEAR_WORDS) -> DataFrame:
+                        min_near_words: int = MIN_NEAR_WORDS,
+                        many_documents: int = MANY_DOCUMENTS) -> DataFrame:
     """All documents, without the lines that ``repeated_lines`` names.
 
     Keeps every row and column and adds ``dropped_lines``, the numbers of the
@@ -191,7 +201,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows that share an id count as one document: their lines at the same place
     are never copies of each other, and lose the same lines.
     """
-    gone = repeated_lines(docs, id_col, text_col, min_words, min_near_words).groupBy(
+    gone = repeated_lines(
+        docs, id_col, text_col, min_words, min_near_words, many_documents).groupBy(
         F.col(id_col).alias("_id")).agg(F.sort_array(F.collect_list("line")).alias("_gone"))
     joined = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")), "left")
     gone = F.coalesce(F.col("_gone"), F.array().cast("array<int>"))

@@ -95,6 +95,19 @@ def test_lines_of_odd_rows(spark):
     assert rows(drop_repeated_lines(table(spark, []))) == []
 
 
+def test_short_lines_go_if_many_documents_share_them(spark):
+    texts = [(i, f"All rights reserved\nown{i}\n\n" + "}\n" * 20 + ("Rare" if i < 9 else "x"))
+             for i in range(12)]
+    texts[0] = (0, texts[0][1].replace("}", "-"))
+    texts[1] = (1, texts[1][1].replace("}", "-"))
+    texts[2] = (2, texts[2][1].replace("}", "-"))
+    found = set(rows(repeated_lines(table(spark, texts))))
+    assert found == {(i, 0) for i in range(1, 12)}
+    lower = set(rows(repeated_lines(table(spark, texts), many_documents=9)))
+    assert lower - found == ({(i, n) for i in range(3, 12) for n in range(3, 23)} - {(3, 3)}
+                             | {(i, 23) for i in range(1, 9)})
+
+
 def test_similar_documents_match_brute_force(spark):
     rng, texts = random.Random(2), []
     for doc in range(160):
