@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from incidentlens.llm.decontaminate import without_test_passages
 from incidentlens.llm.jaccard import similar_documents
 from incidentlens.llm.language import fit_languages, identify_languages
-from incidentlens.llm.line_dedup import MIN_WORDS, drop_repeated_lines
+from incidentlens.llm.line_dedup import drop_repeated_lines
 from incidentlens.llm.pieces import decode_pieces, encode_texts
 from incidentlens.session import stage
 
 # Text that its best languages explain worse than chance, by this much, is in none of them.
 LEAST_EVIDENCE = -10.0
-# A line of at least as many words as are looked for among repeated lines.
-LINE_OF_WORDS = (r"(?:[^\x20\x09-\x0D]+[\x20\x09\x0B-\x0D]+){%d}[^\x20\x09-\x0D]"
-                 % (MIN_WORDS - 1))
+# Documents go if less than this share of their text is left without repeated lines.
+LEAST_LEFT = 0.1
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,10 +30,11 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop repeated lines, and documents of which only lines too short to be
-    judged are left."""
-    found = drop_repeated_lines(docs)
-    left = (F.size("dropped_lines") == 0) | F.col("text").rlike(LINE_OF_WORDS)
+    """Drop repeated lines, and documents of which nothing or next to nothing is left."""
+    chars = F.char_length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", ""))
+    found = drop_repeated_lines(docs.withColumn("_chars", chars))
+    left = (F.size("dropped_lines") == 0) | (
+        (chars > 0) & (chars >= LEAST_LEFT * F.col("_chars")))
     return found.where(F.coalesce(left, F.lit(True))).withColumn(
         "n_chars", F.char_length("text").cast("long")).select(docs.columns)
 

@@ -28,6 +28,18 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     assert all(r["round_trip"] for r in found.values())
 
 
+def test_short_lines_outlive_a_shared_notice(spark):
+    notice = "This notice stands in all of the documents here"
+    poem = "\n".join(f"Line {i} rhymes" for i in range(40))
+    texts = [notice, f"{poem}\n{notice}", f"漢字仮名交じり文の例です\n{notice}", notice, f"{notice}\nx",
+             None, ""]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r["doc_id"]: r["text"]
+             for r in corpus_pipeline.without_repeated_lines(spark, docs, "").collect()}
+    assert found == {0: notice, 1: poem, 2: "漢字仮名交じり文の例です", 5: None, 6: ""}
+
+
 def test_stages_take_no_rows(spark):
     folder = data_dir("sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
