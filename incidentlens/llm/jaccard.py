@@ -318,20 +318,24 @@ def _qualifying(offered: DataFrame, groups: DataFrame, percent: int) -> DataFram
     """Blocks of groups, each with the foreign sets that its bound lets through.
 
     Linked sets are a group.  Sets without a link so far are grouped by their
-    smallest shared shingle.  Of two groups, the sets of the one without links,
+    smallest shared shingle; such a group is compared with itself if it was
+    split before, linked sets included.  Of two groups, the sets of the one without links,
     then of the smaller one, are compared with the other.
     """
+    split = groups.groupBy(F.xxhash64("m0", F.lit(-1)).alias("group")).agg(
+        (_blocks(F.count(F.lit(1)), F.sum("n")) > 1).alias("split")).where("split")
     linked = groups.groupBy("group").agg((F.count(F.lit(1)) > 1).alias("linked"))
     groups = groups.join(linked, "group").withColumn(
         "group", F.when(F.col("linked"), F.col("group")).otherwise(F.xxhash64("m0", F.lit(-1))))
     sizes = groups.groupBy("group", "linked").agg(
         F.count(F.lit(1)).alias("sets"),
-        _blocks(F.count(F.lit(1)), F.sum("n")).alias("blocks"))
+        _blocks(F.count(F.lit(1)), F.sum("n")).alias("blocks")).join(
+        split, "group", "left").withColumn("open", ~F.col("linked") & F.col("split").isNotNull())
     groups, _ = stage(groups.join(sizes, ["group", "linked"]).select(
-        "set_id", "n", F.struct("linked", "sets", "group", "blocks").alias("own")), "token-groups")
+        "set_id", "n", F.struct("linked", "sets", "group", "blocks", "open").alias("own")), "token-groups")
 
     token = Window.partitionBy("shingle")
-    open_group = ~F.col("own.linked") & (F.col("own.blocks") > 1)
+    open_group = F.col("own.open")
     tokens = (offered.join(groups, "set_id")
               .withColumn("_low", F.min("own").over(token))
               .withColumn("_high", F.max("own").over(token))

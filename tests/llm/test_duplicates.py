@@ -8,6 +8,7 @@ from itertools import combinations
 import duckdb
 import pytest
 
+from incidentlens.llm import jaccard
 from incidentlens.llm.decontaminate import benchmark_overlaps, without_test_passages
 from incidentlens.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
 from incidentlens.llm.jaccard import similar_documents
@@ -133,6 +134,35 @@ def test_similar_documents_match_brute_force(spark):
     assert rows(similar_documents(table(spark, []))) == []
 
 
+def test_split_groups_lose_no_links(spark, monkeypatch):
+    # Families of three pairs of near copies, with a long passage in all six.
+    monkeypatch.setattr(jaccard, "GROUP_SETS", 2)
+    texts = []
+    for pair in range(120):
+        text = words(80, 1000 + pair // 3) + words(20, pair)
+        texts += [(2 * pair, " ".join(text)),
+                  (2 * pair + 1, " ".join(text[:-3] + words(3, 5000 + pair)))]
+    found = {r["doc_id"]: r["component_id"]
+             for r in similar_documents(table(spark, texts)).collect()}
+    assert found == {doc: doc - doc % 2 for doc, _ in texts}
+
+
+def test_rest_of_a_split_group_is_compared(spark, monkeypatch):
+    # Six sets share their smallest shingle; four found their link, 5 and 6 were
+    # apart and have more in common only with each other.
+    monkeypatch.setattr(jaccard, "GROUP_SETS", 4)
+    offered = spark.createDataFrame([(0, s) for s in range(1, 7)]
+                                    + [(t, s) for s in (5, 6) for t in range(1, 9)],
+                                    "shingle long, set_id long")
+    groups = spark.createDataFrame(
+        [(s, 20, 0, g) for s, g in ((1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6))],
+        "set_id long, n long, m0 long, group long")
+    blocks = {}
+    for name, block in rows(jaccard._qualifying(offered, groups, 80)):
+        blocks.setdefault(block, set()).add(name)
+    assert any({5, 6} <= block for block in blocks.values())
+
+
 def test_passages_survive_replaced_words(spark):
     items = [words(30, 100 + i) for i in range(3)]
     tests = spark.createDataFrame([(i, " ".join(x), None) for i, x in enumerate(items)]
