@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes hashed at a time: bounds the eight-byte temporaries per text byte.
 BLOCK_BYTES = 1 << 20
@@ -30,7 +31,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))[_LOWER]
+_EXACT_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE_VALUES = _EXACT_VALUES[_LOWER]
 
 
 class Powers:
@@ -89,12 +91,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(column: pa.Array) -> Words:
+def split_words(column: pa.Array, fold_case: bool = True) -> Words:
     """Hash every word of every text of a column."""
-    return hash_words(*text_bytes(column))
+    return hash_words(*text_bytes(column), fold_case)
 
 
-def hash_words(data: np.ndarray, text_starts: np.ndarray) -> Words:
+def hash_words(data: np.ndarray, text_starts: np.ndarray, fold_case: bool = True) -> Words:
+    values = _BYTE_VALUES if fold_case else _EXACT_VALUES
     solid = ~SPACES[data]
     begins, stops = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
@@ -109,15 +112,27 @@ def hash_words(data: np.ndarray, text_starts: np.ndarray) -> Words:
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + BLOCK_BYTES, "right")))
         low = starts[at]
-        sums = running(_BYTE_VALUES[data[low:ends[to - 1]]], _powers)
+        sums = running(values[data[low:ends[to - 1]]], _powers)
         hashes[at:to] = span_hash(sums, starts[at:to] - low, ends[at:to] - low, _powers)
         at = to
     hashes = mix(hashes + (ends - starts).astype(np.uint64))
     return Words(hashes, np.searchsorted(starts, text_starts), starts, ends, text_starts, data)
 
 
-def batches(stream, rows_at_once: int = 1024):
-    """Cut incoming record batches so that memory follows a few texts, not a batch."""
+def batches(stream, rows_at_once: int = 1024, bytes_at_once: int = 1 << 21):
+    """Cut incoming record batches so that memory follows a few texts, not a batch.
+
+    A slice has at most so many rows and bytes of text, or is one longer text.
+    """
     for batch in stream:
-        for at in range(0, batch.num_rows, rows_at_once):
-            yield batch.slice(at, rows_at_once)
+        ends = np.zeros(batch.num_rows, np.int64)
+        for column in batch.columns:
+            if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+                ends += np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(False))
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            to = int(np.searchsorted(ends, before + bytes_at_once, "right"))
+            to = min(max(to, at + 1), at + rows_at_once)
+            yield batch.slice(at, to - at)
+            at = to
