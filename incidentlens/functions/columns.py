@@ -48,6 +48,12 @@ def victim_measures(killed: str = "killed", wounded: str = "wounded") -> list[Co
     return [k.alias("killed"), w.alias("wounded"), (k + w).alias("victims")]
 
 
+def cell_edge(degrees: str | Column, size: float) -> Column:
+    """Southern or western edge of the cell of ``size`` degrees."""
+    # Adding zero turns -0.0 into 0.0.
+    return F.floor(_col(degrees) / size) * F.lit(float(size)) + F.lit(0.0)
+
+
 def month_length(year: str | Column, month: str | Column) -> Column:
     """Days in the given month of the given year (29 for February of a leap year)."""
     y, m = _col(year), _col(month)

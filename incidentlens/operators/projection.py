@@ -23,10 +23,10 @@ def project_typed(df: DataFrame, mapping: Mapping[str, str],
     and every other source field is dropped, so a columnar scan reads only the
     mapped fields.  A missing header raises ``MissingColumnError`` naming it.
 
-    Text passes through unchanged.  Integral outputs follow the whole-number
+    Text passes through unchanged, but empty text is NULL.  Integral outputs follow the whole-number
     rule (two decimals, then truncation), so ``"3.0"`` or ``3.0`` gives 3 and
-    junk gives NULL.  A source already of the output type is not cast at all,
-    which keeps filters on it pushed down to the scan.
+    junk gives NULL.  Numbers already of the output type are not cast at all,
+    which keeps filters on them pushed down to the scan.
     """
     present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     missing = [src for src in mapping.values() if src not in present]
@@ -37,7 +37,9 @@ def project_typed(df: DataFrame, mapping: Mapping[str, str],
     for name, src in mapping.items():
         dtype = types[name]
         source_type = present[src]
-        if source_type == dtype:
+        if dtype == "string":
+            expr = F.nullif(F.col(src).cast(dtype), F.lit(""))
+        elif source_type == dtype:
             expr = F.col(src)
         elif dtype in INTEGRAL_TYPES:
             expr = whole_number(src, dtype)

@@ -15,10 +15,16 @@ whose size is bounded by the number of distinct keys, not by the input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlens.functions.columns import count_where, decade_bucket, sum_or_zero, victim_measures
+from incidentlens.functions.columns import (
+    cell_edge,
+    count_where,
+    decade_bucket,
+    sum_or_zero,
+    victim_measures,
+)
 from incidentlens.operators.aggregate import count_by, mode_per_group
 from incidentlens.operators.projection import filter_equals
 from incidentlens.operators.ranking import sort_by, top_k, top_k_per_group
@@ -411,14 +417,10 @@ def attack_hotspot_cells(df: DataFrame, size: float = 0.5) -> DataFrame:
     A cell is named by its southern and western edge.  Records without a valid
     place are left out; longitude 180 is the same meridian as -180.
     """
-    def edge(degrees: Column) -> Column:
-        # Adding zero turns -0.0 into 0.0.
-        return F.floor(degrees / size) * F.lit(float(size)) + F.lit(0.0)
-
     lat, lon = F.col("latitude"), F.col("longitude")
     cells = df.where(lat.between(-90, 90) & lon.between(-180, 180)).select(
-        edge(lat).alias("cell_lat"),
-        edge(F.when(lon == 180, F.lit(-180.0)).otherwise(lon)).alias("cell_lon"))
+        cell_edge(lat, size).alias("cell_lat"),
+        cell_edge(F.when(lon == 180, F.lit(-180.0)).otherwise(lon), size).alias("cell_lon"))
     counts = count_by(cells, ["cell_lat", "cell_lon"], ATTACKS)
     return sort_by(counts, [ATTACKS, "cell_lat", "cell_lon"], [ATTACKS])
 
@@ -678,3 +680,44 @@ SELECT group_name, attacks, uncertain, uncertain / attacks AS uncertain_share FR
 ORDER BY attacks DESC, group_name
 """
 
+
+
+PLACE_LEVELS = ("region", "country", "city")
+
+
+def attack_totals_by_hierarchy(df: DataFrame) -> DataFrame:
+    """Attacks and victims of the world and every region, country and city, per year
+    and over all years, as one table for drilling down.
+
+    Returns ``level, region, country, city, year, attacks, killed, wounded, victims``.
+    Columns below a row's level are NULL, and so is ``year`` over all years.  A missing
+    country or city name is a place of its own at its level.  Records are counted per
+    city and year first; only those few rows are added up for every level.
+    """
+    lowest = df.groupBy(*PLACE_LEVELS, "year").agg(F.count(F.lit(1)).alias(ATTACKS),
+                                                   *victim_measures())
+    places = [PLACE_LEVELS[:n] for n in range(len(PLACE_LEVELS) + 1)]
+    sets = [[F.col(c) for c in (*place, *year)] for place in places for year in (("year",), ())]
+    # A bit of the grouping id is set where the column is added up.
+    left_out = F.shiftright(F.grouping_id(), 1)
+    level = F.element_at(F.array(*map(F.lit, ("city", "country", "", "region", "", "", "", "world"))),
+                         (left_out + 1).cast("int"))
+    measures = (ATTACKS, "killed", "wounded", "victims")
+    return lowest.groupingSets(sets, *PLACE_LEVELS, "year").agg(
+        level.alias("level"), *(F.sum(m).alias(f"all_{m}") for m in measures)).select(
+        "level", *PLACE_LEVELS, "year", *(F.col(f"all_{m}").alias(m) for m in measures))
+
+
+ATTACK_TOTALS_BY_HIERARCHY_SQL = f"""
+SELECT CASE WHEN GROUPING(city) = 0 THEN 'city' WHEN GROUPING(country) = 0 THEN 'country'
+            WHEN GROUPING(region) = 0 THEN 'region' ELSE 'world' END AS level,
+       region, country, city, year, count(*) AS attacks,
+       CAST(coalesce(sum(killed), 0) AS BIGINT) AS killed,
+       CAST(coalesce(sum(wounded), 0) AS BIGINT) AS wounded,
+       CAST(coalesce(sum(killed), 0) + coalesce(sum(wounded), 0) AS BIGINT) AS victims
+FROM (SELECT region_txt AS region, country_txt AS country, city, iyear AS year,
+             {_KILLED} AS killed, {_WOUNDED} AS wounded FROM attacks)
+GROUP BY GROUPING SETS ((region, country, city, year), (region, country, city),
+                        (region, country, year), (region, country),
+                        (region, year), (region), (year), ())
+"""

@@ -17,15 +17,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlens.operators.ranking import sort_by
 from incidentlens.plans import (
     breakdowns,
+    clusters,
+    contagion,
     estimates,
     forecast,
     gallery,
+    history,
     links,
     patterns,
     quality,
     releases,
+    risk,
     studies,
 )
 from incidentlens.session import scratch_path, stage
@@ -33,8 +38,8 @@ from incidentlens.sources.export import read_attacks, read_countries, read_incid
 from incidentlens.sources.sink import csv_read_back, publish, remove_own_folder
 
 
-def _incidents(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_incidents(spark, source_dir)
+def _incidents(spark: SparkSession, source_dir: str, **values: str | None) -> DataFrame:
+    return read_incidents(spark, source_dir, **values)
 
 
 def attacks_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,12 +69,12 @@ def least_attacked_cities(spark: SparkSession, source_dir: str, k: int = 20) ->
 
 def attacks_in_country(spark: SparkSession, source_dir: str, country: str) -> DataFrame:
     """Yearly attacks in one named country."""
-    return studies.attacks_in_country(_incidents(spark, source_dir), country)
+    return studies.attacks_in_country(_incidents(spark, source_dir, country=country), country)
 
 
 def attacks_in_city(spark: SparkSession, source_dir: str, city: str) -> DataFrame:
     """Yearly attacks in one named city, all countries with that name together."""
-    return studies.attacks_in_city(_incidents(spark, source_dir), city)
+    return studies.attacks_in_city(_incidents(spark, source_dir, city=city), city)
 
 
 def top_countries_per_decade(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
@@ -95,12 +100,12 @@ def most_aggressive_groups(spark: SparkSession, source_dir: str, k: int = 20) ->
 def top_groups_in_country(spark: SparkSession, source_dir: str, country: str,
                           k: int = 20) -> DataFrame:
     """The k groups with most attacks in one named country."""
-    return studies.top_groups_in_country(_incidents(spark, source_dir), country, k)
+    return studies.top_groups_in_country(_incidents(spark, source_dir, country=country), country, k)
 
 
 def top_groups_in_city(spark: SparkSession, source_dir: str, city: str, k: int = 20) -> DataFrame:
     """The k groups with most attacks in one named city."""
-    return studies.top_groups_in_city(_incidents(spark, source_dir), city, k)
+    return studies.top_groups_in_city(_incidents(spark, source_dir, city=city), city, k)
 
 
 def victims_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,7 +167,7 @@ def top_groups_per_city(spark: SparkSession, source_dir: str, k: int = 20) -> Da
 def top_cities_in_country(spark: SparkSession, source_dir: str, country: str,
                           k: int = 20) -> DataFrame:
     """The k most attacked cities within one named country."""
-    return breakdowns.top_cities_in_country(_incidents(spark, source_dir), country, k)
+    return breakdowns.top_cities_in_country(_incidents(spark, source_dir, country=country), country, k)
 
 
 def most_attacked_places(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
@@ -177,7 +182,7 @@ def victims_per_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def victims_in_country_per_year(spark: SparkSession, source_dir: str, country: str) -> DataFrame:
     """Yearly killed, wounded and victims in one named country."""
-    return breakdowns.victims_in_country_per_year(_incidents(spark, source_dir), country)
+    return breakdowns.victims_in_country_per_year(_incidents(spark, source_dir, country=country), country)
 
 
 def victims_per_decade(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,7 +430,9 @@ def run_named_study(spark: SparkSession, source_dir: str, study: str,
     """
     studies.check_study_name(study)
     path = output or scratch_path(spark, f"study-{study}")
-    result = gallery.run_named_study(_incidents(spark, source_dir), study, output=path,
+    taken = studies.STUDY_PARAMS.get(study, ())
+    place = {name: value for name, value in (("country", country), ("city", city)) if name in taken}
+    result = gallery.run_named_study(_incidents(spark, source_dir, **place), study, output=path,
                                      country=country, city=city, k=k)
     return csv_read_back(spark, path, schema=result.schema)
 
@@ -492,6 +499,64 @@ def attack_count_forecast(spark: SparkSession, source_dir: str, horizon: int = 3
     return forecast.attack_count_forecast(_wide(spark, source_dir), horizon, window)
 
 
+def attack_totals_by_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attacks and victims at every level from world to city, per year and overall."""
+    return breakdowns.attack_totals_by_hierarchy(_wide(spark, source_dir))
+
+
+def attack_contagion_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many further attacks one attack sets off in each country, and how soon."""
+    return contagion.attack_contagion_rates(read_attacks(spark, source_dir),
+                                            read_countries(spark, source_dir))
+
+
+def significant_attack_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places and periods with more attacks than chance explains."""
+    return clusters.significant_attack_clusters(read_attacks(spark, source_dir))
+
+
+def attack_density_regions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regions of dense attacks and the attacks in each."""
+    return clusters.attack_density_regions(read_attacks(spark, source_dir))
+
+
+def attack_risk_by_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The risk of an attack at each place in the coming month, and in the last twelve."""
+    return risk.attack_risk_by_place(read_attacks(spark, source_dir))
+
+
+def country_trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods with a steady level of attacks in each country."""
+    return history.country_trend_breaks(read_attacks(spark, source_dir),
+                                        read_countries(spark, source_dir))
+
+
+def group_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long perpetrator groups stay active."""
+    return history.group_survival_curve(read_attacks(spark, source_dir))
+
+
+def core_of_group_network(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How deep each group lies in the network of groups that attack together."""
+    return links.core_of_group_network(read_attacks(spark, source_dir))
+
+
+def records_as_of_date(spark: SparkSession, source_dir: str, as_of: str = "2018-01-01 00:00:00",
+                       output: str | None = None) -> DataFrame:
+    """Restore the records as they were at a time.
+
+    Writes all their columns to ``output`` (by default a fresh folder under the
+    session's checkpoint folder), as a table the studies can read; returns the
+    key fields.
+    """
+    path = output or scratch_path(spark, "records-as-of")
+    _write_keyed(releases.records_as_of_date(read_attacks(spark, source_dir),
+                                             read_updates(spark, source_dir), as_of), path)
+    return sort_by(spark.read.parquet(path).select(
+        "eventid", "recorded_at", "release_year", "iyear", "country_txt", "city", "gname",
+        "nkill", "nwound"), ["eventid"])
+
+
 # -- jobs that write cleaned tables ------------------------------------------------------
 
 def validate_export(spark: SparkSession, source_dir: str, output: str) -> DataFrame:

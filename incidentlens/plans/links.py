@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlens.operators.components import component_sizes, connected_components
 from incidentlens.operators.ranking import sort_by
+from incidentlens.session import stage
+from incidentlens.sources.sink import remove_own_folder
 
 UNKNOWN = "Unknown"
 
@@ -100,3 +102,38 @@ comp AS (SELECT node, min(root) AS component FROM reach GROUP BY node)
 SELECT node AS group_name, component, count(*) OVER (PARTITION BY component) AS size
 FROM comp ORDER BY component, group_name
 """
+
+
+def core_of_group_network(attacks: DataFrame) -> DataFrame:
+    """How deep each group lies in the network of groups that attack together.
+
+    ``core`` is the greatest number c for which the group belongs to some set of groups
+    that each have at least c partners in the set.  Returns ``group_name, partners,
+    core``, innermost groups first.
+
+    Every group starts with its number of partners.  In each round it takes the
+    greatest c for which c partners hold at least c, until nothing changes.  A group's
+    partners are counted by what they hold, so a hub needs no list of them.
+    """
+    spark, links = attacks.sparkSession, co_attack_links(attacks)
+    both, both_path = stage(
+        links.union(links.select("dst", "src")).distinct().toDF("name", "partner"), "core-links")
+    held, held_path = stage(both.groupBy("name").agg(F.count(F.lit(1)).alias("partners"))
+                            .withColumn("core", F.col("partners")), "core-rounds")
+    above = Window.partitionBy("name").orderBy(F.desc("held"))
+    try:
+        while True:
+            offers = (both.join(held.select(F.col("name").alias("partner"), F.col("core").alias("held")),
+                                "partner").groupBy("name", "held").agg(F.count(F.lit(1)).alias("n")))
+            reached = offers.withColumn("at_least", F.sum("n").over(above)).groupBy("name").agg(
+                F.max(F.least("held", "at_least")).alias("next"))
+            new, new_path = stage(held.join(reached, "name").select(
+                "name", "partners", F.least("core", "next").alias("core"),
+                (F.col("next") < F.col("core")).alias("changed")), "core-rounds")
+            remove_own_folder(spark, held_path)
+            held, held_path = new.drop("changed"), new_path
+            if new.where("changed").limit(1).count() == 0:
+                return sort_by(held.withColumnRenamed("name", "group_name"),
+                               ["core", "group_name"], ["core"])
+    finally:
+        remove_own_folder(spark, both_path)

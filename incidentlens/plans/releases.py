@@ -151,6 +151,42 @@ ORDER BY eventid
 """
 
 
+def records_as_of_date(attacks: DataFrame, updates: DataFrame, as_of: str) -> DataFrame:
+    """The records as the database held them at a time, with every export column.
+
+    Rows entered and changes made later are left out; the rest is merged as in
+    ``apply_release_updates``.  Adds ``recorded_at``, when the record got its present
+    form, and ``release_year`` of the change that gave it (NULL: none did).
+    """
+    time = F.lit(as_of).cast("timestamp_ntz")
+    merged = merge_changes(latest_records(attacks.where(F.col("entered_at") <= time)),
+                           winning_changes(updates.where(F.col("changed_at") <= time)))
+    return merged.withColumns({
+        "recorded_at": F.coalesce("last_changed_at", "entered_at"),
+        "release_year": F.col("last_release")}).drop("last_changed_at", "last_release")
+
+
+RECORDS_AS_OF_DATE_SQL = f"""
+WITH base AS (
+  SELECT * FROM attacks WHERE entered_at <= TIMESTAMP {{as_of}}
+  QUALIFY row_number() OVER (PARTITION BY eventid
+                             ORDER BY entered_at DESC, {BASE_TIE_ORDER}) = 1),
+win AS (
+  SELECT * FROM attack_updates
+  WHERE change_type IN ('upsert', 'delete') AND changed_at <= TIMESTAMP {{as_of}}
+  QUALIFY row_number() OVER (PARTITION BY eventid
+                             ORDER BY changed_at DESC, (change_type = 'delete') DESC,
+                                      release_year DESC NULLS LAST, {CHANGE_TIE_ORDER}) = 1)
+SELECT eventid, changed_at AS recorded_at, release_year, iyear, country_txt, city, gname,
+       nkill, nwound
+FROM win WHERE change_type = 'upsert'
+UNION ALL
+SELECT eventid, entered_at, NULL, iyear, country_txt, city, gname, nkill, nwound
+FROM base WHERE eventid NOT IN (SELECT eventid FROM win)
+ORDER BY eventid
+"""
+
+
 def release_change_summary(attacks: DataFrame, updates: DataFrame) -> DataFrame:
     """Records inserted, revised and deleted by each release.
 

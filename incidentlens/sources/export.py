@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from incidentlens.operators.projection import project_typed
+from incidentlens.operators.projection import filter_equals, project_typed
 from incidentlens.schema import (
     ATTACKS,
     CANONICAL_TYPES,
@@ -25,6 +27,7 @@ from incidentlens.schema import (
     FULL_TYPES,
     UPDATES,
 )
+from incidentlens.sources.sink import first_lines
 
 
 def csv_scan(spark: SparkSession, path: str, encoding: str = "UTF-8",
@@ -34,14 +37,13 @@ def csv_scan(spark: SparkSession, path: str, encoding: str = "UTF-8",
     Quoted fields may hold commas, doubled quotes and newlines.  Every column
     is read as a string (no inference, no positional schema): the typed
     projection later picks fields by name.  Empty fields, quoted or not, are
-    NULL.  All files of a folder must have the same header: one whose columns
-    stand in another order is an error that names it, and should be converted by
-    itself.  ``multiline`` must stay on for exports whose text fields hold line
+    NULL.  Files of a folder may order their columns differently or lack some:
+    they are joined by name.  ``multiline`` must stay on for exports whose text fields hold line
     breaks; it makes each file one split, so a large export should be stored
     as many files (or converted once to Parquet) to be read in parallel.
     Latin-1 exports are read with ``encoding="ISO-8859-1"``.
     """
-    return (
+    reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
@@ -49,8 +51,15 @@ def csv_scan(spark: SparkSession, path: str, encoding: str = "UTF-8",
         .option("inferSchema", False)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
+    headers: dict[str, list[str]] = {}
+    for file, line in first_lines(
+            spark, list(map(unquote, reader.csv(path).inputFiles())), encoding).items():
+        headers.setdefault(line, []).append(file)
+    if len(headers) < 2:
+        return reader.csv(path)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                  [reader.csv(files) for _, files in sorted(headers.items())])
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -94,15 +103,21 @@ def load_attack_records(export: DataFrame, mapping: Mapping[str, str] | None = N
     return project_typed(export, mapping, types)
 
 
-def read_incidents(spark: SparkSession, source_dir: str, wide: bool = False) -> DataFrame:
+def read_incidents(spark: SparkSession, source_dir: str, wide: bool = False,
+                   **values: str | None) -> DataFrame:
     """Canonical incident records of a source folder.
 
+    ``values`` keeps only records whose columns equal them, such as one country;
+    the comparison reaches the scan, which then skips most of the file.  None
+    keeps all.
+
     ``wide`` adds the further fields the extended studies use (month, attack
     type, coordinates, co-perpetrator, entry time, ...).  Unused columns cost
     nothing: the projection is pruned down to the scan.
     """
     mapping = FULL_MAPPING if wide else EXPORT_MAPPING
-    return load_attack_records(read_attacks(spark, source_dir), mapping)
+    wanted = {mapping[name]: value for name, value in values.items() if value is not None}
+    return load_attack_records(filter_equals(read_attacks(spark, source_dir), **wanted), mapping)
 
 
 def convert_export(spark: SparkSession, csv_path: str, output: str, encoding: str = "UTF-8",

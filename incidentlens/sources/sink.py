@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,6 +85,26 @@ def hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def first_lines(spark: SparkSession, files: list[str], encoding: str) -> dict[str, str]:
+    """The first line of each text file, compressed or not; the rest is not read."""
+    jvm = spark.sparkContext._jvm
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(
+        spark.sparkContext._jsc.hadoopConfiguration())
+
+    def first_line(file: str) -> str:
+        fs, hpath = hadoop_path(spark, file)
+        stream, codec = fs.open(hpath), codecs.getCodec(hpath)
+        try:
+            text = codec.createInputStream(stream) if codec else stream
+            return jvm.java.io.BufferedReader(
+                jvm.java.io.InputStreamReader(text, encoding)).readLine() or ""
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip(files, pool.map(first_line, files)))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists (on any Hadoop-compatible file system)."""
     fs, hpath = hadoop_path(spark, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import time
 
@@ -10,7 +11,7 @@ import pytest
 from incidentlens.functions.text import place_key
 from incidentlens.operators.components import connected_components
 from incidentlens.plans import breakdowns, estimates, jobs, links
-from incidentlens.sources.export import csv_scan
+from incidentlens.sources.export import csv_scan, read_incidents
 from incidentlens.sources.sink import csv_read_back, csv_sink
 from incidentlens.streaming.jobs import stream_folder
 
@@ -42,12 +43,27 @@ def test_long_chain_is_one_component(spark):
     assert len(labels) == 301 and {label for _, label in labels} == {0}
 
 
-def test_folder_with_two_column_orders_is_refused(spark, scratch):
-    for name, text in (("a", "x,y\n1,2\n"), ("b", "y,x\n2,1\n")):
+def test_files_with_other_column_orders_are_joined_by_name(spark, scratch):
+    for name, text in (("a", "x,y\n1,2\n"), ("b c", 'y,x\n"4\n",3\n'), ("d", "x,y\n5,6\n"),
+                       ("e", "z,x\n8,7\n")):
         with open(os.path.join(scratch, f"{name}.csv"), "w") as file:
             file.write(text)
-    with pytest.raises(Exception, match="(?i)header"):
-        csv_scan(spark, scratch).collect()
+    with gzip.open(os.path.join(scratch, "f.csv.gz"), "wt") as file:
+        file.write("y,x\n10,9\n")
+    found = csv_scan(spark, scratch).select("x", "y", "z")
+    assert sorted(rows(found)) == [("1", "2", None), ("3", "4\n", None), ("5", "6", None),
+                                   ("7", None, "8"), ("9", "10", None)]
+
+
+def test_empty_text_in_a_table_is_null(spark, scratch):
+    columns = "eventid long, iyear int, country_txt string, city string, gname string"
+    rest = "weaptype1_txt string, targtype1_txt string, nkill double, nwound double"
+    data = [(1, 2000, "A", "", " ", "", None, 1.0, None), (2, 2000, "", "B", "g", "w", "t", 2.0, 1.0)]
+    spark.createDataFrame(data, f"{columns}, {rest}").write.parquet(f"{scratch}/attacks.parquet")
+    found = read_incidents(spark, scratch).select("country", "city", "group_name", "weapon_type")
+    assert sorted(rows(found), key=str) == [("A", None, " ", None), (None, "B", "g", "w")]
+    assert rows(jobs.most_attacked_cities(spark, scratch)) == [("B", 1)]
+    assert rows(jobs.attacks_in_country(spark, scratch, "A")) == [(2000, 1)]
 
 
 def test_empty_strings_survive_the_csv_round_trip(spark, scratch):

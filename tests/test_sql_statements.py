@@ -14,8 +14,17 @@ from functools import partial
 
 import pytest
 
-from incidentlens.plans import breakdowns, estimates, gallery, jobs, links, quality, releases
-from incidentlens.plans import studies
+from incidentlens.plans import (
+    breakdowns,
+    estimates,
+    gallery,
+    history,
+    jobs,
+    links,
+    quality,
+    releases,
+    studies,
+)
 from incidentlens.plans.studies import render_sql
 from incidentlens.sources.export import LOAD_ATTACK_RECORDS_SQL
 from incidentlens.streaming import jobs as streams
@@ -56,6 +65,12 @@ CASES = {
     "top_weapon_per_group": (jobs.top_weapon_per_group, S.TOP_WEAPON_PER_GROUP_SQL),
     "common_target_types": (jobs.common_target_types, S.COMMON_TARGET_TYPES_SQL),
     "victims_by_country": (jobs.victims_by_country, render_sql(S.VICTIMS_BY_COUNTRY_SQL, k=20)),
+    "attack_totals_by_hierarchy": (jobs.attack_totals_by_hierarchy,
+                                   B.ATTACK_TOTALS_BY_HIERARCHY_SQL),
+    "group_survival_curve": (jobs.group_survival_curve,
+                             render_sql(history.GROUP_SURVIVAL_CURVE_SQL, quiet_years=5)),
+    "records_as_of_date": (partial(jobs.records_as_of_date, as_of="2018-01-01 00:00:00"),
+                           render_sql(R.RECORDS_AS_OF_DATE_SQL, as_of="2018-01-01 00:00:00")),
     "attack_success_per_target_type": (jobs.attack_success_per_target_type,
                                        B.ATTACK_SUCCESS_PER_TARGET_TYPE_SQL),
     "attack_hotspot_cells": (jobs.attack_hotspot_cells,
