@@ -8,9 +8,10 @@ All text around one anchor is a shard.  Its runs come in the order of the corpus
 and are read by a suffix automaton of those before, which tells at every word how
 much of the text up to there it has seen.  Runs that are new are added to it.
 
-A few anchors stand in very many places, such as those at the edge of a passage
-that everyone quotes.  Their runs are dealt by whole content instead, which Spark
-groups without bringing them together.
+A few anchors stand in very many places, such as those of a passage that everyone
+quotes.  Neighbouring runs around them are compared as a whole instead, and only
+where their text is new, run by run.  Spark groups equal ones without bringing
+them together.
 """
 
 from __future__ import annotations
@@ -89,11 +90,11 @@ class SuffixAutomaton:
 
 
 def anchored_runs(hashes: np.ndarray, first: np.ndarray):
-    """Neighbouring runs with the same anchor: its hash, their text, where the
-    first of them starts, and how many they are."""
+    """Neighbouring runs with equal anchors: the hash, their text, where the
+    first of them starts, how many they are, and in how many places anchors are."""
     none = np.zeros(0, np.int64)
     if len(hashes) < SPAN:
-        return none.view(np.uint64), none, none, none
+        return none.view(np.uint64), none, none, none, none
     starts = np.arange(len(hashes) - GRAM + 1)
     grams = mix(span_hash(running(hashes, _grams), starts, starts + GRAM, _grams))
     # The leftmost least hash among 1, 2, 4, 8 and at last all pieces of a run.
@@ -105,44 +106,49 @@ def anchored_runs(hashes: np.ndarray, first: np.ndarray):
     text = np.searchsorted(first, np.arange(len(least)), "right") - 1
     whole = np.flatnonzero(np.arange(len(least)) + SPAN <= first[text + 1])
     if not len(whole):
-        return none.view(np.uint64), none, none, none
-    anchor, text = least[whole], text[whole]
+        return none.view(np.uint64), none, none, none, none
+    place, text = least[whole], text[whole]
+    anchor, moved = grams[place], np.cumsum(np.diff(place, prepend=place[0]) != 0)
     new = np.flatnonzero(np.concatenate(
         [[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])]))
-    return (grams[anchor[new]], text[new], whole[new],
-            np.diff(np.concatenate([new, [len(whole)]])))
+    last = np.append(new[1:], len(whole)) - 1
+    return anchor[new], text[new], whole[new], last - new + 1, moved[last] - moved[new] + 1
 
 
 def _anchors(stream):
     for batch in batches(stream):
         words = split_words(batch.column("text"), fold_case=False)
-        keys, places = np.unique(anchored_runs(words.hashes, words.first)[0], return_counts=True)
+        keys, _, _, _, places = anchored_runs(words.hashes, words.first)
+        keys, at = np.unique(keys, return_inverse=True)
+        places = np.bincount(at, places, len(keys)).astype(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(keys.view(np.int64)), pa.array(places.astype(np.int64))],
-            names=["key", "places"])
+            [pa.array(keys.view(np.int64)), pa.array(places)], names=["key", "places"])
 
 
-def _runs_at(repeated, crowded, by_run: bool):
-    """Emit the words around repeated anchors, or each run around crowded ones."""
+def _runs_at(repeated, crowded, in_crowd: bool):
+    """Emit the words around repeated anchors; of crowded ones, hashes of the runs."""
     def emit(stream):
         for batch in batches(stream):
             words = split_words(batch.column("text"), fold_case=False)
-            keys, text, start, runs = anchored_runs(words.hashes, words.first)
-            wanted = has_bit(repeated.value, keys) & (has_bit(crowded.value, keys) == by_run)
+            keys, text, start, runs, _ = anchored_runs(words.hashes, words.first)
+            wanted = has_bit(repeated.value, keys) & (has_bit(crowded.value, keys) == in_crowd)
             keys, text, start, runs = keys[wanted], text[wanted], start[wanted], runs[wanted]
-            if by_run:
-                offset = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-                text, start = np.repeat(text, runs), np.repeat(start, runs) + offset
-                keys = mix(span_hash(running(words.hashes, _runs), start, start + SPAN, _runs))
-                said = pa.nulls(len(keys), pa.binary())
+            end = start + runs + SPAN - 1
+            if in_crowd:
+                sums, first = running(words.hashes, _runs), np.cumsum(runs) - runs
+                keys = mix(span_hash(sums, start, end, _runs) + runs.astype(np.uint64))
+                at = np.arange(runs.sum()) + np.repeat(start - first, runs)
+                said = pa.ListArray.from_arrays(
+                    pa.array(np.append(first, runs.sum()).astype(np.int32)),
+                    pa.array(mix(span_hash(sums, at, at + SPAN, _runs)).view(np.int64)))
             else:
-                said = pa.array([words.hashes[a:b].tobytes() for a, b in
-                                 zip(start, start + runs + SPAN - 1)], pa.binary())
+                said = pa.array([words.hashes[a:b].tobytes() for a, b in zip(start, end)],
+                                pa.binary())
             docs = batch.select(["id", "mark"]).take(pa.array(text))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), *docs.columns,
                  pa.array(start - words.first[text]), said],
-                names=["key", "id", "mark", "start", "words"])
+                names=["key", "id", "mark", "start", "said"])
     return emit
 
 
@@ -158,6 +164,12 @@ def known_stretches(matched: list[int]) -> list[tuple[int, int]]:
     return found
 
 
+def _parts(said: bytes) -> list[tuple[int, bytes]]:
+    """The text around an anchor, or each of its runs if it repeats one of them."""
+    runs = [(i // 8, said[i:i + 8 * SPAN]) for i in range(0, len(said) - 8 * SPAN + 1, 8)]
+    return [(0, said)] if len({run for _, run in runs}) == len(runs) else runs
+
+
 def _repeats(stream):
     """Stretches seen before, from rows sorted by anchor and place."""
     key = place = automaton = None
@@ -171,18 +183,19 @@ def _repeats(stream):
             elif (doc, mark, start) == place:
                 continue
             place = doc, mark, start
-            if said in seen:
-                stretches = [(0, len(said) // 8)]
-            else:
-                words = np.frombuffer(said, np.uint64).tolist()
-                for earlier in waiting:
-                    automaton.add(earlier)
-                stretches, waiting = known_stretches(automaton.matched(words)), [words]
-                seen.add(said)
-            for a, b in stretches:
-                rows.append(i)
-                starts.append(start + a)
-                ends.append(start + b)
+            for offset, part in [(0, said)] if said in seen else _parts(said):
+                if part in seen:
+                    stretches = [(0, len(part) // 8)]
+                else:
+                    words = np.frombuffer(part, np.uint64).tolist()
+                    for earlier in waiting:
+                        automaton.add(earlier)
+                    stretches, waiting = known_stretches(automaton.matched(words)), [words]
+                    seen.add(part)
+                for a, b in stretches:
+                    rows.append(i)
+                    starts.append(start + offset + a)
+                    ends.append(start + offset + b)
         docs = batch.select(["id", "mark"]).take(pa.array(rows, pa.int64()))
         yield pa.RecordBatch.from_arrays(
             [*docs.columns, pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
@@ -208,6 +221,14 @@ def _cut(stream):
              pa.array(kept, pa.string())], names=["id", "n_words", "n_removed", "text"])
 
 
+def _among_first(rows: DataFrame, how: str) -> DataFrame:
+    """Rows that are (or are not) the earliest with their key, told by their place,
+    which few rows share, unlike the key."""
+    first = rows.groupBy("key").agg(F.min(F.struct("id", "mark", "start")).alias("first"))
+    same = [F.col(c).eqNullSafe(F.col(f"first.{c}")) for c in ("id", "mark", "start")]
+    return rows.join(first.select("first"), same[0] & same[1] & same[2], how)
+
+
 def _table(keys: DataFrame):
     """A broadcast bit table of anchors."""
     bits = 1 << max(10, (BITS_PER_KEY * keys.count()).bit_length())
@@ -234,17 +255,21 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                        .groupBy("key").agg(F.sum("places").alias("places")).where("places > 1"),
                        "passage-anchors")
     tables = _table(anchors), _table(anchors.where(F.col("places") > crowd))
-    schema = f"key long, id {id_type}, mark long, start long, words binary"
-    spans = (docs.mapInArrow(_runs_at(*tables, by_run=False), schema)
+    schema = f"key long, id {id_type}, mark long, start long, said "
+    spans = (docs.mapInArrow(_runs_at(*tables, in_crowd=False), schema + "binary")
              .repartition("key").sortWithinPartitions("key", "id", "mark", "start")
              .mapInArrow(_repeats, f"id {id_type}, mark long, start long, end long"))
 
-    runs, _ = stage(docs.mapInArrow(_runs_at(*tables, by_run=True), schema).drop("words"),
-                    "passage-runs")
-    first = runs.groupBy("key").agg(F.min(F.struct("id", "mark", "start")).alias("first"))
-    place = [F.col(c).eqNullSafe(F.col(f"first.{c}")) for c in ("id", "mark", "start")]
-    later = runs.join(first.select("first"), place[0] & place[1] & place[2], "left_anti").select(
-        "id", "mark", "start", (F.col("start") + SPAN).alias("end"))
+    crowded, _ = stage(docs.mapInArrow(_runs_at(*tables, in_crowd=True), schema + "array<long>"),
+                       "passage-runs")
+    runs = _among_first(crowded, "left_semi").select(
+        F.posexplode("said").alias("at", "key"), "id", "mark", "start").select(
+        "key", "id", "mark", (F.col("start") + F.col("at")).alias("start"))
+    length = F.size("said") + SPAN - 1
+    later = (_among_first(crowded, "left_anti").select(
+        "id", "mark", "start", (F.col("start") + length).alias("end"))
+        .union(_among_first(runs, "left_anti").select(
+            "id", "mark", "start", (F.col("start") + SPAN).alias("end"))))
     removed = spans.union(later).groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     return docs.join(removed, F.col("id").eqNullSafe(F.col("_id"))
