@@ -116,7 +116,8 @@ def anchored_runs(hashes: np.ndarray, first: np.ndarray):
 
 
 def _anchors(stream):
-    for batch in batches(stream):
+    # Larger slices than elsewhere: equal anchors within one are counted here.
+    for batch in batches(stream, bytes_at_once=1 << 21):
         words = split_words(batch.column("text"), fold_case=False)
         keys, _, _, _, places = anchored_runs(words.hashes, words.first)
         keys, at = np.unique(keys, return_inverse=True)

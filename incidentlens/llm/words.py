@@ -119,10 +119,12 @@ def hash_words(data: np.ndarray, text_starts: np.ndarray, fold_case: bool = True
     return Words(hashes, np.searchsorted(starts, text_starts), starts, ends, text_starts, data)
 
 
-def batches(stream, rows_at_once: int = 1024, bytes_at_once: int = 1 << 21):
+def batches(stream, rows_at_once: int = 1024, bytes_at_once: int = 1 << 19):
     """Cut incoming record batches so that memory follows a few texts, not a batch.
 
     A slice has at most so many rows and bytes of text, or is one longer text.
+    Workers outlive their tasks, so what Arrow holds back for itself is given up
+    at the end.
     """
     for batch in stream:
         ends = np.zeros(batch.num_rows, np.int64)
@@ -136,3 +138,5 @@ def batches(stream, rows_at_once: int = 1024, bytes_at_once: int = 1 << 21):
             to = min(max(to, at + 1), at + rows_at_once)
             yield batch.slice(at, to - at)
             at = to
+        del batch
+    pa.default_memory_pool().release_unused()
