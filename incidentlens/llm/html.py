@@ -6,13 +6,15 @@ that is links.  The container with most points holds the article: all of the
 article or main element around it, if there is one.  Siblings that score well or
 read like text belong to it.
 
-Page furniture is skipped, unless it is a wrapper: what holds an article or most
-of the page's text counts less than other elements, but stays in the running.
+Page furniture is skipped, unless it is a wrapper: where the rest of the page has
+no paragraph, furniture counts less than other elements, but stays in the running.
+Reader comments never do.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -22,9 +24,12 @@ from pyspark.sql import types as T
 
 from incidentlens.llm.words import batches
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(>|$)"
-                   r"|<[!?/][^>]*(?:>|$)", re.DOTALL)
-NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# A comment, a tag with its attributes, or other markup.  A quote opens a value only
+# after an equals sign, and only if it is closed somewhere.
+TOKEN = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|$))|<(/?)([a-zA-Z][^\s/>]*)"""
+                   r"""((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|=)*)(>|$)"""
+                   r"""|<[!?/][^>]*(?:>|$)""", re.DOTALL)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,13 +40,19 @@ RAW = frozenset("script style textarea title noscript template iframe svg".split
 SKIPPED = RAW | frozenset("head button select".split())
 # Elements that hold none unless they are wrapped around the page.
 ASIDES = frozenset("nav footer aside form dialog menu".split())
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that mark reader comments and other page furniture.
+COMMENTS = frozenset("comment comments disqus replies".split())
 FURNITURE = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav "
     "navbar navigation newsletter notice notification pagination popup promo promoted related "
     "replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
+# Words that may stand beside those in one name: "site-footer" is furniture, "related-work" not.
+BESIDE = frozenset(
+    "area articles bar block body bottom box button buttons container global group holder inner "
+    "item items left link links list main outer page panel post posts primary right section "
+    "secondary site slot stories thread top unit wrap wrapper".split())
 ARTICLES = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Points of text in furniture that is not skipped, as a share of other text's.
@@ -50,66 +61,84 @@ FURNITURE_SHARE = 0.25
 SENTENCE_END = re.compile(r"[.!?:;\u2026\u3002\uFF01\uFF1F\u0964\u061F][\"')\]\u00BB\u201C\u201D\u2019]*$")
 SENTENCE_CHARS = 80
 MOST_LINKS = 0.25
+# A form with so many times the text of what is around it is wrapped around the page.
+PAGE_WIDE = 10
 # An opening tag ends open elements of these kinds, up to their container.
-ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",),
+ENDS = {"a": ("a",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",),
         "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 HOLDERS = frozenset("ul ol dl table select article section div body main".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "skipped", "furniture", "size", "bonus", "points")
+    __slots__ = ("tag", "parent", "parts", "skipped", "furniture", "comments", "size", "bonus",
+                 "points")
 
-    def __init__(self, tag: str, parent: Node | None, furniture: bool = False):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
+    def __init__(self, tag: str, parent: Node | None, furniture: bool = False,
+                 comments: bool = False):
+        self.tag, self.parent, self.furniture, self.comments = tag, parent, furniture, comments
         self.skipped = tag in SKIPPED
         self.parts: list[Node | str] = []
         self.size, self.bonus, self.points = 0, 0.01, 0.0
 
 
-def _is_furniture(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in ASIDES:
-        return True
-    if tag == "header":
-        while parent and parent.tag not in ARTICLES:
-            parent = parent.parent
-        return parent is None
-    if tag in ARTICLES or tag in ("html", "body") or "=" not in attributes:
-        return False
-    return any(word in FURNITURE for found in NAMES.findall(attributes)
-               for word in re.split(r"[^a-z]+", "".join(found[1:]).lower()))
+def _marks(attributes: str) -> set[str]:
+    """Furniture words in names that say nothing else."""
+    found = set()
+    for _, *values in NAMES.findall(attributes) if "=" in attributes else ():
+        for name in "".join(values).split():
+            words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+            if words <= FURNITURE | BESIDE:
+                found |= words & FURNITURE
+    return found
 
 
 def parse(html: str) -> Node:
-    """A tree of elements and texts; open elements end where the page does."""
-    root = here = Node("html", None)
+    """A tree of elements and texts; open elements end where the page does.
+
+    The time is linear in the page: for every tag name the depths at which it is
+    open are known, so only elements that end are walked through.
+    """
+    root = Node("html", None)
+    opened, depths, holders = [root], defaultdict(list), [0]
+
+    def close(depth: int):
+        while len(opened) > depth:
+            depths[opened.pop().tag].pop()
+        while holders[-1] >= depth:
+            holders.pop()
+
     at, end = 0, len(html)
     while at < end:
         match = TOKEN.search(html, at)
-        here.parts.append(html[at:match.start() if match else end])
+        opened[-1].parts.append(html[at:match.start() if match else end])
         if not match:
             break
-        at, tag = match.end(), (match[2] or "").lower()
+        at, tag, attributes = match.end(), (match[2] or "").lower(), match[3]
         if not tag or tag in ("html", "body"):
             continue
         if match[1]:
-            node = here
-            while node is not root and node.tag != tag:
-                node = node.parent
-            here = node.parent if node is not root else here
+            if depths[tag]:
+                close(depths[tag][-1])
             continue
-        ends = ENDS.get(tag, () if tag in INLINE or tag in EMPTY else ("p",))
-        node = here
-        while node.parent and node.tag not in HOLDERS:
-            if node.tag in ends:
-                here = node.parent
-            node = node.parent
-        node = Node(tag, here, _is_furniture(tag, match[3], here))
-        here.parts.append(node)
+        for other in ENDS.get(tag, () if tag in INLINE or tag in EMPTY else ("p",)):
+            while depths[other] and depths[other][-1] > holders[-1]:
+                close(depths[other][-1])
+        marks = _marks(attributes)
+        comments = tag != "main" and not marks.isdisjoint(COMMENTS)
+        in_article = any(depths[name] for name in ARTICLES)
+        node = Node(tag, opened[-1], comments or tag in ASIDES or tag == "header" and not in_article
+                    or tag not in ARTICLES and bool(marks), comments)
+        opened[-1].parts.append(node)
+        closed = attributes.endswith("/")
         if tag in RAW:
-            close = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
-            at = close.end() if close else end
-        elif tag not in EMPTY and not match[3].endswith("/"):
-            here = node
+            if not (closed and tag == "svg"):
+                stop = re.compile(f"</{tag}[^>]*>", re.I).search(html, at)
+                at = stop.end() if stop else end
+        elif tag not in EMPTY and not closed:
+            if tag in HOLDERS:
+                holders.append(len(opened))
+            depths[tag].append(len(opened))
+            opened.append(node)
     return root
 
 
@@ -141,13 +170,41 @@ def blocks(node: Node) -> list[str]:
     return found
 
 
+def _sizes(parts: list[Node | str]) -> tuple[int, int, int]:
+    """The length of a run of text, that of its links, and its commas."""
+    text = links = commas = 0
+    inner: list[tuple[Node | str, bool]] = [(p, False) for p in parts]
+    while inner:
+        part, linked = inner.pop()
+        if isinstance(part, str):
+            size = len(part) if not part.isspace() else 0
+            text, links, commas = text + size, links + size * linked, commas + part.count(",")
+        elif part.tag in INLINE and not part.skipped:
+            inner += [(p, linked or part.tag == "a") for p in part.parts]
+    return text, links, commas
+
+
+def _has_paragraph(root: Node) -> bool:
+    """Whether an element has text other than links, headings and labels."""
+    stack = [root]
+    while stack:
+        node = stack.pop()
+        stack += [p for p in node.parts if isinstance(p, Node) and not p.skipped
+                  and p.tag not in INLINE]
+        text, links, _ = _sizes(node.parts)
+        if text and node.tag not in HEADINGS and links <= MOST_LINKS * text and (
+                text >= SENTENCE_CHARS
+                or node.tag == "p" and any(map(SENTENCE_END.search, blocks(node)))):
+            return True
+    return False
+
+
 def _skip_furniture(root: Node) -> list[Node]:
-    """Skip furniture but for wrappers of the article; returns those."""
-    nodes, furnished = [root], False
+    """Skip furniture but for possible wrappers of the article; returns those."""
+    nodes = [root]
     for node in nodes:
         nodes += [p for p in node.parts if isinstance(p, Node) and not p.skipped]
-        furnished = furnished or node.furniture
-    if not furnished:
+    if not any(node.furniture for node in nodes):
         return []
     # Text outside links, and whether there is an article, from the leaves up.
     holds = set()
@@ -157,29 +214,28 @@ def _skip_furniture(root: Node) -> list[Node]:
         node.size += sum(len(p) for p in node.parts if isinstance(p, str) and not p.isspace())
         if node.parent:
             node.parent.size += node.size
-            if node.tag in ARTICLES or node in holds:
+            if node.tag in ARTICLES and not node.comments or node in holds:
                 holds.add(node.parent)
-    wrappers = []
-    for node in nodes:
-        if node.furniture:
-            node.skipped = node not in holds and 2 * node.size <= root.size
-            if not node.skipped:
-                wrappers.append(node)
-    return wrappers
-
-
-def _sizes(parts: list[Node | str]) -> tuple[int, int, int]:
-    """The length of a run of text, that of its links, and its commas."""
-    text = links = commas = 0
-    inner: list[tuple[Node | str, bool]] = [(p, False) for p in parts]
-    while inner:
-        part, linked = inner.pop()
-        if isinstance(part, str):
-            size = len(part) if not part.isspace() else 0
-            text, links, commas = text + size, links + size * linked, commas + part.count(",")
-        elif part.tag in INLINE and not part.skipped:
-            inner += [(p, linked or part.tag == "a") for p in part.parts]
-    return text, links, commas
+    around = [root]
+    for top in around:
+        inner, found, article = [top], [], False
+        for node in inner:
+            article = article or node.tag in ARTICLES
+            for part in node.parts:
+                if isinstance(part, Node) and not part.skipped:
+                    (found if part.furniture else inner).append(part)
+        for node in found:
+            node.skipped = True
+        found = [node for node in found if not node.comments]
+        if found and _has_paragraph(top):
+            # A line outside a page-wide element, such as a copyright, is no article.
+            rest = top.size - sum(node.size for node in found)
+            found = [node for node in found if not article and node.size > rest and node in holds
+                     or node.tag == "form" and node.size > PAGE_WIDE * rest]
+        for node in found:
+            node.skipped = False
+        around += found
+    return around[1:]
 
 
 def _score(root: Node) -> list[Node]:
