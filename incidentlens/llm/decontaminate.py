@@ -3,10 +3,11 @@
 Spaced seeds: each mask reads some of the next few words and ignores others,
 so a replaced word does not hide a passage.  The masked hashes of documents
 and test items are joined; around every hit the two texts are compared word
-by word, and the longest stretch that agrees in at least four of five words
-counts as an overlap.  Together the masks hit every stretch of 13 words or more
+by word, and every stretch that agrees in at least four of five words counts as
+an overlap, the longest first.  Together the masks hit every stretch of 13 words or more
 in which up to a fifth of the words were replaced; shorter test items have masks
-of their own that do the same from seven words on.
+of their own that do the same from seven words on, and still shorter ones are
+found where all their words agree.
 
 The test set is the small side.  It is read in blocks of bounded size, each of
 which is sent to all tasks; documents are read once per block and not shuffled.
@@ -28,7 +29,7 @@ from incidentlens.llm.words import batches, mix, split_words
 # 1: the word is read, 0: it is ignored.
 MASKS = ("1110111", "10110010011", "11010000111")
 MIN_WORDS = 13
-# For test items of fewer words, down to the shortest that can be told apart.
+# For test items of fewer words, down to the shortest in which one may be replaced.
 SHORT_MASKS = ("11111", "111011", "1101011", "1111001")
 SHORTEST = 7
 # Words that must agree for each replaced one: four of five.
@@ -57,6 +58,27 @@ def seeds(words: np.ndarray, first: np.ndarray, mask: str) -> tuple[np.ndarray,
     return hashes[within], at[within]
 
 
+def stretches(same: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
+    """Spans of at least so many words of which enough agree.
+
+    The longest comes first; the words before and after it are searched in turn.
+    """
+    spans = [(0, len(same))]
+    while spans:
+        low, high = spans.pop()
+        inner = same[low:high]
+        if len(inner) < least or (PER_REPLACED + 1) * inner.sum() < PER_REPLACED * least:
+            continue
+        total = np.concatenate([[0], np.cumsum(np.where(inner, 1, -PER_REPLACED))])
+        # For each end, the earliest begin from which enough words agree.
+        begins = np.searchsorted(-np.minimum.accumulate(total), -total)
+        end = int((np.arange(len(total)) - begins).argmax())
+        begin = int(begins[end])
+        if end - begin >= least:
+            yield low + begin, low + end
+            spans += [(low, low + begin), (low + end, high)]
+
+
 class TestBlock:
     """Some items of the test set with their seeds, as sorted arrays."""
 
@@ -69,7 +91,8 @@ class TestBlock:
         sizes = np.diff(words.first)
         short = sizes < MIN_WORDS
         for mask, fit in [*((mask, ~short) for mask in MASKS),
-                          *((mask, short & (sizes >= SHORTEST)) for mask in SHORT_MASKS)]:
+                          *((mask, short & (sizes >= SHORTEST)) for mask in SHORT_MASKS),
+                          *(("1" * n, sizes == n) for n in range(1, SHORTEST))]:
             if not fit.any():
                 continue
             hashes, at = seeds(words.hashes, words.first, mask)
@@ -107,13 +130,8 @@ class TestBlock:
             start = max(0, shift)
             test = test[start - shift:]
             same = own[start:start + len(test)] == test[:len(own) - start]
-            total = np.concatenate([[0], np.cumsum(np.where(same, 1, -PER_REPLACED))])
-            # For each end, the earliest begin from which enough words agree.
-            begins = np.searchsorted(-np.minimum.accumulate(total), -total)
-            end = int((np.arange(len(total)) - begins).argmax())
-            begin = int(begins[end])
             least = min(min_words, int(self.first[item + 1] - self.first[item]))
-            if end - begin >= least:
+            for begin, end in stretches(same, least):
                 agree = start + begin + np.flatnonzero(same[begin:end])
                 yield text, item, int(agree[0]), int(agree[-1]) + 1, len(agree)
 
@@ -142,8 +160,8 @@ def benchmark_overlaps(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id"
     Returns ``id_col, item_col, start_word, end_word, matches``: the words of
     the document that overlap, from the first to the last that agrees, and how
     many of them agree.  Replaced words at the ends count towards ``min_words``.
-    Items shorter than ``min_words`` must overlap whole; those of under seven
-    words carry too little text to be told apart and are never found.  NULL and
+    Items shorter than ``min_words`` must overlap whole, and those of under seven
+    words without any replaced one.  NULL and
     empty texts overlap nothing, rows are judged one by one (repeated rows give
     repeated results), and other columns are ignored.
     """
@@ -175,10 +193,15 @@ def benchmark_overlaps(docs: DataFrame, tests: DataFrame, id_col: str = "doc_id"
 
 def without_test_passages(docs: DataFrame, tests: DataFrame, text_col: str = "text",
                           item_col: str = "item_id", item_text_col: str = "text",
-                          min_words: int = MIN_WORDS,
+                          min_words: int = MIN_WORDS, min_item_words: int = SHORTEST,
                           block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The documents that overlap no test item, with all their columns."""
+    """The documents that overlap no test item, with all their columns.
+
+    Items of fewer than ``min_item_words`` are phrases that any document may use,
+    so they remove none.
+    """
     at = docs.columns.index(text_col)
+    tests = tests.where(F.regexp_count(item_text_col, F.lit(r"[^\x20\x09-\x0D]+")) >= min_item_words)
     for block in test_blocks(tests, item_col, item_text_col, block_chars):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 

@@ -201,3 +201,48 @@ def test_any_fifth_of_a_passage_may_be_replaced(spark):
     tests = spark.createDataFrame(items, "item_id int, text string")
     found = {(r["doc_id"], r["item_id"]) for r in benchmark_overlaps(table(spark, texts), tests).collect()}
     assert found == {(i, i if i < len(items) - 1 else -1) for i in range(len(texts))}
+
+
+def test_every_overlap_equals_a_brute_force_search(spark):
+    rng = random.Random(11)
+    items = [words(n, 40 + n) for n in (1, 3, 6, 7, 12, 13, 30, 60, 90)]
+
+    def spans(same, low, high, least):
+        """The longest span that agrees in four of five words, then those beside it."""
+        for size in range(high - low, least - 1, -1):
+            for at in range(low, high - size + 1):
+                if 5 * sum(same[at:at + size]) >= 4 * size:
+                    return (spans(same, low, at, least) + [(at, at + size)]
+                            + spans(same, at + size, high, least))
+        return []
+
+    texts = []
+    for _ in range(60):
+        text = words(rng.randrange(9), rng.random())
+        for item in rng.choices(items, k=2):
+            copy = [w if rng.random() < 0.8 else "other" for w in item]
+            low = rng.randrange(len(item))
+            text += rng.choice((item, copy, item[:low] + ["other"] * 9 + item[low + 9:]))
+            text += words(3, rng.random())
+        texts.append(text)
+    expected = set()
+    for doc, text in enumerate(texts):
+        for number, item in enumerate(items):
+            least = min(13, len(item))
+            for shift in range(-len(item), len(text)):
+                start, stop = max(0, shift), min(len(text), shift + len(item))
+                same = [text[i] == item[i - shift] for i in range(start, stop)]
+                if len(item) < 7 and not (len(same) == len(item) and all(same)):
+                    continue
+                for low, high in spans(same, 0, len(same), least):
+                    agree = [start + i for i in range(low, high) if same[i]]
+                    expected.add((doc, number, agree[0], agree[-1] + 1, len(agree)))
+    docs = table(spark, [(i, " ".join(t)) for i, t in enumerate(texts)])
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)],
+                                  "item_id int, text string")
+    found = rows(benchmark_overlaps(docs, tests))
+    assert len(found) == len(set(found)) and set(found) == expected
+    assert len({(d, i) for d, i, *_ in found}) < len(found)
+    # Items of a few words are found, but remove no document.
+    short = tests.where("item_id < 3")
+    assert without_test_passages(docs, short).count() == len(texts)
