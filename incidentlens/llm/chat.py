@@ -46,7 +46,7 @@ def _turns(rows: DataFrame, conv: str, turn: str, role: str, text: str) -> DataF
         F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("depth", F.row_number().over(order))
-    marks = [F.hex(F.bit_xor(F.xxhash64("depth", "role", "text", F.lit(seed))).over(before))
+    marks = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "depth", "role", "text")).over(before))
              for seed in (0, 1)]
     return rows.withColumn("node", F.concat_ws("-", *marks)).select(
         "conv", "depth", "node",

@@ -29,7 +29,7 @@ PATTERNS = {
     "key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----"),
             0, 1, ("private key-----",)),
     "token": (re.compile(r"\b(?:gh[opsu]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}"
-                         r"|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,})"), 0, 1,
+                         r"|(?<![\w-])eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,})"), 0, 1,
               ("gho_", "ghp_", "ghs_", "ghu_", "xox", "eyj")),
 }
 KINDS = tuple(PATTERNS)

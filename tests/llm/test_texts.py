@@ -6,6 +6,8 @@ import math
 import os
 import random
 import re
+import string
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -57,6 +59,66 @@ def test_secrets_and_their_owners(spark):
     assert live == [*((i, [False]) for i in range(4)), (7, [True, True]), (8, []), (9, []), (9, [])]
 
 
+def test_base_secrets_equal_a_plain_search(spark):
+    """Every kind is searched for character by character, in made-up texts."""
+    names = ("password", "passwd", "secret", "token", "apikey", "api_key")
+    word = set(string.ascii_letters + string.digits + "+/_.=-")
+
+    def run(text, at, allowed):
+        end = at
+        while end < len(text) and text[end] in allowed:
+            end += 1
+        return end
+
+    def assigned(text, at):
+        name = next((n for n in names if text[at:at + len(n)].lower() == n), None)
+        if not name:
+            return None
+        at += len(name)
+        at += text[at:at + 1] in ('"', "'")
+        at = run(text, at, " ")
+        if text[at:at + 1] not in (":", "="):
+            return None
+        at = run(text, at + 1, " ")
+        at += text[at:at + 1] in ('"', "'")
+        end = run(text, at, word)
+        return (end, end - at >= 12) if end > at else None
+
+    def access(text, at):
+        end = run(text, at + 4, set(string.ascii_uppercase + string.digits))
+        return (end, end - at >= 18) if text[at:at + 4] == "AKIA" and end > at + 4 else None
+
+    def hexed(text, at):
+        end = run(text, at, set("0123456789abcdef"))
+        return (end, end - at >= 16) if end > at else None
+
+    rng = random.Random(8)
+    parts = [*names, "PassWord", "AKIA", "ABCDEF0123456789", "0123456789abcdef", "a", "é", "=", ":",
+             " ", "'", '"', "-", "x/y+z.", "\n", "漢"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(400)]
+    table = spark.createDataFrame([(i, t, i, None) for i, t in enumerate(texts)],
+                                  "doc_id long, text string, secrets long, source string")
+    found = {r["doc_id"]: [(s["start"], s["rank"], s["end"]) for s in r["secrets"] if s["rank"] < 3]
+             for r in scan_secrets(table).collect()}
+    for i, text in enumerate(texts):
+        expected = []
+        for rank, search in enumerate((assigned, access, hexed)):
+            at = 0
+            while at < len(text):
+                end, enough = search(text, at) or (at + 1, False)
+                if enough:
+                    expected.append((at, rank, end))
+                at = end
+        assert found[i] == sorted(expected), text
+    assert sum(map(len, found.values())) > 100
+
+
+def test_search_for_secrets_is_linear():
+    started = time.process_time()
+    assert find_secrets("eyJaaaaaaaaaa-" * 100_000) == []
+    assert time.process_time() - started < 10
+
+
 def test_article_is_found_without_article_tag(spark):
     story = "".join(f"<p>Sentence {i}, with commas, and &amp; more\n  text." for i in range(5))
     page = (f"<html><body><div class='menu'><a href=x>Home</a></div><div id=content><h1>Title</h1>"
