@@ -197,19 +197,27 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """All documents, without the lines that ``repeated_lines`` names.
 
     Keeps every row and column and adds ``dropped_lines``, the numbers of the
-    lines that went.  A text whose lines all went is empty; NULL stays NULL.
+    lines that went (a column of that name is replaced).  A text whose lines all went is empty; NULL stays NULL.
     Rows that share an id count as one document: their lines at the same place
     are never copies of each other, and lose the same lines.
     """
+    docs = docs.drop("dropped_lines")
     gone = repeated_lines(
         docs, id_col, text_col, min_words, min_near_words, many_documents).groupBy(
-        F.col(id_col).alias("_id")).agg(F.sort_array(F.collect_list("line")).alias("_gone"))
-    joined = docs.join(gone, F.col(id_col).eqNullSafe(F.col("_id")), "left")
-    gone = F.coalesce(F.col("_gone"), F.array().cast("array<int>"))
-    kept = F.array_join(F.filter(F.split(F.col(text_col), "\n", -1),
-                                 lambda line, at: ~F.array_contains(gone, at)), "\n")
-    text = F.when(F.size(gone) == 0, F.col(text_col)).otherwise(kept)
-    columns = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
+        F.col(id_col).alias("id")).agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    own = {c: F.col(f"docs.`{c}`") for c in docs.columns}
+    joined = docs.alias("docs").join(
+        gone.alias("gone"), own[id_col].eqNullSafe(F.col("gone.id")), "left")
+    gone = F.coalesce(F.col("gone.lines"), F.array().cast("array<int>"))
+
+    def left(lines):
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(stay, lambda at: lines[at]), "\n")
+
+    # An array of one, so that a text is split once and not for every line.
+    kept = F.transform(F.array(F.split(own[text_col], "\n", -1)), left)[0]
+    text = F.when(own[text_col].isNull() | (F.size(gone) == 0), own[text_col]).otherwise(kept)
+    columns = [(text if c == text_col else own[c]).alias(c) for c in docs.columns]
     return joined.select(*columns, gone.alias("dropped_lines"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import combinations
 
 import duckdb
@@ -246,3 +247,17 @@ def test_every_overlap_equals_a_brute_force_search(spark):
     # Items of a few words are found, but remove no document.
     short = tests.where("item_id < 3")
     assert without_test_passages(docs, short).count() == len(texts)
+
+
+def test_lines_go_from_very_long_texts_and_any_columns(spark):
+    lines = [f"Line number {i // 2} of this long text" for i in range(100_000)]
+    docs = spark.createDataFrame(
+        [(1, "\n".join(lines), 5, 6, 7), (1, None, 5, 6, 7), (2, lines[0], 5, 6, 7)],
+        "id int, text string, _gone int, lines int, dropped_lines int")
+    started = time.monotonic()
+    found = drop_repeated_lines(docs, "id", min_near_words=99).orderBy("id", "text").collect()
+    assert time.monotonic() - started < 60
+    assert found[0].asDict() | {"dropped_lines": None} == {
+        "id": 1, "text": None, "_gone": 5, "lines": 6, "dropped_lines": None}
+    assert found[1]["text"].split("\n") == lines[::2] and len(found[1]["dropped_lines"]) == 50_000
+    assert found[2]["text"] == "" and found[2]["dropped_lines"] == [0]
