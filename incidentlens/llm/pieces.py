@@ -434,9 +434,9 @@ def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "tex
 
     is_long = F.coalesce(F.char_length(text_col) > chunk, F.lit(False))
     short = docs.where(~is_long).mapInArrow(encode, schema)
-    giant, _ = stage(docs.where(is_long).withColumn("_row", F.monotonically_increasing_id()),
-                     "giant-texts")
-    chunks, _ = stage(giant.select("_row", text_col).mapInArrow(
+    giant, _ = stage(docs.where(is_long).select(
+        F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "giant-texts")
+    chunks, _ = stage(giant.select("row", F.col("doc")[text_col].alias("text")).mapInArrow(
         cut, "row long, number int, text string, cut int, stop int").repartition("row", "number"),
         "text-chunks")
     matrices = chunks.mapInArrow(transfer, "row long, number int, matrix array<struct<over int, "
@@ -446,9 +446,9 @@ def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "tex
         combine, f"row long, number int, enter {_STATE}, leave {_STATE}")
     traced = chunks.join(states, ["row", "number"]).mapInArrow(
         trace, "row long, number int, pieces array<int>")
-    whole = traced.groupBy(F.col("row").alias("_key")).agg(F.flatten(F.sort_array(F.collect_list(
+    whole = traced.groupBy("row").agg(F.flatten(F.sort_array(F.collect_list(
         F.struct("number", "pieces")))["pieces"]).alias("pieces"))
-    return short.union(giant.join(whole, F.col("_row") == F.col("_key")).select(schema.names))
+    return short.union(giant.join(whole, "row").select("doc.*", whole["pieces"]))
 
 
 _CHUNKS = pa.schema([("row", pa.int64()), ("number", pa.int32()), ("text", pa.string()),
