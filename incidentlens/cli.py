@@ -82,8 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = sub.add_parser("stream", help="keep a streaming job's table current")
     stream.add_argument("--job", required=True,
                         help="attacks_per_year_stream, victims_per_country_stream, "
-                             "late_entries_per_year, first_seen_groups_stream or "
-                             "updates_stream_merge")
+                             "late_entries_per_year, first_seen_groups_stream, "
+                             "live_surge_alerts or updates_stream_merge")
     stream.add_argument("--source", required=True, help="folder receiving the new files")
     stream.add_argument("--output", required=True, help="the job's table folder")
     stream.add_argument("--checkpoint", required=True,
@@ -196,8 +196,17 @@ def main(argv: list[str] | None = None) -> int:
             return 2
     spark = build_session(master=args.master)
     if args.command == "stream":
+        from incidentlens.streaming import alerts
         from incidentlens.streaming import jobs as streams
 
+        if args.job == "live_surge_alerts":
+            if args.once:
+                alerts.live_surge_alerts(spark, args.source, args.output, args.checkpoint).show(
+                    20, truncate=False)
+            else:
+                alerts.start_surge_alerts(spark, args.source, args.output, args.checkpoint,
+                                          every_seconds=args.every).awaitTermination()
+            return 0
         if args.once:
             job = getattr(streams, args.job, None)
             if args.job not in [*streams.STREAM_STUDIES, "updates_stream_merge"] or job is None:

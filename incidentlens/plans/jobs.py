@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from incidentlens.operators.ranking import sort_by
 from incidentlens.plans import (
+    aliases,
     breakdowns,
     clusters,
     contagion,
@@ -323,6 +324,11 @@ def country_attack_surges(spark: SparkSession, source_dir: str) -> DataFrame:
                                           read_countries(spark, source_dir))
 
 
+def group_alias_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of group names that probably mean the same group."""
+    return aliases.group_alias_candidates(read_attacks(spark, source_dir))
+
+
 def group_attack_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every named group's runs of attacks without a long pause."""
     return patterns.group_attack_campaigns(read_attacks(spark, source_dir))
