@@ -102,10 +102,6 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--city")
     job.add_argument("--k", type=int)
 
-    compact = sub.add_parser("compact-log",
-                             help="fold the release-merge change log into a new base")
-    compact.add_argument("--output", required=True, help="the updates_stream_merge table folder")
-
     convert = sub.add_parser("convert", help="convert the delimited export to Parquet once")
     convert.add_argument("--csv", required=True, help="the delimited export file or folder")
     convert.add_argument("--encoding", default="UTF-8")
@@ -219,11 +215,6 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "job":
         return _run_job(spark, args)
-    if args.command == "compact-log":
-        from incidentlens.streaming import jobs as streams
-
-        print("folded up to batch", streams.compact_release_log(spark, args.output))
-        return 0
     if args.command == "convert":
         convert_export(spark, args.csv, args.output, encoding=args.encoding,
                        partitions=args.partitions)

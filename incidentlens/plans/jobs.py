@@ -390,9 +390,10 @@ def country_name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_release_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Current records after the later release's upserts and deletes."""
-    merged = releases.apply_release_updates(read_attacks(spark, source_dir),
-                                            read_updates(spark, source_dir))
+    """Key fields of the current records after the later release's upserts and deletes."""
+    merged = releases.apply_release_updates(
+        releases.key_fields(read_attacks(spark, source_dir)),
+        releases.changed_key_fields(read_updates(spark, source_dir)))
     return releases.release_update_summary(merged)
 
 

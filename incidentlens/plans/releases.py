@@ -4,7 +4,9 @@ A change row is either an ``upsert`` carrying a full new record image or a
 ``delete``.  Per eventid the change with the greatest ``changed_at`` wins; at
 equal ``changed_at`` a delete beats an upsert, and exact repeats count once.
 Remaining ties (distinct versions or images at the same time) go to the
-greatest record in column order, so results never depend on row order.
+greatest record, comparing ``KEY_FIELDS`` first and then the other columns, so
+results never depend on row order, and a merge of the key fields alone agrees
+with a merge of whole records.
 
 Both the base records and the winning changes are single aggregations keyed
 by eventid (``max`` over a struct, partially aggregated before the shuffle),
@@ -22,13 +24,31 @@ from incidentlens.schema import EXPORT_COLUMNS
 
 UPSERT, DELETE = "upsert", "delete"
 
+# What most readers want of a record, in the order that breaks ties.
+KEY_FIELDS = ("iyear", "gname", "nkill", "nwound", "country_txt", "city")
+_META = ("eventid", "change_type", "changed_at", "release_year")
+
+
+def _tie_order(columns) -> list[str]:
+    return [c for c in KEY_FIELDS if c in columns] + [c for c in columns if c not in KEY_FIELDS]
+
+
+def key_fields(attacks: DataFrame, fields=KEY_FIELDS) -> DataFrame:
+    """The columns of an export that merging these fields needs."""
+    return attacks.select("eventid", "entered_at", *fields)
+
+
+def changed_key_fields(updates: DataFrame, fields=KEY_FIELDS) -> DataFrame:
+    """The columns of release changes that merging these fields needs."""
+    return updates.select(*_META, *fields)
+
 
 def latest_records(attacks: DataFrame) -> DataFrame:
     """Per eventid, the export row with the greatest ``entered_at``."""
-    cols = [c for c in attacks.columns if c != "eventid"]
+    cols = _tie_order([c for c in attacks.columns if c != "eventid"])
     latest = F.max(F.struct(F.col("entered_at").alias("_at"), *[F.col(c) for c in cols]))
     return attacks.groupBy("eventid").agg(latest.alias("_r")).select(
-        "eventid", *[F.col(f"_r.{c}").alias(c) for c in cols])
+        "eventid", *[F.col(f"_r.{c}").alias(c) for c in attacks.columns if c != "eventid"])
 
 
 def winning_changes(updates: DataFrame) -> DataFrame:
@@ -38,8 +58,7 @@ def winning_changes(updates: DataFrame) -> DataFrame:
     image columns.  Rows whose ``change_type`` is neither upsert nor delete
     are ignored.
     """
-    meta = {"eventid", "change_type", "changed_at", "release_year"}
-    image = [c for c in updates.columns if c not in meta]
+    image = _tie_order([c for c in updates.columns if c not in _META])
     valid = updates.where(F.col("change_type").isin(UPSERT, DELETE))
     rank = F.struct(
         F.col("changed_at").alias("changed_at"),
@@ -51,22 +70,19 @@ def winning_changes(updates: DataFrame) -> DataFrame:
         "eventid", "_w.*")
 
 
-TRACKED = ("last_changed_at", "last_release", "last_deleted")
+TRACKED = ("last_changed_at", "last_release")
 
 
-def merge_changes(base: DataFrame, winners: DataFrame, keep_deleted: bool = False) -> DataFrame:
+def merge_changes(base: DataFrame, winners: DataFrame) -> DataFrame:
     """Apply winning changes to base records: delete, replace, insert or keep.
 
     Output: every base column plus ``last_changed_at`` and ``last_release``
     (NULL for records no change touched).  An upserted record takes
     ``entered_at`` from the change time when the image carries none.
 
-    A base that is itself a merge result carries ``last_changed_at`` and
-    ``last_deleted``; a change then applies only if it is newer than the one
-    already merged (at equal time a delete beats an upsert), so an old change
-    arriving late is ignored.  With ``keep_deleted`` deleted records stay as
-    tombstones (``last_deleted`` true, record columns NULL) so that such a
-    late change cannot bring them back.
+    A base that is itself a merge result carries ``last_changed_at``; a change
+    then applies only if it is newer than the one already merged (at equal
+    time a delete beats an upsert).
     """
     cols = [c for c in base.columns if c != "eventid" and c not in TRACKED]
     image_cols = set(winners.columns)
@@ -77,11 +93,9 @@ def merge_changes(base: DataFrame, winners: DataFrame, keep_deleted: bool = Fals
         return F.col(f"b.{name}") if name in base.columns else F.lit(None).cast(dtype)
 
     merged_at = base_col("last_changed_at", "timestamp_ntz")
-    merged_delete = F.coalesce(base_col("last_deleted", "boolean"), F.lit(False))
-    newer = (F.struct(F.col("w.changed_at").alias("at"), F.col("w.is_delete").alias("d"))
-             > F.struct(merged_at.alias("at"), merged_delete.alias("d")))
+    newer = (F.col("w.changed_at") > merged_at) | (
+        (F.col("w.changed_at") == merged_at) & F.col("w.is_delete"))
     applies = F.col("w.eventid").isNotNull() & (merged_at.isNull() | newer)
-    deleted = F.when(applies, F.col("w.is_delete")).otherwise(base_col("last_deleted", "boolean"))
 
     def pick(c: str):
         if c in image_cols:
@@ -93,18 +107,14 @@ def merge_changes(base: DataFrame, winners: DataFrame, keep_deleted: bool = Fals
         return F.when(applies, new).otherwise(F.col(f"b.{c}")).cast(
             base.schema[c].dataType).alias(c)
 
-    out = joined.select(
+    return joined.where(~(applies & F.col("w.is_delete"))).select(
         F.coalesce(F.col("w.eventid"), F.col("b.eventid")).alias("eventid"),
         *[pick(c) for c in cols],
         F.when(applies, F.col("w.changed_at")).otherwise(merged_at)
         .cast("timestamp_ntz").alias("last_changed_at"),
         F.when(applies, F.col("w.release_year")).otherwise(base_col("last_release", "int"))
         .cast("int").alias("last_release"),
-        deleted.alias("last_deleted"),
     )
-    if keep_deleted:
-        return out
-    return out.where(~F.coalesce(F.col("last_deleted"), F.lit(False))).drop("last_deleted")
 
 
 def apply_release_updates(attacks: DataFrame, updates: DataFrame) -> DataFrame:
@@ -121,11 +131,12 @@ def release_update_summary(merged: DataFrame) -> DataFrame:
 
 
 # Tie-breaks of the statements below, equal to the struct order the merge
-# uses: among versions with the same time, the greatest record in column
-# order wins (NULL lowest), so the kept record is fully determined.
-BASE_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in EXPORT_COLUMNS if c != "eventid")
-CHANGE_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in EXPORT_COLUMNS
-                         if c not in ("eventid", "entered_at"))
+# uses: among versions with the same time, the greatest record wins (NULL
+# lowest), so the kept record is fully determined.
+BASE_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in _tie_order(EXPORT_COLUMNS)
+                           if c != "eventid")
+CHANGE_TIE_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in _tie_order(EXPORT_COLUMNS)
+                             if c not in ("eventid", "entered_at"))
 
 APPLY_RELEASE_UPDATES_SQL = f"""
 WITH base AS (

@@ -11,13 +11,14 @@ first-seen groups) share one shape:
 * output mode ``update``: each micro-batch emits the new totals of the keys it
   touched, which ``foreachBatch`` upserts into a ``SnapshotTable``.
 
-The release-change merge is stateless and merge-on-read: each micro-batch
-appends its winning changes to a log, and readers fold the log into a base
-snapshot (see ``updates_stream_merge``).
+The release-change merge keeps no state: the stream appends the changes to a
+Parquet folder, and readers merge the latest one per record into the export
+(see ``updates_stream_merge``).
 
 Restart safety: the checkpoint's offset and commit logs replay an unfinished
-micro-batch with the same input, and snapshot tables and logs ignore a batch
-id they have already committed, so every record is counted exactly once.
+micro-batch with the same input, and both snapshot tables and Spark's file sink
+ignore a batch id they have already committed, so every record is counted
+exactly once.
 Each job has a catch-up form (process what has arrived, return the table)
 and a long-running form (``start_stream_study``).
 """
@@ -35,16 +36,14 @@ from incidentlens.operators.ranking import sort_by
 from incidentlens.plans.releases import (
     BASE_TIE_ORDER,
     CHANGE_TIE_ORDER,
-    DELETE,
-    UPSERT,
-    latest_records,
-    merge_changes,
-    winning_changes,
+    apply_release_updates,
+    changed_key_fields,
+    key_fields,
 )
 from incidentlens.plans.studies import ATTACKS_PER_YEAR_SQL
 from incidentlens.schema import EXPORT_MAPPING, FULL_MAPPING
 from incidentlens.session import scratch_path
-from incidentlens.sources.export import load_attack_records, read_attacks
+from incidentlens.sources.export import load_attack_records, read_attacks, read_updates
 from incidentlens.sources.sink import is_folder
 from incidentlens.streaming.tables import SnapshotTable, upsert
 
@@ -302,19 +301,16 @@ STREAM_STUDIES = {
 
 def start_stream_study(spark: SparkSession, name: str, source_dir: str, output: str,
                        checkpoint: str, every_seconds: int | None = 60,
-                       max_files_per_trigger: int | None = None,
-                       compact_every: int | None = 100):
+                       max_files_per_trigger: int | None = None):
     """Start a continuously running stream job and return its ``StreamingQuery``.
 
     ``name`` is one of ``STREAM_STUDIES`` or ``updates_stream_merge``.  The
     same ``output`` and ``checkpoint`` as the catch-up runs may be used: the
-    checkpoint decides what was already processed.  The release merge folds
-    its change log into a new base every ``compact_every`` batches.
+    checkpoint decides what was already processed.
     """
     if name == "updates_stream_merge":
-        return _start_merge(spark, source_dir, output, checkpoint, max_files_per_trigger,
-                            once=False, every_seconds=every_seconds,
-                            compact_every=compact_every)
+        return _append_changes(spark, source_dir, output, checkpoint, max_files_per_trigger,
+                               {"processingTime": f"{every_seconds or 0} seconds"})
     if name not in STREAM_STUDIES:
         valid = sorted([*STREAM_STUDIES, "updates_stream_merge"])
         raise ValueError(f"unknown stream job {name!r}; valid: " + ", ".join(valid))
@@ -331,112 +327,47 @@ def start_stream_study(spark: SparkSession, name: str, source_dir: str, output:
 
 # -- continuous merge of release changes ----------------------------------------------
 
-def _batch_winners(changes: DataFrame) -> DataFrame:
-    """The winning change of each eventid within one micro-batch, as change rows."""
-    winners = winning_changes(changes)
-    meta = {"eventid", "changed_at", "is_delete", "release_year"}
-    image = [c for c in winners.columns if c not in meta]
-    kind = F.when(F.col("is_delete"), F.lit(DELETE)).otherwise(F.lit(UPSERT))
-    return winners.select("eventid", "release_year", kind.alias("change_type"),
-                          "changed_at", *image)
+# Fields of the merged records that the job returns.
+MERGED_FIELDS = ("iyear", "gname", "nkill", "nwound")
 
 
 def updates_stream_merge(spark: SparkSession, source_dir: str, output: str | None = None,
                          checkpoint: str | None = None,
-                         max_files_per_trigger: int | None = None,
-                         compact_every: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply arriving release changes to the current records, continuously.
 
-    Merge on read: ``output/base`` holds the export's latest version of each
-    eventid, committed once and sorted by eventid; every micro-batch appends
-    only its own winning change per eventid to the log ``output/changes``
-    (exactly once per batch id), so a batch costs what it carries, never a
-    rewrite of all records, and the stream keeps no state.  The current
-    records are the base merged with the log's winners: per eventid the
-    latest change wins wherever it sits in the log, so an older change that
-    arrives late loses, and a delete removes the record.  With
-    ``compact_every`` the log is folded into a new base whenever that many
-    batches have accumulated since the last one.
+    The stream appends every change to the Parquet folder ``output``, exactly
+    once, so a batch costs what it carries.  The current records are the export
+    with the latest change of each eventid applied, wherever it lies in the
+    folder: an older change that arrives late loses, and a delete removes the
+    record.  When a new export replaces the old one, begin with new folders.
     """
     output, checkpoint = _folders(spark, "updates-merge", output, checkpoint)
-    _start_merge(spark, source_dir, output, checkpoint, max_files_per_trigger,
-                 once=True, compact_every=compact_every).awaitTermination()
-    result = current_records(spark, output)
-    return sort_by(result.select("eventid", "iyear", "gname", "nkill", "nwound",
-                                 "last_changed_at"), ["eventid"])
-
-
-def _merged_state(spark: SparkSession, output: str) -> DataFrame:
-    """Base merged with the newer log batches, deleted records kept as tombstones."""
-    bases = SnapshotTable(spark, os.path.join(output, "base"))
-    folded = bases.latest_id()
-    base = bases.read()
-    logged = SnapshotTable(spark, os.path.join(output, "changes"), keep=None).read_all(
-        after=folded)
-    if logged is None:
-        for name, dtype in (("last_changed_at", "timestamp_ntz"), ("last_release", "int"),
-                            ("last_deleted", "boolean")):
-            if name not in base.columns:
-                base = base.withColumn(name, F.lit(None).cast(dtype))
-        return base
-    return merge_changes(base, winning_changes(logged), keep_deleted=True)
-
-
-def _start_merge(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
-                 max_files_per_trigger: int | None, once: bool,
-                 every_seconds: int | None = None, compact_every: int | None = None):
-    base = SnapshotTable(spark, os.path.join(output, "base"))
-    if base.latest_id() is None:
-        base.commit(-1, lambda _prev: latest_records(
-            read_attacks(spark, source_dir)).orderBy("eventid"))
-    log = SnapshotTable(spark, os.path.join(output, "changes"), keep=None)
-    changes = stream_table(spark, source_dir, "attack_updates", max_files_per_trigger)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        log.commit(batch_id, lambda _prev: _batch_winners(batch))
-        folded = base.latest_id()
-        if compact_every and batch_id - (-1 if folded is None else folded) >= compact_every:
-            compact_release_log(spark, output, base)
-
-    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append)
-    if once:
-        writer = writer.trigger(availableNow=True)
-    elif every_seconds:
-        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-    return writer.start()
+    _append_changes(spark, source_dir, output, checkpoint, max_files_per_trigger,
+                    {"availableNow": True}).awaitTermination()
+    merged = apply_release_updates(
+        key_fields(read_attacks(spark, source_dir), MERGED_FIELDS),
+        changed_key_fields(arrived_changes(spark, source_dir, output), MERGED_FIELDS))
+    return sort_by(merged.select("eventid", *MERGED_FIELDS, "last_changed_at"), ["eventid"])
 
 
-def current_records(spark: SparkSession, output: str) -> DataFrame:
-    """The merged records kept by ``updates_stream_merge`` (every export column,
-    plus ``last_changed_at`` and ``last_release``).
+def _append_changes(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                    max_files_per_trigger: int | None, trigger: dict):
+    changes = stream_table(spark, source_dir, "attack_updates", max_files_per_trigger)
+    return (changes.writeStream.format("parquet").option("path", output)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
-    The newest base snapshot is tagged with the last log batch it already
-    contains; only later log batches are folded in.
-    """
-    state = _merged_state(spark, output)
-    return state.where(~F.coalesce(F.col("last_deleted"), F.lit(False))).drop("last_deleted")
 
+def arrived_changes(spark: SparkSession, source_dir: str, output: str) -> DataFrame:
+    """Every release change that ``updates_stream_merge`` has taken in so far."""
+    return spark.read.schema(read_updates(spark, source_dir).schema).parquet(output)
 
-def compact_release_log(spark: SparkSession, output: str,
-                        bases: SnapshotTable | None = None) -> int | None:
-    """Fold the change log into a new base snapshot of ``updates_stream_merge``.
 
-    The new base is the merged state (deleted records kept as tombstones, so
-    an older change arriving later cannot revive them), sorted by eventid and
-    tagged with the last log batch it contains; later reads fold only newer
-    batches.  Log folders are kept.  A caller that compacts again and again passes
-    the same ``bases`` each time, which removes those it wrote but for the newest
-    two.  Returns that batch id (None if the log is empty).
-    """
-    log = SnapshotTable(spark, os.path.join(output, "changes"), keep=None)
-    last = log.latest_id()
-    bases = bases or SnapshotTable(spark, os.path.join(output, "base"))
-    folded = bases.latest_id()
-    if last is None or folded is not None and folded >= last:
-        return last
-    merged = _merged_state(spark, output).orderBy("eventid")
-    bases.commit(last, lambda _prev: merged)
-    return last
+def current_records(spark: SparkSession, source_dir: str, output: str) -> DataFrame:
+    """The merged records kept by ``updates_stream_merge``, with every export column,
+    ``last_changed_at`` and ``last_release``."""
+    return apply_release_updates(read_attacks(spark, source_dir),
+                                 arrived_changes(spark, source_dir, output))
 
 
 # Statements of the final results (after all records arrived) over the tables.

@@ -72,10 +72,9 @@ class SnapshotTable:
         ids = [i for i in self.committed() if i < batch_id]
         return self.snapshot(max(ids)) if ids else None
 
-    def read_all(self, after: int | None = None) -> DataFrame | None:
-        """Every committed folder with a batch id above ``after`` (all by
-        default) read together, or None if there is none."""
-        ids = {i: p for i, p in self.committed().items() if after is None or i > after}
+    def read_all(self) -> DataFrame | None:
+        """Every committed folder read together, or None if there is none."""
+        ids = self.committed()
         return self.spark.read.parquet(*[ids[i] for i in sorted(ids)]) if ids else None
 
     def commit(self, batch_id: int, build: Callable[[DataFrame | None], DataFrame]) -> bool:

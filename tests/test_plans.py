@@ -84,6 +84,8 @@ def test_release_merge_joins_on_existing_partitioning(spark, src):
     # One shuffle per aggregated side; the full outer join adds none.
     assert len(hash_exchanges) == 2
     assert "FullOuter" in text
+    # Only the columns it returns, and those that decide, are read.
+    assert "weaptype1_txt" not in text
 
 
 @pytest.mark.parametrize("job", ["top_groups_per_city", "top_groups_per_country",

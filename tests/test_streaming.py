@@ -122,19 +122,21 @@ def test_updates_merge_resumes_after_stop(spark, scratch):
     early.coalesce(1).write.parquet(landing)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     streams.updates_stream_merge(spark, folder, out, ckpt)
-    # Fold the log so far into a new base, then let the other changes arrive.
-    assert streams.compact_release_log(spark, out) is not None
     late.coalesce(2).write.mode("append").parquet(landing)
     got = rows(streams.updates_stream_merge(spark, folder, out, ckpt))
-    streams.compact_release_log(spark, out)
+    assert streams.arrived_changes(spark, folder, out).count() == updates.count()
     again = rows(streams.updates_stream_merge(spark, folder, out, ckpt))
     want = rows(releases.apply_release_updates(attacks, updates).select(
         "eventid", "iyear", "gname", "nkill", "nwound", "last_changed_at").orderBy("eventid"))
     assert got == want
     assert again == got
+    whole = streams.current_records(spark, folder, out)
+    assert rows(whole.select("eventid", "iyear", "gname", "nkill", "nwound", "last_changed_at")
+                .orderBy("eventid")) == want
+    assert set(attacks.columns) < set(whole.columns)
 
 
-def test_compacted_delete_is_not_revived_by_an_older_upsert(spark, scratch):
+def test_delete_is_not_revived_by_an_older_upsert(spark, scratch):
     # Made-up export of one record; its delete arrives first, an older upsert later.
     src = os.path.join(scratch, "src")
     spark.createDataFrame(
@@ -154,7 +156,6 @@ def test_compacted_delete_is_not_revived_by_an_older_upsert(spark, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     arrive((1, 2018, "delete", "2018-06-01 00:00:00", None, None, None, None))
     assert rows(streams.updates_stream_merge(spark, src, out, ckpt)) == []
-    streams.compact_release_log(spark, out)
     arrive((1, 2017, "upsert", "2017-06-01 00:00:00", 1990, "A-old", 9.0, 9.0))
     assert rows(streams.updates_stream_merge(spark, src, out, ckpt)) == []
     arrive((1, 2018, "upsert", "2018-07-01 00:00:00", 1990, "A-new", 2.0, 0.0))
@@ -193,23 +194,24 @@ def test_first_seen_groups_are_emitted_once_across_restarts(spark, scratch):
     assert len(names) == len(set(names)) == len(table)
 
 
-def test_merge_compacts_itself_every_few_batches(spark, scratch):
+def test_long_running_merge_takes_in_every_change_once(spark, scratch):
     src = data_dir("sf0.01")
     folder = os.path.join(scratch, "src")
     attacks = spark.read.parquet(os.path.join(src, "attacks.parquet"))
     attacks.write.parquet(os.path.join(folder, "attacks.parquet"))
     updates = spark.read.parquet(os.path.join(src, "attack_updates.parquet"))
     landing = os.path.join(folder, "attack_updates.parquet")
-    parts = updates.randomSplit([0.25] * 4, seed=2)
-    for part in parts:
+    for part in updates.randomSplit([0.25] * 4, seed=2):
         part.coalesce(1).write.mode("append").parquet(landing)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    got = rows(streams.updates_stream_merge(spark, folder, out, ckpt, max_files_per_trigger=1,
-                                            compact_every=2))
-    assert SnapshotTable(spark, os.path.join(out, "base")).latest_id() >= 1
-    # The first base and one per compaction were written; the newest two stay.
-    assert len(SnapshotTable(spark, os.path.join(out, "base")).committed()) == 2
+    query = streams.start_stream_study(spark, "updates_stream_merge", folder, out, ckpt,
+                                       every_seconds=None, max_files_per_trigger=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert streams.arrived_changes(spark, folder, out).count() == updates.count()
+    got = rows(streams.updates_stream_merge(spark, folder, out, ckpt))
     want = rows(releases.apply_release_updates(attacks, updates).select(
         "eventid", "iyear", "gname", "nkill", "nwound", "last_changed_at").orderBy("eventid"))
     assert got == want
-
