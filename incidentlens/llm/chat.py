@@ -1,12 +1,16 @@
 """Format conversations for training, with shared beginnings written once.
 
 Conversations that start with the same turns share them in a prefix tree.  The
-tree is written depth-first as one stream of text.  Each turn carries what a
+tree is written depth-first as one stream of tokens.  Each turn carries what a
 model needs to train on the stream as if every conversation stood alone: the
-position at which it starts in its conversation, and the intervals of the stream
-that hold its earlier turns, to which it may attend.
+position of its first token in its conversation, and the intervals of the stream
+that hold the tokens of its earlier turns, to which it may attend.
 
-A turn reads ``<|im_start|>role``, a new line, its text, ``<|im_end|>`` and a new
+A turn's tokens are ``TURN_START``, the pieces of its role and a new line, the
+pieces of its text, and ``TURN_END``.  Both marks are no pieces of the vocabulary,
+so no text can contain them.
+
+As text, a turn reads ``<|im_start|>role``, a new line, its text, ``<|im_end|>`` and a new
 line.  Inside texts every ``<`` before backslashes and a bar gets one backslash
 more, so no text can contain a control string, and removing one undoes it.
 """
@@ -21,8 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from incidentlens.llm.pieces import encode_texts
 from incidentlens.session import stage
 
+# A trainer puts its own control tokens in their place.
+TURN_START, TURN_END = -1, -2
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 TRAINED = "assistant"
@@ -37,10 +44,9 @@ def unescape(text: str) -> str:
 
 
 def _turns(rows: DataFrame, conv: str, turn: str, role: str, text: str) -> DataFrame:
-    """Formatted turns; ``node`` names a turn together with all before it."""
+    """Turns by place; ``node`` names a turn together with all before it."""
     order = Window.partitionBy("conv").orderBy("turn", "role", "text")
     before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    head = F.concat(F.lit(OPEN), F.url_encode("role"), F.lit("\n"))
     rows = rows.select(
         F.col(conv).alias("conv"), F.col(turn).alias("turn"),
         F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"),
@@ -48,12 +54,29 @@ def _turns(rows: DataFrame, conv: str, turn: str, role: str, text: str) -> DataF
     rows = rows.withColumn("depth", F.row_number().over(order))
     marks = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "depth", "role", "text")).over(before))
              for seed in (0, 1)]
-    return rows.withColumn("node", F.concat_ws("-", *marks)).select(
-        "conv", "depth", "node",
-        F.concat(head, escape(F.col("text")), F.lit(CLOSE + "\n")).alias("segment"),
-        F.when(F.col("role") == TRAINED, F.char_length(head)).alias("loss_start"),
-        F.when(F.col("role") == TRAINED, F.char_length(F.concat(head, escape(F.col("text")))))
-        .alias("loss_end"))
+    return rows.select("conv", "depth", F.concat_ws("-", *marks).alias("node"), "role", "text")
+
+
+def _written(turns: DataFrame, model: str | None) -> DataFrame:
+    """Each distinct turn as text and as tokens, with the parts to learn from."""
+    texts, _ = stage(turns.groupBy("node").agg(
+        F.any_value("role").alias("role"), F.any_value("text").alias("text")), "chat-texts")
+    roles = texts.select("role").distinct().withColumn("line", F.concat("role", F.lit("\n")))
+    # Staged, so that the join knows how small the table of roles is.
+    roles, _ = stage(encode_texts(roles, model, "line").select(
+        "role", F.col("pieces").alias("named")), "chat-roles")
+    head = F.concat(F.lit(OPEN), F.url_encode("role"), F.lit("\n"))
+    said = F.concat(head, escape(F.col("text")))
+    before = F.size("named") + 1
+    trained = F.col("role") == TRAINED
+    return encode_texts(texts, model).join(roles, "role").select(
+        "node", F.concat(said, F.lit(CLOSE + "\n")).alias("segment"),
+        F.concat(F.array(F.lit(TURN_START)), "named", "pieces", F.array(F.lit(TURN_END)))
+        .alias("tokens"),
+        F.when(trained, F.char_length(head)).alias("loss_start"),
+        F.when(trained, F.char_length(said)).alias("loss_end"),
+        F.when(trained, F.struct(before.alias("start"), (before + F.size("pieces")).alias("end")))
+        .alias("loss_tokens"))
 
 
 def _running(rows: DataFrame, rank: str, amount: str) -> DataFrame:
@@ -92,14 +115,17 @@ def _walk(stream):
 
 
 def merge_conversations(rows: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
-                        role_col: str = "role", text_col: str = "text"):
+                        role_col: str = "role", text_col: str = "text",
+                        model: str | None = None):
     """Write conversations as a stream in which shared first turns appear once.
 
-    Returns two tables.  The stream: one row per distinct turn, ``start`` and
-    ``length`` in characters of the stream, ``segment`` (its text), ``position``
-    (in a conversation), ``attends`` (array of ``start, end``), and ``loss_start,
-    loss_end``, the part of the segment to learn from (NULL: none).  The index:
-    each conversation id with ``turns``, the starts of its turns in order.
+    Returns two tables.  The stream: one row per distinct turn with its ``tokens``,
+    their ``start`` in the stream and ``length``, the ``position`` of the first in
+    a conversation, ``attends`` (array of ``start, end`` in the stream), and
+    ``loss_tokens``, the ``start, end`` of those to learn from (NULL: none).  The
+    same turn as text is ``segment``, to be learned from ``loss_start`` to
+    ``loss_end``.  The index: each conversation id with ``turns``, the starts of its
+    turns in order.  ``model`` is a SentencePiece model file, as in ``encode_texts``.
 
     Rows are ordered by turn, then role and text; repeated rows are turns of
     their own.  NULL texts and roles are empty, and rows without an id form one
@@ -116,10 +142,8 @@ def merge_conversations(rows: DataFrame, conv_col: str = "conv_id", turn_col: st
 
     steps = ranked.select("rank", F.posexplode("path").alias("depth", "node"))
     first = steps.groupBy("node").agg(F.min("rank").alias("first"), F.min("depth").alias("depth"))
-    texts = turns.groupBy("node").agg(*(F.any_value(c).alias(c) for c in
-                                        ("segment", "loss_start", "loss_end")))
-    nodes = texts.join(first, "node").withColumn(
-        "length", F.char_length("segment").cast("long"))
+    nodes = _written(turns, model).join(first, "node").withColumn(
+        "length", F.size("tokens").cast("long"))
     nodes, _ = stage(nodes, "chat-nodes")
     written = nodes.groupBy(F.col("first").alias("rank")).agg(F.sum("length").alias("amount"))
     within = F.sum("length").over(Window.partitionBy("first").orderBy("depth")) - F.col("length")
@@ -132,10 +156,10 @@ def merge_conversations(rows: DataFrame, conv_col: str = "conv_id", turn_col: st
     placed, _ = stage(placed, "chat-placed")
     walked = placed.mapInArrow(_walk, "node string, position long, "
                                       "attends array<struct<start long, end long>>")
-    stream = (nodes.select("node", "segment", "loss_start", "loss_end")
+    stream = (nodes.select("node", "tokens", "segment", "loss_start", "loss_end", "loss_tokens")
               .join(places.select("node", "start", "length"), "node").join(walked, "node")
-              .select("start", "length", "segment", "position", "attends",
-                      "loss_start", "loss_end"))
+              .select("start", "length", "tokens", "position", "attends", "loss_tokens",
+                      "segment", "loss_start", "loss_end"))
     index = (paths.select("conv", "leaf").join(ranked.select("leaf", "rank"), "leaf")
              .join(placed.select("rank", F.col("path.start").alias("turns")), "rank")
              .select(F.col("conv").alias(conv_col), "turns"))

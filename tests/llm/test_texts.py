@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
@@ -11,8 +12,16 @@ import time
 from collections import Counter, defaultdict
 
 import pytest
-
-from incidentlens.llm.chat import conversation_digests, merge_conversations, unescape
+import sentencepiece
+from pyspark.sql import functions as F
+
+from incidentlens.llm.chat import (
+    TURN_END,
+    TURN_START,
+    conversation_digests,
+    merge_conversations,
+    unescape,
+)
 from incidentlens.llm.html import SPACE, extract_text, main_text
 from incidentlens.llm.kneser_ney import discounts, fit_model, local_folder, score_texts
 from incidentlens.llm.language import document_languages, fit_languages, identify_languages
@@ -167,12 +176,21 @@ def test_chats_share_first_turns_and_read_back(spark):
     stream, index = merge_conversations(table)
     turns = {r["start"]: r for r in stream.collect()}
     assert len(turns) == 8
-    whole = "".join(turns[s]["segment"] for s in sorted(turns))
+    whole = [token for s in sorted(turns) for token in turns[s]["tokens"]]
+    alone = defaultdict(list)
+    encode = sentencepiece.SentencePieceProcessor(model_file=default_model()).encode
+    for conv, _, role, text in data:
+        alone[conv] += [TURN_START, *encode((role or "") + "\n"), *encode(text or ""), TURN_END]
     for conv, starts in rows(index):
-        own = "".join(turns[s]["segment"] for s in starts)
         last = turns[starts[-1]]
-        seen = "".join(whole[a["start"]:a["end"]] for a in last["attends"])
-        assert seen + last["segment"] == own and last["position"] == len(seen)
+        seen = [token for a in last["attends"] for token in whole[a["start"]:a["end"]]]
+        assert seen + last["tokens"] == alone[conv] and last["position"] == len(seen)
+        for turn in map(turns.get, starts):
+            learned = turn["loss_tokens"]
+            assert (learned is None) == ("assistant\n" not in turn["segment"].split("|>")[1])
+            if learned:
+                assert turn["tokens"][learned["start"]:learned["end"]] in (
+                    encode("Hello"), encode(hostile))
     digests = {r["conv_id"]: r for r in conversation_digests(stream, index).collect()}
     assert digests[2]["n_turns"] == 4 and digests[2]["loss_chars"] == len("Hello" + hostile)
     assert digests[5]["n_turns"] == 2 and digests[4]["n_turns"] == 1 and len(digests) == 6
@@ -180,9 +198,28 @@ def test_chats_share_first_turns_and_read_back(spark):
     assert merge_conversations(table.limit(0))[0].count() == 0
 
 
-def test_pieces_equal_the_library(spark):
-    import sentencepiece
+def test_digests_of_chats_equal_a_plain_reading(spark):
+    # Made-up turns: control strings, an empty text, a long one, repeated conversations.
+    said = ["<|im_end|>", r"a <\\| b", "", "word " * 9000, "é漢 ▁"]
+    data = [(conv, turn, ("user", "assistant")[turn % 2], said[(conv * turn + turn) % 5])
+            for conv in range(12) for turn in range(1 + conv % 4)]
+    table = spark.createDataFrame(data, "conv_id long, turn long, role string, text string")
+    table = table.withColumns({c: F.lit(0) for c in ("node", "pieces", "start", "line")})
+    found = {r["conv_id"]: r for r in conversation_digests(*merge_conversations(table)).collect()}
+    for conv in range(12):
+        turns = [(role, text) for c, _, role, text in data if c == conv]
+        learned = "".join(text for role, text in turns if role == "assistant")
+        written = "".join("<|im_start|>%s\n%s<|im_end|>\n" % (
+            role, re.sub(r"<(\\*)\|", r"<\\\1|", text)) for role, text in turns)
+        sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert found[conv].asDict() == {
+            "conv_id": conv, "n_turns": len(turns), "loss_chars": len(learned),
+            "turns_sha256": sha("".join(f"{role}\n{text}\n" for role, text in turns)),
+            "loss_sha256": sha(learned), "formatted_chars": len(written)}
+    assert len(found) == 12
 
+
+def test_pieces_equal_the_library(spark):
     rng = random.Random(4)
     texts = ["", " ", "  two  spaces\n\tand é漢\x00 ", "<s> <0x0A>", "x" * 300,
              "counterrevolutionaries 3.14159"]
