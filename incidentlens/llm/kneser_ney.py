@@ -28,6 +28,8 @@ from incidentlens.session import scratch_path, stage
 END, START = np.uint64(1), np.uint64(2)
 # Tokens that a task counts before it passes the counts on.
 TOKENS_AT_ONCE = 2_000_000
+# A pair's key holds the numbers of two words.
+MOST_WORDS = 1 << 32
 # Added to every count of the plain unigram score.
 ADDED = 0.1
 
@@ -180,6 +182,8 @@ def fit_model(docs: DataFrame, text_col: str = "text") -> Model:
     sizes = np.zeros(shards, np.int64)
     sizes[stored["shard"]] = stored["words"]
     firsts = np.concatenate([[0], np.cumsum(sizes)])
+    if firsts[-1] > MOST_WORDS:
+        raise ValueError(f"{firsts[-1]} distinct words; pairs have keys for {MOST_WORDS}")
 
     def count_pairs(stream):
         for tokens in chunks(stream):

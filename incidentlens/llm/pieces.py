@@ -10,9 +10,10 @@ weights of a path add up and the largest sum wins (max-plus algebra):
 A giant document is cut into chunks that are worked on in parallel.  At a cut,
 the state of a path is the piece that reaches up to or over it.  Each chunk gives
 a small matrix of the best weight from every state at its start to every state
-at its end.  Multiplying the matrices in order finds the states that the best
-path of the whole document goes through, and each chunk then traces its own
-part back between two known states.
+at its end.  Products of matrices may be formed in any grouping, so runs of
+chunks are multiplied in parallel.  They tell the states that the best path of
+the whole document goes through, and each chunk then traces its own part back
+between two known states.
 
 No piece goes on past the end of a word, so all paths meet there.  That keeps
 the matrices small and lets workers remember the paths of frequent words.  Within
@@ -24,8 +25,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
@@ -44,6 +46,8 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Characters of a chunk; longer texts are cut.
 CHUNK = 1 << 15
+# Chunks whose matrices are multiplied in one task.
+RUN = 64
 # Words whose paths a worker remembers before it starts afresh.
 REMEMBERED = 100_000
 # Longer words are rare and would widen the table in which words are merged.
@@ -325,9 +329,24 @@ def _borders(text: str, low: int, high: int) -> tuple[int, int]:
     return first.start(), last
 
 
-def multiply(matrices: list[list[dict]]) -> list[tuple[tuple, tuple]]:
-    """States before and after each chunk on the best path through all of them."""
-    totals = {(0, ""): 0.0}
+def multiply(first: list[dict], second: list[dict]) -> list[dict]:
+    """The matrix of two neighbours: of all ways between two states, the best."""
+    onward, best = defaultdict(list), {}
+    for row in second:
+        onward[row["over"], row["last"]].append(row)
+    for row in first:
+        for step in onward[row["next_over"], row["next_last"]]:
+            states = row["over"], row["last"], step["next_over"], step["next_last"]
+            weight = row["weight"] + step["weight"]
+            if states not in best or weight > best[states]:
+                best[states] = weight
+    names = ("over", "last", "next_over", "next_last")
+    return [{**dict(zip(names, states)), "weight": weight} for states, weight in best.items()]
+
+
+def best_states(matrices: list[list[dict]], enter: tuple, leave: tuple) -> list[tuple[tuple, tuple]]:
+    """States before and after each matrix on the best path between two states."""
+    totals = {enter: 0.0}
     steps = []
     for matrix in matrices:
         reached: dict[tuple, float] = {}
@@ -340,7 +359,7 @@ def multiply(matrices: list[list[dict]]) -> list[tuple[tuple, tuple]]:
                     reached[after], step[after] = total, before
         totals = reached
         steps.append(step)
-    state = (0, "")
+    state = leave
     found = []
     for step in reversed(steps):
         found.append((step[state], state))
@@ -365,19 +384,22 @@ def _integers(paths: list[bytes]) -> pa.Array:
 
 
 _STATE = "struct<over int, last string>"
+_MATRIX = ("array<struct<over int, last string, next_over int, next_last string, "
+           "weight double>>")
 _ENTRY = pa.list_(pa.struct([("over", pa.int32()), ("last", pa.string()), ("next_over", pa.int32()),
                              ("next_last", pa.string()), ("weight", pa.float64())]))
 _PAIR = pa.struct([("over", pa.int32()), ("last", pa.string())])
 
 
 def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "text",
-                 chunk: int = CHUNK) -> DataFrame:
+                 chunk: int = CHUNK, run: int = RUN) -> DataFrame:
     """Add ``pieces``, the numbers of each text's pieces.
 
     ``model`` is the path of a SentencePiece model file on the driver, by default
     the one in the folder that TOKENIZER_DIR names.  A NULL or empty text has no
     pieces.  Keeps all rows and columns; a column named ``pieces`` is replaced.
-    Texts of more than ``chunk`` characters are encoded in parallel.
+    Texts of more than ``chunk`` characters are encoded in parallel; a task multiplies
+    the matrices of ``run`` chunks.
     """
     with open(model or default_model(), "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -416,8 +438,15 @@ def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "tex
                 names=["row", "number", "matrix"])
 
     def combine(table: pa.Table) -> pa.Table:
+        matrix = reduce(multiply, table.sort_by("number").column("matrix").to_pylist())
+        return pa.table({"row": table.column("row")[:1], "run": table.column("run")[:1],
+                         "matrix": pa.array([matrix], _ENTRY)})
+
+    def settle(table: pa.Table) -> pa.Table:
+        """The states around each matrix, given those around all of them."""
         table = table.sort_by("number")
-        states = multiply(table.column("matrix").to_pylist())
+        around = [tuple(table.column(c)[0].as_py().values()) for c in ("enter", "leave")]
+        states = best_states(table.column("matrix").to_pylist(), *around)
         pair = lambda i: pa.array([dict(zip(("over", "last"), s[i])) for s in states], _PAIR)
         return pa.table({"row": table.column("row"), "number": table.column("number"),
                          "enter": pair(0), "leave": pair(1)})
@@ -439,11 +468,19 @@ def encode_texts(docs: DataFrame, model: str | None = None, text_col: str = "tex
     chunks, _ = stage(giant.select("row", F.col("doc")[text_col].alias("text")).mapInArrow(
         cut, "row long, number int, text string, cut int, stop int").repartition("row", "number"),
         "text-chunks")
-    matrices = chunks.mapInArrow(transfer, "row long, number int, matrix array<struct<over int, "
-                                           "last string, next_over int, next_last string, "
-                                           "weight double>>")
-    states = matrices.groupBy("row").applyInArrow(
-        combine, f"row long, number int, enter {_STATE}, leave {_STATE}")
+    matrices, _ = stage(
+        chunks.mapInArrow(transfer, f"row long, number int, matrix {_MATRIX}")
+        .withColumn("run", F.floor(F.col("number") / run).cast("int")), "text-matrices")
+    # Runs of chunks are multiplied in parallel. Their products tell the states at
+    # the ends of each run, and these the states at all cuts within it.
+    runs = matrices.groupBy("row", "run").applyInArrow(
+        combine, f"row long, run int, matrix {_MATRIX}")
+    nothing = F.struct(F.lit(0).alias("over"), F.lit("").alias("last"))
+    settled = f"row long, number int, enter {_STATE}, leave {_STATE}"
+    ends = (runs.withColumnRenamed("run", "number").withColumns({"enter": nothing, "leave": nothing})
+            .groupBy("row").applyInArrow(settle, settled).withColumnRenamed("number", "run"))
+    states = (matrices.join(ends, ["row", "run"]).groupBy("row", "run")
+              .applyInArrow(settle, settled))
     traced = chunks.join(states, ["row", "number"]).mapInArrow(
         trace, "row long, number int, pieces array<int>")
     whole = traced.groupBy("row").agg(F.flatten(F.sort_array(F.collect_list(

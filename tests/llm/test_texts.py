@@ -228,8 +228,8 @@ def test_pieces_equal_the_library(spark):
     data = [(i, text, i, 0, 0) for i, text in enumerate(texts)] + [(-1, None, -1, 0, 0)]
     docs = spark.createDataFrame(data, "doc_id long, text string, row int, _row int, doc int")
     expected = sentencepiece.SentencePieceProcessor(model_file=default_model()).encode(texts)
-    for chunk in (23, 1 << 15):
-        found = decode_pieces(encode_texts(docs, chunk=chunk)).collect()
+    for chunk, run in ((23, 3), (23, 64), (1 << 15, 64)):
+        found = decode_pieces(encode_texts(docs, chunk=chunk, run=run)).collect()
         assert {r["doc_id"]: r["pieces"] for r in found} == {-1: [], **dict(enumerate(expected))}
         assert all(r["decoded"] == (r["text"] or "") and r["row"] == r["doc_id"] for r in found)
     assert encode_texts(docs.limit(0)).count() == 0
