@@ -15,6 +15,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from incidentlens.llm import kneser_ney
 from incidentlens.llm.chat import (
     TURN_END,
     TURN_START,
@@ -271,6 +272,12 @@ def test_model_equals_brute_force(spark):
     assert score_texts(spark.createDataFrame([("a",)], "text string"), nothing).count() == 1
 
 
+def test_model_refuses_more_words_than_keys(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "MOST_WORDS", 4)
+    with pytest.raises(ValueError, match="distinct words"):
+        fit_model(spark.createDataFrame([("a b c d",)], "text string"))
+
+
 def test_model_folder_must_be_mounted():
     assert local_folder("file:///a/b") == "/a/b" and local_folder("/a") == "/a"
     with pytest.raises(ValueError, match="mounted"):
