@@ -8,9 +8,13 @@ rows merely pass it, and whatever follows must check them exactly.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A table travels in pieces of so many 64-bit words, in so many fetches.
+PIECE, FETCHES = 1 << 13, 8
+
 
 def slot(key: Column, bits: int, seed: int = 0) -> Column:
     """The bit that stands for a key."""
@@ -23,11 +27,25 @@ def masks(slots: DataFrame) -> DataFrame:
             .agg(F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("mask")))
 
 
+def _packed(key, words):
+    piece = np.zeros(PIECE, np.uint64)
+    piece[words["word"].to_numpy() % PIECE] = words["mask"].to_numpy().view(np.uint64)
+    return pa.table({"piece": pa.array([key[0].as_py()], pa.int64()), "words": [piece.tobytes()]})
+
+
 def collect_bits(keys: DataFrame, key: str, bits: int) -> np.ndarray:
-    """Fetch the bit table of a column of 64-bit keys: ``bits`` / 8 bytes."""
+    """Fetch the bit table of a column of 64-bit keys: ``bits`` / 8 bytes.
+
+    Tasks write its pieces, and a few arrive at a time, so that the driver holds
+    little besides the table itself.
+    """
     table = np.zeros(bits // 64, np.uint64)
-    rows = masks(keys.select(F.pmod(F.col(key), F.lit(bits)).alias("slot"))).toPandas()
-    table[rows["word"].to_numpy(np.int64)] = rows["mask"].to_numpy(np.int64).view(np.uint64)
+    pieces = (masks(keys.select(F.pmod(F.col(key), F.lit(bits)).alias("slot")))
+              .groupBy(F.floor(F.col("word") / PIECE).alias("piece"))
+              .applyInArrow(_packed, "piece long, words binary").coalesce(FETCHES))
+    for piece, words in pieces.toLocalIterator():
+        part = table[piece * PIECE:(piece + 1) * PIECE]
+        part[:] = np.frombuffer(words, np.uint64)[:len(part)]
     return table
 
 
