@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from incidentlens.plans import clusters, contagion, history, jobs, links, risk
@@ -138,6 +140,22 @@ def test_months_are_shuffled_alike_however_many_attacks(monkeypatch):
         assert np.abs(mean - np.outer(cells, monthly) / 531).max() < 1.5
 
 
+def test_shuffles_hold_few_zones_at_a_time():
+    side, months = 40, 300
+    at = np.arange(side * side)
+    step = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3)]
+    x, y = ((at // side)[:, None] + [s[0] for s in step], (at % side)[:, None] + [s[1] for s in step])
+    inside = (x >= 0) & (x < side) & (y >= 0) & (y < side)
+    pairs = np.array([np.broadcast_to(at[:, None], x.shape)[inside], (x * side + y)[inside]])
+    run = clusters._simulate(np.full(len(at), 150), np.full(months, len(at) * 150 // months),
+                             pairs, np.where(pairs[0] == pairs[1], 0.0, 100.0))
+    tracemalloc.start()
+    score = next(run(iter([pd.DataFrame({"id": [1]})])))["score"][0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert score > 0 and peak < 100 << 20
+
+
 def test_regions_match_density_clustering_of_all_pairs(spark):
     rng = random.Random(4)
     centres = [(0.0, 179.98), (0.0, -179.98), (48.0, 2.0), (48.3, 2.0), (-90.0, 0.0)]
