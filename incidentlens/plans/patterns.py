@@ -7,6 +7,8 @@ of all records does not end up in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -150,31 +152,44 @@ def near_repeat_attacks(attacks: DataFrame, distance: float = 10.0,
                    & F.col("longitude").between(-180, 180)).distinct())
     # Records of an attack can differ in place or day; such an attack stands by itself.
     differs = F.count("*").over(Window.partitionBy("eventid")) > 1
-    used = used.withColumn("key", F.when(differs, F.col("eventid").cast("string"))
-                           .otherwise(F.concat_ws("/", *place)))
+    used = used.withColumn("alone", F.when(differs, F.col("eventid")))
+    visits = used.groupBy("alone", *place).agg(F.count("*").alias("n"))
+
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    visits = used.groupBy("key", *place).agg(F.count("*").alias("n")).withColumns(
-        {axis: value * EARTH_RADIUS_KM for axis, value in axes.items()})
-
     side, span, reach = 4 * distance, 2 * period, 1.001 * distance
     number = F.unix_date("day")
-    earlier = visits.withColumns({f"cell_{a}": F.floor(F.col(a) / side) for a in axes}
+    earlier = visits.withColumns({f"cell_{a}": F.floor(value * EARTH_RADIUS_KM / side)
+                                  for a, value in axes.items()}
                                  | {"cell_t": F.floor(number / span)})
-    later = visits.withColumn("cell_t", F.explode(F.sequence(
+    later = visits.drop("n").withColumn("cell_t", F.explode(F.sequence(
         F.floor((number - period) / span), F.floor((number - 1) / span))))
-    for a in axes:
+    for a, value in axes.items():
         later = later.withColumn(f"cell_{a}", F.explode(F.sequence(
-            F.floor((F.col(a) - reach) / side), F.floor((F.col(a) + reach) / side))))
+            F.floor((value * EARTH_RADIUS_KM - reach) / side),
+            F.floor((value * EARTH_RADIUS_KM + reach) / side))))
     cells = ["cell_t", *(f"cell_{a}" for a in axes)]
     same_cell = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in cells]
     days = F.date_diff("a.day", "b.day")
+    beside = F.abs(F.col("a.latitude") - F.col("b.latitude")) <= math.degrees(
+        reach / EARTH_RADIUS_KM)
+    other = F.coalesce(F.col("a.alone") != F.col("b.alone"), F.lit(True))
     pairs = later.alias("a").join(earlier.alias("b"), same_cell).where(
-        days.between(1, period) & (F.col("a.key") != F.col("b.key"))
-        & (_distance_km("a", "b") <= distance))
-    near = (pairs.groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other"))
-            .agg(F.max("b.n").alias("n"), F.min(days).alias("days"))
-            .groupBy("key").agg(F.sum("n").alias("near_attacks"),
-                                F.min("days").alias("days_since_last")))
-    return used.select("eventid", "key").distinct().join(near, "key", "left").select(
+        days.between(1, period) & beside & other & (_distance_km("a", "b") <= distance))
+
+    def key(side: str) -> Column:
+        shared = F.col(f"{side}.alone").isNull()
+        return F.struct(F.col(f"{side}.alone"), *(
+            F.when(shared, F.col(f"{side}.{c}")).alias(c) for c in place))
+
+    # Only attacks with several places or days can meet twice.  All others are added
+    # up where they are found, so that no list of pairs is moved.
+    twice = F.col("a.alone").isNotNull() | F.col("b.alone").isNotNull()
+    near = (pairs.groupBy(key("a").alias("key"), F.when(twice, key("b")).alias("other"))
+            .agg(F.sum("b.n").alias("all"), F.max("b.n").alias("once"), F.min(days).alias("days"))
+            .groupBy("key")
+            .agg(F.sum(F.when(F.col("other").isNull(), F.col("all")).otherwise(F.col("once")))
+                 .alias("near_attacks"), F.min("days").alias("days_since_last")))
+    return used.alias("a").select("eventid", key("a").alias("key")).distinct().join(
+        near, "key", "left").select(
         "eventid", F.coalesce("near_attacks", F.lit(0)).alias("near_attacks"), "days_since_last")

@@ -86,3 +86,30 @@ def test_near_repeats_equal_a_comparison_of_all_pairs(spark):
     expected = {e: (len(o), min(o.values(), default=None)) for e, o in near.items()}
     assert sum(n for n, _ in expected.values()) > 100
     assert {r[0]: r[1:] for r in rows(patterns.near_repeat_attacks(table))} == expected
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that the exchanges of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (own.get().value() if own.isDefined() else 0) + sum(
+        shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_near_repeats_of_a_crowded_city_move_no_pairs(spark):
+    rng = random.Random(2)
+    # Made-up attacks, each at its own place.
+    table = spark.createDataFrame(
+        [(i, 2001, 1 + i % 2, 1 + i % 28, 48 + rng.random() / 50, 2 + rng.random() / 50)
+         for i in range(1500)],
+        "eventid long, iyear int, imonth int, iday int, latitude double, longitude double")
+    found = patterns.near_repeat_attacks(table)
+    query = found._jdf.queryExecution()
+    found_rows = query.executedPlan().executeCollect()
+    assert len(found_rows) == 1500
+    assert 1500 < shuffled_rows(query.executedPlan()) < 40 * 1500
