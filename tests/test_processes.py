@@ -11,12 +11,14 @@ import tracemalloc
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from incidentlens.plans import clusters, contagion, history, jobs, links, risk
+from incidentlens.session import checkpoint_root
 from tests.conftest import data_dir, rows
 
 RECORD = ("eventid long, iyear int, imonth int, iday int, country long, latitude double, "
@@ -187,6 +189,18 @@ def test_regions_match_density_clustering_of_all_pairs(spark):
     assert sorted(found) == sorted((a, r, a in dense, sizes[r]) for a, r in member.items())
 
 
+def test_regions_of_a_crowded_city_write_no_pairs(spark):
+    def written():
+        return sum(f.stat().st_size for f in Path(checkpoint_root(spark)).rglob("*.parquet"))
+
+    rng, before = random.Random(1), written()
+    data = [{"eventid": i, "latitude": 48 + rng.random() / 50, "longitude": 2 + rng.random() / 50}
+            for i in range(2000)]
+    found = rows(clusters.attack_density_regions(records(spark, data)))
+    assert sorted(found) == [(i, 0, True, 2000) for i in range(2000)]
+    assert written() - before < 1 << 20
+
+
 def test_risk_beats_simple_forecasts(spark):
     source = data_dir("sf0.1")
     found = risk.attack_risk_by_place(spark.read.parquet(f"{source}/attacks.parquet")).toPandas()
